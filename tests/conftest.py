@@ -1,0 +1,49 @@
+import os
+import sys
+import tempfile
+from pathlib import Path
+
+import pytest
+
+ROOT = Path(__file__).resolve().parents[1]
+if str(ROOT) not in sys.path:
+    sys.path.insert(0, str(ROOT))
+
+
+def data_dir(sf: str) -> str:
+    base = os.environ["TEST_DATA_DIR"]
+    return f"{base.rstrip('/')}/sf{sf}"
+
+
+@pytest.fixture(scope="session")
+def spark():
+    from pyspark.sql import SparkSession
+
+    scratch = tempfile.mkdtemp(prefix="shelfline-test-")
+    session = (
+        SparkSession.builder.master("local[*]")
+        .appName("shelfline-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        .config("spark.driver.memory", "8g")
+        .config("spark.executorEnv.PYTHONPATH", str(ROOT))
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sf001():
+    return data_dir("0.01")
+
+
+@pytest.fixture(scope="session")
+def sf0001():
+    return data_dir("0.001")
