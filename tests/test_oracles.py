@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfline.plans import customers, orders
+from shelfline.plans import customers, inventory, members, orders, planning
 from shelfline.plans.sql import reference_sql
 from tests import oracle
 
@@ -24,6 +24,28 @@ CASES = {
     "year_purchase_counts": customers.run_year_purchase_counts,
     "pack_units_ytd": customers.run_pack_units_ytd,
     "loyalty_points": customers.run_loyalty_points,
+    "era_date_normalize": members.run_era_date_normalize,
+    "birth_date_audit": members.run_birth_date_audit,
+    "birthdate_signs": members.run_birthdate_signs,
+    "member_phone_audit": members.run_member_phone_audit,
+    "member_dimension_merge": members.run_member_dimension_merge,
+    "store_sale_date_gaps": members.run_store_sale_date_gaps,
+    "pos_lines_ingest": members.run_pos_lines_ingest,
+    "inventory_opening": inventory.run_inventory_opening,
+    "inventory_rollforward": inventory.run_inventory_rollforward,
+    "net_store_sales": inventory.run_net_store_sales,
+    "realized_sales_upsert": inventory.run_realized_sales_upsert,
+    "net_transfers": inventory.run_net_transfers,
+    "net_shipments": inventory.run_net_shipments,
+    "unit_cost_history": inventory.run_unit_cost_history,
+    "unit_cost_current": inventory.run_unit_cost_current,
+    "purchase_price_usd": inventory.run_purchase_price_usd,
+    "first_combo_sku": planning.run_first_combo_sku,
+    "bom_where_used": planning.run_bom_where_used,
+    "bom_conversion_rates": planning.run_bom_conversion_rates,
+    "bom_total_quantity": planning.run_bom_total_quantity,
+    "bom_combo_quantity": planning.run_bom_combo_quantity,
+    "bom_component_equivalent": planning.run_bom_component_equivalent,
 }
 
 FOLDERS = ["sf0.01", "odd"]
