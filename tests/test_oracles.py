@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfline.plans import customers, inventory, members, orders, planning
+from shelfline.plans import customers, inventory, members, orders, planning, series
 from shelfline.plans.sql import reference_sql
 from tests import oracle
 
@@ -46,6 +46,16 @@ CASES = {
     "bom_total_quantity": planning.run_bom_total_quantity,
     "bom_combo_quantity": planning.run_bom_combo_quantity,
     "bom_component_equivalent": planning.run_bom_component_equivalent,
+    "monthly_sales_panel": series.run_monthly_sales_panel,
+    "history_check": series.run_history_check,
+    "supervised_panel": series.run_supervised_panel,
+    "year_weights": series.run_year_weights,
+    "impute_negatives": series.run_impute_negatives,
+    "series_scale": series.run_series_scale,
+    "sliding_sequences": series.run_sliding_sequences,
+    "series_tail": series.run_series_tail,
+    "planner_forecast": series.run_planner_forecast,
+    "feature_drift": series.run_feature_drift,
 }
 
 FOLDERS = ["sf0.01", "odd"]
