@@ -197,7 +197,7 @@ def fit_forecast_model(train: DataFrame, max_trees: int = 400, seed: int = 12,
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_trees,
                        maxDepth=depth, stepSize=step, seed=seed)
     if validation_col:
-        gbt = gbt.setValidationIndicatorCol(validation_col).setValidationTol(0.001)
+        gbt = gbt.setValidationIndicatorCol(validation_col).setParams(validationTol=0.001)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     return Pipeline(stages=[assembler, gbt]).fit(train)
 
