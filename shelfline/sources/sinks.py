@@ -60,6 +60,14 @@ def _sql_literal(v) -> str:
     return "'" + str(v).replace("'", "''") + "'"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly distributed) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def _table_name(path: str) -> str:
     return "t_" + uuid.uuid5(uuid.NAMESPACE_URL, path).hex
 
@@ -72,8 +80,13 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
         f"`{f.name}` {f.dataType.simpleString()}" + ("" if f.nullable else " NOT NULL")
         for f in schema.fields)
     parts = ", ".join(f"`{c}`" for c in partition_by)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-              f"PARTITIONED BY ({parts}) LOCATION '{path}'")
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                  f"PARTITIONED BY ({parts}) LOCATION '{path}'")
+        # Folders written by path (a full load) are not yet known to the
+        # catalog; register them so reads and partition overwrites see them.
+        if path_exists(spark, path):
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name
 
 
