@@ -53,7 +53,9 @@ def fold_column(keys: list[str], folds: int = 2, seed: int = SEED) -> Column:
 
 
 def feature_rows(df: DataFrame, features: list[str], keys: list[str]) -> DataFrame:
-    return df.select(*keys, *[F.col(c).cast("double").alias(c) for c in features])
+    """Keys plus features as doubles; a key that is also a feature appears once."""
+    return df.select(*[k for k in keys if k not in features],
+                     *[F.col(c).cast("double").alias(c) for c in features])
 
 
 def fit_classifier(train: DataFrame, features: list[str], keys: list[str],
@@ -61,8 +63,8 @@ def fit_classifier(train: DataFrame, features: list[str], keys: list[str],
                    trees: int = 50, depth: int = 5) -> CrossValidatorModel:
     """Grid search over learning rates by cross-validated ROC AUC, best refitted."""
     rows = cut_lineage(
-        feature_rows(train, features, keys)
-        .join(train.select(*keys, F.col("label").cast("double").alias("label")), keys)
+        feature_rows(train.withColumn("label", F.col("label").cast("double")),
+                     features, keys + ["label"])
         .withColumn("fold", fold_column(keys, folds, seed)))
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees,
                         maxDepth=depth, seed=seed)
