@@ -154,21 +154,43 @@ def merge_latest(batch: DataFrame, path: str, schema: T.StructType, key: list[st
         F.xxhash64(*cols).desc())
     merged = (both.withColumn("_rn", F.row_number().over(rank))
               .where(F.col("_rn") == 1).drop("_rn"))
+    _overwrite_present_partitions(merged, name, cols, [BUCKET_COL])
+
+
+def _overwrite_present_partitions(df: DataFrame, name: str, data_cols: list[str],
+                                  partition_by: list[str]) -> None:
+    """Stage ``df``, then replace exactly the partitions of table ``name`` it has rows for."""
+    spark = df.sparkSession
     stage = f"{warehouse_root(spark)}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(stage)
+    df.select(*data_cols, *partition_by).write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     view = "v_" + uuid.uuid4().hex
-    staged.select(*cols, BUCKET_COL).createOrReplaceTempView(view)
+    staged.createOrReplaceTempView(view)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        select = ", ".join(f"`{c}`" for c in cols + [BUCKET_COL])
-        spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{BUCKET_COL}`) SELECT {select} FROM {view}")
+        select = ", ".join(f"`{c}`" for c in data_cols + partition_by)
+        parts = ", ".join(f"`{c}`" for c in partition_by)
+        spark.sql(f"INSERT OVERWRITE {name} PARTITION ({parts}) SELECT {select} FROM {view}")
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(name)
 
 
+def overwrite_partitions(df: DataFrame, path: str, schema: T.StructType,
+                         partition_by: list[str]) -> None:
+    """Replace the partitions of the table at ``path`` that ``df`` has rows for.
+
+    Partitions absent from ``df`` are untouched. Use ``replace_partitions``
+    when a partition may have to become empty.
+    """
+    spark = df.sparkSession
+    name = ensure_table(spark, path, schema, partition_by)
+    data_cols = [f.name for f in schema.fields if f.name not in partition_by]
+    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    _overwrite_present_partitions(rows, name, data_cols, partition_by)
+
+
 def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField(BUCKET_COL, T.IntegerType(), False)])
     name = ensure_table(spark, path, full, [BUCKET_COL])

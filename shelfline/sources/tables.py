@@ -172,3 +172,17 @@ class Sources:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def read_stream(spark: SparkSession, folder: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream one table's Parquet files as they land in ``folder``.
+
+    Files named ``<name>.parquet`` or ``<name>-<anything>.parquet`` belong
+    to the table; each file is read once, tracked by the query's checkpoint.
+    """
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder.rstrip("/"))

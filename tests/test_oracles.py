@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from shelfline.plans import customers, inventory, members, orders, planning, series
+from shelfline.plans import customers, inventory, members, orders, planning, series, survey
 from shelfline.plans.sql import reference_sql
+from shelfline.streaming import answers, store_totals
 from tests import oracle
 
 CASES = {
@@ -56,8 +57,13 @@ CASES = {
     "series_tail": series.run_series_tail,
     "planner_forecast": series.run_planner_forecast,
     "feature_drift": series.run_feature_drift,
+    "survey_text_clean": survey.run_survey_text_clean,
+    "store_daily_totals": store_totals.run_store_daily_totals_stream,
+    "clean_answers_stream": answers.run_survey_answers_incremental,
 }
 
+SQL_OF = {"clean_answers_stream": "survey_text_clean"}
+
 FOLDERS = ["sf0.01", "odd"]
 
 
@@ -76,4 +82,4 @@ def folder(request):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, folder, name):
     root, con = folder
-    oracle.assert_same(CASES[name](spark, root), con, reference_sql(name))
+    oracle.assert_same(CASES[name](spark, root), con, reference_sql(SQL_OF.get(name, name)))
