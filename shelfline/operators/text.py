@@ -150,12 +150,14 @@ def _forward_max_match(lengths: pd.Series) -> pd.Series:
 def segment(runs: DataFrame, key: list[str], lexicon: DataFrame, max_n: int = MAX_WORD) -> DataFrame:
     """Split Han runs into words by forward maximum matching on ``lexicon``.
 
-    Candidate n-grams are joined to the word list (broadcast when the list
-    is small, shuffled otherwise); the longest match per offset feeds the
+    Candidate n-grams are semi-joined to the word list. The list is itself
+    a shuffle output, so adaptive execution measures it at run time and
+    broadcasts it only when it is under the broadcast threshold; otherwise
+    the join stays a shuffle join. The longest match per offset feeds the
     walk. Returns key, offset, word.
     """
     grams = _ngrams(runs, key, max_n).where(F.col("n") >= 2)
-    words = small(lexicon.select(F.col("word").alias("gram")).distinct())
+    words = lexicon.select(F.col("word").alias("gram")).distinct()
     matched = (grams.join(words, "gram", "left_semi")
                .groupBy(*key, "start").agg(F.max("n").alias("len")))
     offsets = runs.select(*key, "chunk", F.explode(F.sequence(F.lit(0), F.length("chunk") - 1)).alias("start"))

@@ -81,8 +81,13 @@ RETURN_TYPE = "02"
 
 def classify_pos_lines(pos: DataFrame, products: DataFrame,
                        sale_types: tuple[str, ...] = SALE_TYPES) -> DataFrame:
-    """Distinct till lines with a rejection ``reason`` (NULL when accepted)."""
-    rows = pos.distinct()
+    """Distinct till lines with a rejection ``reason`` (NULL when accepted).
+
+    One range shuffle on the line key serves the de-duplication, the
+    per-key version count and the day-partitioned write that follows: each
+    task holds whole keys and a contiguous span of days.
+    """
+    rows = pos.repartitionByRange(*POS_LINE_KEY).distinct()
     versions = F.count(F.lit(1)).over(Window.partitionBy(*POS_LINE_KEY))
     known = small(products.select("sku", F.lit(True).alias("_known")))
     rows = rows.withColumn("_versions", versions).join(known, "sku", "left")
@@ -104,8 +109,9 @@ def ingest_pos_lines(pos: DataFrame, products: DataFrame, clean_path: str,
     """Write the clean till-line table (partitioned by day) and its quarantine.
 
     Both outputs are replaced on every run, so a rerun never doubles rows.
-    Rows are range-partitioned by day before writing so that each day's files
-    come from few tasks while a heavy day is still split across several.
+    The staged rows are range-partitioned by line key (day first), so each
+    day's files come from few tasks while a heavy day is still split across
+    several.
     """
     spark = pos.sparkSession
     classified = classify_pos_lines(pos, products)
@@ -114,8 +120,7 @@ def ingest_pos_lines(pos: DataFrame, products: DataFrame, clean_path: str,
     staged = spark.read.parquet(stage)
     clean = staged.where(F.col("reason").isNull()).drop("reason")
     quarantine = staged.where(F.col("reason").isNotNull())
-    sinks.overwrite(clean.repartitionByRange("sale_date", "store_code"), clean_path,
-                    partition_by=["sale_date"])
+    sinks.overwrite(clean, clean_path, partition_by=["sale_date"])
     sinks.overwrite(quarantine, quarantine_path)
     cols = [f.name for f in SCHEMAS["pos_lines"].fields]
     return spark.read.parquet(clean_path).select(*cols)

@@ -178,34 +178,37 @@ def feature_drift(rows: DataFrame, split: dt.date = dt.date(2023, 7, 1),
                   date_col: str = "origin") -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic per feature, older vs recent rows.
 
-    Per feature the value counts of each side are accumulated along the sorted
-    distinct values with a window; the largest gap between the two empirical
-    CDFs is the statistic. The windows are keyed by feature and hold its
-    distinct values, which the panel bounds.
+    One pass over the unpivoted rows counts each (feature, value) per side,
+    NULL values included, so the same aggregate gives both the row counts
+    and the value counts. Per feature the counts of non-NULL values are
+    accumulated along the sorted distinct values with a window; the largest
+    gap between the two empirical CDFs is the statistic. The windows are
+    keyed by feature and hold its distinct values, which the panel bounds.
     """
     side = F.when(F.col(date_col) < F.lit(split), F.lit("b")).otherwise(F.lit("c"))
-    long = rows.withColumn("_side", side).unpivot(
-        ["_side"], features, "feature", "value").where(F.col("value").isNotNull())
+    long = rows.withColumn("_side", side).unpivot(["_side"], features, "feature", "value")
     counts = long.groupBy("feature", "value").agg(
         F.count(F.when(F.col("_side") == "b", 1)).alias("nb"),
         F.count(F.when(F.col("_side") == "c", 1)).alias("nc"))
+    sizes = counts.groupBy("feature").agg(F.sum("nb").alias("n_baseline"),
+                                          F.sum("nc").alias("n_current"))
+    values = counts.where(F.col("value").isNotNull())
     w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     wall = Window.partitionBy("feature")
-    cdf = counts.select(
+    cdf = values.select(
         "feature",
         F.sum("nb").over(w).alias("cb"), F.sum("nc").over(w).alias("cc"),
-        F.sum("nb").over(wall).alias("n_baseline"), F.sum("nc").over(wall).alias("n_current"))
-    gap = F.abs(F.col("cb") / F.col("n_baseline") - F.col("cc") / F.col("n_current"))
+        F.sum("nb").over(wall).alias("vb"), F.sum("nc").over(wall).alias("vc"))
+    gap = F.abs(F.col("cb") / F.col("vb") - F.col("cc") / F.col("vc"))
     stats = cdf.groupBy("feature").agg(
-        F.first("n_baseline").alias("n_baseline"), F.first("n_current").alias("n_current"),
-        F.max(F.when((F.col("n_baseline") > 0) & (F.col("n_current") > 0), gap)).alias("ks"))
+        F.max(F.when((F.col("vb") > 0) & (F.col("vc") > 0), gap)).alias("ks"))
     names = rows.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-    n_b = rows.where(F.col(date_col) < F.lit(split)).count()
-    n_c = rows.where(F.col(date_col) >= F.lit(split)).count()
-    return (names.join(stats.drop("n_baseline", "n_current"), "feature", "left")
-            .select("feature", F.lit(n_b).cast("bigint").alias("n_baseline"),
-                    F.lit(n_c).cast("bigint").alias("n_current"),
-                    F.when(F.lit(n_b > 0 and n_c > 0), F.col("ks")).alias("ks"))
+    zero = F.lit(0).cast("bigint")
+    out = (names.join(sizes, "feature", "left").join(stats, "feature", "left")
+           .select("feature", F.coalesce("n_baseline", zero).alias("n_baseline"),
+                   F.coalesce("n_current", zero).alias("n_current"), "ks"))
+    has_both = (F.col("n_baseline") > 0) & (F.col("n_current") > 0)
+    return (out.withColumn("ks", F.when(has_both, F.col("ks")))
             .withColumn("drifted", F.col("ks") > threshold))
 
 
