@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.operators import text
-from shelfline.session import fresh_location
+from shelfline.session import cut_lineage, fresh_location
 from shelfline.sources import sinks
 from shelfline.sources.tables import Sources
 
@@ -70,40 +70,73 @@ def answer_entities(clean: DataFrame, products: DataFrame) -> DataFrame:
     return text.entities(clean.select("answer_id", "text"), KEY, products)
 
 
-def unseen(clean: DataFrame, token_table: DataFrame | None, run_date: dt.date) -> DataFrame:
-    """Cleaned answers not annotated by an earlier run.
+DONE_SCHEMA = T.StructType([
+    T.StructField("answer_id", T.LongType(), False),
+    T.StructField("run_date", T.DateType(), False),
+])
+
 
-    The run's own date is not counted as seen, so rerunning a day redoes the
-    same answers and replaces that day's partitions instead of skipping them.
+def _done_path(rows_path: str) -> str:
+    return rows_path.rstrip("/") + "_answers"
+
+
+def seen_ids(spark: SparkSession, rows_path: str, schema: T.StructType,
+             run_date: dt.date) -> DataFrame | None:
+    """Answer ids a sink holds from runs before ``run_date``.
+
+    A sink is its rows table plus a table of the answer ids each run
+    annotated, which covers answers that produced no rows. The run's own date
+    is not counted, so rerunning a day redoes the same answers and replaces
+    that day's partitions instead of skipping them.
+    """
+    parts = []
+    if sinks.path_exists(spark, rows_path):
+        parts.append(sinks.read_partitioned(spark, rows_path, schema, ["run_date"]))
+    if sinks.path_exists(spark, _done_path(rows_path)):
+        parts.append(sinks.read_partitioned(spark, _done_path(rows_path), DONE_SCHEMA, ["run_date"]))
+    if not parts:
+        return None
+    ids = [p.where(F.col("run_date") < F.lit(run_date)).select("answer_id") for p in parts]
+    out = ids[0]
+    for more in ids[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def annotate_into(clean: DataFrame, rows_path: str, schema: T.StructType, annotate,
+                  run_date: dt.date) -> None:
+    """Annotate the answers this sink has not seen and write the run's partitions.
+
+    The rows are written before the ids, so a failure in between leaves the
+    rows to mark the answers as seen; a rerun of the same day replaces both.
     """
-    if token_table is None:
-        return clean
-    seen = token_table.where(F.col("run_date") < F.lit(run_date)).select("answer_id")
-    return clean.join(seen, "answer_id", "left_anti")
+    spark = clean.sparkSession
+    seen = seen_ids(spark, rows_path, schema, run_date)
+    todo = clean if seen is None else clean.join(seen, "answer_id", "left_anti")
+    todo = cut_lineage(todo)
+    if todo.isEmpty():
+        return
+    stamp = F.lit(run_date).alias("run_date")
+    sinks.replace_partitions(annotate(todo).select("*", stamp), rows_path, schema, ["run_date"],
+                             [(run_date,)], not_null=["answer_id", "position"])
+    sinks.replace_partitions(todo.select("answer_id", stamp), _done_path(rows_path), DONE_SCHEMA,
+                             ["run_date"], [(run_date,)], not_null=["answer_id"])
 
 
 def survey_text_daily(src: Sources, token_path: str, entity_path: str,
                       run_date: dt.date) -> DataFrame:
-    """Annotate unseen answers and write the run date's partition of both tables.
+    """Annotate unseen answers into the run date's partition of both tables.
 
-    No-op when nothing is new. The token table is what marks an answer as
-    seen, and both tables replace only the ``run_date`` partition, so a
-    rerun after a failure between the two writes repairs both. Returns the
-    run date's token rows.
+    Each table tracks its own annotated answers, so a failure between the
+    two writes loses nothing: the next run fills the table that missed out.
+    No-op when nothing is new. Returns the run date's token rows.
     """
     spark = src.spark
     clean = clean_answers(src.survey_answers)
-    have = sinks.path_exists(spark, token_path)
-    existing = sinks.read_partitioned(spark, token_path, TOKEN_SCHEMA, ["run_date"]) if have else None
-    todo = unseen(clean, existing, run_date)
-    if not todo.isEmpty():
-        stamp = F.lit(run_date).alias("run_date")
-        toks = answer_tokens(todo, corpus_lexicon(clean)).select("*", stamp)
-        ents = answer_entities(todo, src.products).select("*", stamp)
-        sinks.replace_partitions(toks, token_path, TOKEN_SCHEMA, ["run_date"], [(run_date,)],
-                                 not_null=["answer_id", "position"])
-        sinks.replace_partitions(ents, entity_path, ENTITY_SCHEMA, ["run_date"], [(run_date,)],
-                                 not_null=["answer_id", "position"])
+    lexicon = corpus_lexicon(clean)
+    annotate_into(clean, token_path, TOKEN_SCHEMA, lambda todo: answer_tokens(todo, lexicon), run_date)
+    annotate_into(clean, entity_path, ENTITY_SCHEMA,
+                  lambda todo: answer_entities(todo, src.products), run_date)
     if not sinks.path_exists(spark, token_path):
         return spark.createDataFrame([], TOKEN_SCHEMA)
     table = sinks.read_partitioned(spark, token_path, TOKEN_SCHEMA, ["run_date"])

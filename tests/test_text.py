@@ -94,3 +94,19 @@ def test_daily_job_is_incremental_and_rerunnable(spark):
     # Nothing new the next day: no rows, no partition.
     assert survey.survey_text_daily(src, tok, ent, day2).count() == 0
     assert not any("2024-07-02" in p for p in os.listdir(tok))
+
+
+def test_daily_job_fills_a_table_that_missed_a_run(spark):
+    """Entities lost after the tokens were written are made up on the next day."""
+    src = Sources(spark, root_of("sf0.01"))
+    base = tempfile.mkdtemp(prefix="shelfline-daily-")
+    tok, ent = f"{base}/tokens", f"{base}/entities"
+    clean = survey.clean_answers(src.survey_answers)
+    survey.annotate_into(clean, tok, survey.TOKEN_SCHEMA, survey.answer_tokens, dt.date(2024, 7, 1))
+    survey.survey_text_daily(src, tok, ent, dt.date(2024, 7, 2))
+    days = {r.run_date for r in spark.read.parquet(tok).select("run_date").distinct().collect()}
+    assert days == {dt.date(2024, 7, 1)}
+    ents = spark.read.parquet(ent)
+    assert {r.run_date for r in ents.select("run_date").distinct().collect()} == {dt.date(2024, 7, 2)}
+    want = survey.answer_entities(clean, src.products)
+    assert sorted(ents.drop("run_date").collect()) == sorted(want.collect())
