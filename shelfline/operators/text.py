@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfline.functions.columns import is_blank, remove_symbols, strip_unicode
 from shelfline.session import small
 
-# White space in any script: ASCII controls, NEL and every Unicode separator.
-SPACE = r"[\s\x{0B}\x{85}\p{Z}]"
-# Unicode general category So: emoji, stars, hearts, check marks.
-OTHER_SYMBOL = r"\p{So}"
+# White space skipped between tokens: Unicode white space and separators,
+# plus the ASCII information separators.
+SPACE = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]"
 
 # Token alternatives, tried in this order at each position: a masked phone
 # such as 0912***345, a catalogue code P + 7 digits, a Latin word, a number,
@@ -31,7 +31,7 @@ SKU_CODE = r"P\d{7}"
 LATIN = r"[A-Za-z]+"
 NUMBER = r"\d+(?:\.\d+)?"
 HAN = r"\p{IsHan}+"
-OTHER = r"[^\s\p{Z}\p{IsHan}A-Za-z\d]"
+OTHER = r"[^\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}\p{IsHan}A-Za-z\d]"
 TOKEN = "|".join([MASKED_PHONE, SKU_CODE, LATIN, NUMBER, HAN, OTHER])
 
 # Part-of-speech tags use the Academia Sinica tag names common to Chinese
@@ -67,15 +67,12 @@ MAX_WORD = 4
 
 def clean_text(c: str | Column) -> Column:
     """Remove So symbols, then trim white space of any script at both ends."""
-    c = F.col(c) if isinstance(c, str) else c
-    stripped = F.regexp_replace(c, OTHER_SYMBOL, "")
-    return F.regexp_replace(stripped, rf"^{SPACE}+|{SPACE}+$", "")
+    return strip_unicode(remove_symbols(c))
 
 
 def blank(c: str | Column) -> Column:
     """True for NULL or text made only of white space."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.isNull() | c.rlike(rf"^{SPACE}*$")
+    return is_blank(c)
 
 
 def token_kind(c: Column) -> Column:
