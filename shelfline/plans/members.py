@@ -8,6 +8,7 @@ or a single store, whose size the calendar bounds.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,9 +86,13 @@ def classify_pos_lines(pos: DataFrame, products: DataFrame,
 
     One range shuffle on the line key serves the de-duplication, the
     per-key version count and the day-partitioned write that follows: each
-    task holds whole keys and a contiguous span of days.
+    task holds whole keys and a contiguous span of days. The partition count
+    is the session's shuffle parallelism, stated explicitly so that adaptive
+    execution keeps it: a day-partitioned write costs per file, and merging
+    small partitions would leave one task writing every day folder.
     """
-    rows = pos.repartitionByRange(*POS_LINE_KEY).distinct()
+    parts = int(pos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = pos.repartitionByRange(parts, *POS_LINE_KEY).distinct()
     versions = F.count(F.lit(1)).over(Window.partitionBy(*POS_LINE_KEY))
     known = small(products.select("sku", F.lit(True).alias("_known")))
     rows = rows.withColumn("_versions", versions).join(known, "sku", "left")
@@ -109,19 +114,19 @@ def ingest_pos_lines(pos: DataFrame, products: DataFrame, clean_path: str,
     """Write the clean till-line table (partitioned by day) and its quarantine.
 
     Both outputs are replaced on every run, so a rerun never doubles rows.
-    The staged rows are range-partitioned by line key (day first), so each
-    day's files come from few tasks while a heavy day is still split across
-    several.
+    The classified rows are kept for the two writes, range-partitioned by
+    line key (day first), so each day's files come from few tasks while a
+    heavy day is still split across several.
     """
     spark = pos.sparkSession
-    classified = classify_pos_lines(pos, products)
-    stage = fresh_location(spark, "pos_lines_stage")
-    classified.write.parquet(stage)
-    staged = spark.read.parquet(stage)
-    clean = staged.where(F.col("reason").isNull()).drop("reason")
-    quarantine = staged.where(F.col("reason").isNotNull())
-    sinks.overwrite(clean, clean_path, partition_by=["sale_date"])
-    sinks.overwrite(quarantine, quarantine_path)
+    classified = classify_pos_lines(pos, products).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = classified.where(F.col("reason").isNull()).drop("reason")
+        quarantine = classified.where(F.col("reason").isNotNull())
+        sinks.overwrite(clean, clean_path, partition_by=["sale_date"])
+        sinks.overwrite(quarantine, quarantine_path)
+    finally:
+        classified.unpersist()
     cols = [f.name for f in SCHEMAS["pos_lines"].fields]
     return spark.read.parquet(clean_path).select(*cols)
 
