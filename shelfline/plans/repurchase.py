@@ -12,6 +12,7 @@ a ``transform`` over all customers at once.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 
 from shelfline.operators import bgnbd
 from shelfline.plans import customers, orders
-from shelfline.session import cut_lineage, fresh_location, small, training_frame
+from shelfline.session import cut_lineage, fresh_location, training_frame, warehouse_root
 from shelfline.sources import sinks
 from shelfline.sources.tables import Sources
 
@@ -254,23 +255,35 @@ class ScoringRun:
     def repeat_lines(self) -> DataFrame:
         return self._get("repeat", lambda: customers.repeat_buyer_lines(self.orders, self.as_of))
 
+    def _fitted(self, name: str, make_train, features: list[str], keys: list[str]) -> CrossValidatorModel:
+        """The assessment date's cross-validated model, fitted once.
+
+        The whole cross-validation result is stored under a version named by
+        the assessment date, and the refitted best pipeline beside it for
+        scoring elsewhere; later jobs of the same day load it instead of
+        fitting again.
+        """
+        path = f"{self.out_root}/{name}_cv/version={self.as_of.isoformat()}"
+        if sinks.path_exists(self.spark, f"{path}/metadata"):
+            return CrossValidatorModel.load(path)
+        cv = fit_classifier(make_train(), features, keys)
+        save_model(cv.bestModel, f"{self.out_root}/{name}", self.as_of)
+        cv.write().overwrite().save(path)
+        return cv
+
     @property
     def model(self) -> CrossValidatorModel:
-        def make():
-            train = customers.repurchase_training_set(self.repeat_lines, as_of=self.as_of)
-            cv = fit_classifier(train, FEATURES, ["phone"])
-            save_model(cv.bestModel, f"{self.out_root}/repurchase_model", self.as_of)
-            return cv
-        return self._get("model", make)
+        return self._get("model", lambda: self._fitted(
+            "repurchase_model",
+            lambda: customers.repurchase_training_set(self.repeat_lines, as_of=self.as_of),
+            FEATURES, ["phone"]))
 
     @property
     def seasonal_model(self) -> CrossValidatorModel:
-        def make():
-            train = seasonal_training_set(self.repeat_lines, as_of=self.as_of)
-            cv = fit_classifier(train, SEASONAL_FEATURES, ["phone", "quarter"])
-            save_model(cv.bestModel, f"{self.out_root}/repurchase_seasonal_model", self.as_of)
-            return cv
-        return self._get("seasonal_model", make)
+        return self._get("seasonal_model", lambda: self._fitted(
+            "repurchase_seasonal_model",
+            lambda: seasonal_training_set(self.repeat_lines, as_of=self.as_of),
+            SEASONAL_FEATURES, ["phone", "quarter"]))
 
     @property
     def scores(self) -> DataFrame:
@@ -327,7 +340,13 @@ def repurchase_scoring_run(spark: SparkSession, src: Sources, out_root: str,
 # Entry points over a folder of source tables.
 
 def _run(spark: SparkSession, root: str) -> ScoringRun:
-    return ScoringRun(spark, Sources(spark, root), fresh_location(spark, "repurchase"))
+    """A scoring run over ``root`` whose outputs live in one folder per source root.
+
+    The jobs of one assessment day share the folder, so the day's models are
+    fitted once and the snapshot partition is replaced, not duplicated.
+    """
+    out = f"{warehouse_root(spark)}/shelfline/repurchase/{uuid.uuid5(uuid.NAMESPACE_URL, root).hex}"
+    return ScoringRun(spark, Sources(spark, root), out)
 
 
 def run_repurchase_model_fit(spark: SparkSession, root: str) -> DataFrame:
