@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from shelfline.operators import bgnbd
 from shelfline.plans import customers, orders
-from shelfline.session import cut_lineage, fresh_location, training_frame, warehouse_root
+from shelfline.session import cut_lineage, fresh_location, warehouse_root
 from shelfline.sources import sinks
 from shelfline.sources.tables import Sources
 
@@ -63,7 +63,7 @@ def fit_classifier(train: DataFrame, features: list[str], keys: list[str],
                    rates: tuple[float, ...] = RATES, folds: int = 2, seed: int = SEED,
                    trees: int = 50, depth: int = 5) -> CrossValidatorModel:
     """Grid search over learning rates by cross-validated ROC AUC, best refitted."""
-    rows = training_frame(
+    rows = cut_lineage(
         feature_rows(train.withColumn("label", F.col("label").cast("double")),
                      features, keys + ["label"])
         .withColumn("fold", fold_column(keys, folds, seed)))

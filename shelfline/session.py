@@ -57,19 +57,3 @@ def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
         return F.broadcast(df)
     return df
 
-
-# Rows per partition of a model's training frame. Iterative learners run one
-# or more jobs per iteration, so many tiny partitions cost more in task
-# scheduling than they save; large frames still spread over the cluster.
-TRAINING_ROWS_PER_PARTITION = 500_000
-
-
-def training_frame(df: DataFrame, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> DataFrame:
-    """Checkpoint ``df`` and size its partitions for iterative model fitting.
-
-    The row count is taken from the checkpointed data, so the features are
-    computed once; shrinking uses ``coalesce`` (no shuffle).
-    """
-    cut = cut_lineage(df)
-    want = max(1, -(-cut.count() // rows_per_partition))
-    return cut.coalesce(want) if cut.rdd.getNumPartitions() > want else cut
