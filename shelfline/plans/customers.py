@@ -229,6 +229,20 @@ def loyalty_points(src: Sources, today: dt.date = AS_OF, campaign_year: int = 20
 
 # Entry points over a folder of source tables.
 
+def overdue_repeat_buyers(features: DataFrame) -> DataFrame:
+    """Repeat buyers whose days since the last purchase exceed their mean gap.
+
+    The call list behind the repurchase scores. The test compares integers
+    (recency x (frequency - 1) > span), so no rounding of the mean gap can
+    move a customer across the line; ``overdue_days`` is how far past the
+    mean gap the customer is.
+    """
+    late = (F.col("frequency") >= 2) & (F.col("recency") * (F.col("frequency") - 1) > F.col("span"))
+    return features.where(late).select(
+        "phone", "frequency", "recency", "span", "repurchase_period_mean", "last_date",
+        (F.col("recency") - F.col("repurchase_period_mean")).alias("overdue_days"))
+
+
 def order_rows(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_lines(Sources(spark, root), AS_OF)
 
@@ -237,6 +251,10 @@ def run_rfm_features(spark: SparkSession, root: str) -> DataFrame:
     return rfm(order_rows(spark, root))
 
 
+def run_overdue_repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return overdue_repeat_buyers(rfm(order_rows(spark, root)))
+
+
 def run_rfm_seasonal(spark: SparkSession, root: str) -> DataFrame:
     return rfm_seasonal(order_rows(spark, root))
 

@@ -19,6 +19,7 @@ CASES = {
     "voided_sales_audit": orders.run_voided_sales_audit,
     "rfm_features": customers.run_rfm_features,
     "rfm_seasonal": customers.run_rfm_seasonal,
+    "overdue_repeat_buyers": customers.run_overdue_repeat_buyers,
     "repeat_buyer_lines": customers.run_repeat_buyer_lines,
     "repurchase_training_set": customers.run_repurchase_training_set,
     "seasonal_loyalty_weights": customers.run_seasonal_loyalty_weights,
