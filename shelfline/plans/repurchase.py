@@ -104,12 +104,28 @@ def score(model: PipelineModel, rows: DataFrame, features: list[str], keys: list
     return pred.select(*keys, F.round(vector_to_array("probability")[1], 4).alias("score"))
 
 
+def model_path(root: str, version: dt.date) -> str:
+    return f"{root}/version={version.isoformat()}"
+
+
 def save_model(model: PipelineModel, root: str, version: dt.date) -> str:
-    path = f"{root}/version={version.isoformat()}"
+    path = model_path(root, version)
     model.write().overwrite().save(path)
     return path
 
 
+def score_saved_model(features: DataFrame, model_root: str, version: dt.date,
+                      feature_cols: list[str] = FEATURES, keys: tuple[str, ...] = ("phone",)) -> DataFrame:
+    """Score ``features`` with the classifier stored for ``version``.
+
+    Lets a scoring job run on another day or cluster without refitting; the
+    stored pipeline includes the feature assembler, so only the feature
+    columns are needed.
+    """
+    model = PipelineModel.load(model_path(model_root, version))
+    return score(model, features, feature_cols, list(keys))
+
+
 def seasonal_training_set(lines: DataFrame, start: dt.date = customers.WINDOW_START,
                           as_of: dt.date = AS_OF, n_days: int = N_DAYS) -> DataFrame:
     """Labelled RFM rows per (phone, quarter) at the same cutoff as the overall set.
@@ -357,6 +373,14 @@ def run_repurchase_scores(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).scores
 
 
+def run_saved_model_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score today's repeat buyers with the stored model of the assessment day."""
+    run = _run(spark, root)
+    run.model
+    return score_saved_model(run.rfm.where(F.col("frequency") >= 2),
+                             f"{run.out_root}/repurchase_model", run.as_of)
+
+
 def run_repurchase_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return feature_importance(spark, _run(spark, root).model.bestModel, FEATURES)
 

@@ -46,6 +46,11 @@ def test_model_is_fitted_once_per_day(spark, run):
     assert list(again.model.avgMetrics) == list(run.model.avgMetrics)
 
 
+def test_saved_model_scores_match(spark, run):
+    saved = repurchase.run_saved_model_scoring(spark, root_of("sf0.01"))
+    assert sorted(saved.collect()) == sorted(run.scores.collect())
+
+
 def test_blend_laws(run):
     blend = run.blend
     assert blend.where(F.col("score") < F.col("overall_score")).count() == 0
