@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,3 +49,69 @@ def read_grid(spark: SparkSession, path: str, months: list[dt.date]) -> DataFram
     long = wide.unpivot(KEYS, labels, "_m", "_text")
     return long.select(*KEYS, F.to_date(F.concat("_m", F.lit("-01"))).alias("month"),
                        F.expr("try_cast(trim(_text) AS DOUBLE)").alias("value"))
+
+
+# Planner-edited sheets. Each export is one CSV file per sheet with a
+# ``sheet_row`` column numbering its rows. The sku is written on the first row
+# of each product block only; the rows below leave it blank. Detail rows end
+# at the first row whose measure label is blank (a divider); anything after
+# it, such as notes, is not data.
+
+def write_sheet(grid: DataFrame, path: str, months: list[dt.date], notes: list[str] = ()) -> None:
+    """Write the long grid as one planner sheet: blocks per sku, a divider, notes.
+
+    Rows are numbered sku block by sku block (blocks in sku order, measure
+    rows by ``row_no``); the numbering ranks the grid's distinct skus, which
+    the catalogue bounds.
+    """
+    spark = grid.sparkSession
+    labels = [month_label(m) for m in months]
+    wide = (grid.withColumn("_m", F.date_format("month", "yyyy-MM"))
+            .groupBy(*KEYS).pivot("_m", labels).agg(F.first("value")))
+    rank = (grid.select("sku").distinct()
+            .withColumn("_block", F.row_number().over(Window.orderBy("sku"))))
+    n_rows = grid.agg(F.max("row_no")).first()[0] or 0
+    numbered = (wide.join(rank, "sku")
+                .withColumn("sheet_row", (F.col("_block") - 1) * n_rows + F.col("row_no"))
+                .withColumn("sku", F.when(F.col("row_no") == F.min("row_no").over(
+                    Window.partitionBy("sku")), F.col("sku")))
+                .drop("_block"))
+    last = numbered.agg(F.max("sheet_row")).first()[0] or 0
+    value_cols = {m: F.lit(None).cast("double") for m in labels}
+    extra = [(last + 1, None)] + [(last + 2 + i, text) for i, text in enumerate(notes)]
+    tail = (spark.createDataFrame(extra, "sheet_row int, measure string")
+            .select("sheet_row", F.lit(None).cast("string").alias("sku"),
+                    F.lit(None).cast("int").alias("row_no"), "measure",
+                    F.lit(None).cast("string").alias("block"),
+                    *[c.alias(m) for m, c in value_cols.items()]))
+    cols = ["sheet_row", *KEYS, *labels]
+    sheet = numbered.select(*cols).unionByName(tail.select(*cols)).coalesce(1)
+    (sheet.write.mode("overwrite").option("header", True).option("emptyValue", '""')
+     .csv(path))
+
+
+def read_sheet(spark: SparkSession, path: str, months: list[dt.date]) -> DataFrame:
+    """Read planner sheets into (sku, row_no, measure, block, month, value).
+
+    Per sheet (file): rows from the first blank measure label on are dropped,
+    and blank sku cells take the sku of the nearest row above.
+    """
+    labels = [month_label(m) for m in months]
+    schema = T.StructType([T.StructField("sheet_row", T.IntegerType()),
+                           T.StructField("sku", T.StringType()),
+                           T.StructField("row_no", T.IntegerType()),
+                           T.StructField("measure", T.StringType()),
+                           T.StructField("block", T.StringType())]
+                          + [T.StructField(m, T.StringType()) for m in labels])
+    raw = (spark.read.option("header", True).option("nullValue", "\u0000").schema(schema).csv(path)
+           .withColumn("_sheet", F.input_file_name()))
+    sheet = Window.partitionBy("_sheet")
+    blank_label = F.col("measure").isNull() | (F.trim("measure") == "")
+    divider = F.min(F.when(blank_label, F.col("sheet_row"))).over(sheet)
+    above = sheet.orderBy("sheet_row").rowsBetween(Window.unboundedPreceding, 0)
+    sku = F.last(F.when(F.trim("sku") != "", F.col("sku")), ignorenulls=True).over(above)
+    detail = (raw.withColumn("_divider", divider).withColumn("sku", sku)
+              .where(F.col("_divider").isNull() | (F.col("sheet_row") < F.col("_divider"))))
+    long = detail.unpivot(KEYS, labels, "_m", "_text")
+    return long.select(*KEYS, F.to_date(F.concat("_m", F.lit("-01"))).alias("month"),
+                       F.expr("try_cast(trim(_text) AS DOUBLE)").alias("value"))

@@ -23,3 +23,17 @@ def test_grid_round_trip(spark):
     grids.write_grid(filled, path, months)
     back = grids.read_grid(spark, path, months)
     assert sorted(back.collect()) == sorted(filled.select(*grids.KEYS, "month", "value").collect())
+
+
+def test_planner_sheet_round_trip(spark):
+    src = Sources(spark, f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.01")
+    grid = planning.planning_grid(src.products)
+    filled = grid.withColumn("value", F.when(F.col("row_no") % 4 == 1, F.col("row_no") * 2.5))
+    months = sorted({r.month for r in grid.select("month").distinct().collect()})
+    path = tempfile.mkdtemp(prefix="shelfline-sheet-") + "/sheet"
+    # Made-up planner notes below the divider; they are not data.
+    grids.write_sheet(filled, path, months, notes=["checked by planning", "P0000001 see note"])
+    raw = spark.read.option("header", True).csv(path)
+    assert raw.where(F.col("sku").isNull()).count() > raw.where(F.col("sku").isNotNull()).count()
+    back = grids.read_sheet(spark, path, months)
+    assert sorted(back.collect()) == sorted(filled.select(*grids.KEYS, "month", "value").collect())
