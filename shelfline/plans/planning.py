@@ -89,7 +89,7 @@ def bom_component_equivalent(bom: DataFrame, products: DataFrame, loads: DataFra
 
 
 # Measure rows of a department's planning grid, in display order, with the
-# block each belongs to: P purchase, S sales, I inventory, "" reference only.
+# block each belongs to: P purchase, S sales, I inventory, "" for information only.
 GRID_MEASURES: list[tuple[str, str]] = [
     ("supplier_orders", "P"),
     ("sales_same_month_last_year", ""),
