@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from shelfline.session import fresh_location, small
 from shelfline.sources import sinks
-from shelfline.sources.tables import Sources
+from shelfline.sources.tables import Sources, unique_rows
 
 MONTH = dt.date(2024, 6, 1)
 DEPT = "1"
@@ -139,7 +139,8 @@ def net_sales(pos: DataFrame, keys: list[str]) -> DataFrame:
 
 def net_store_sales(pos: DataFrame, start: dt.date = MONTH, end: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
     """Net quantity and amount per store and sku over ``[start, end)``."""
-    rows = pos.where((F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end))).distinct()
+    rows = unique_rows(pos.where((F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end))),
+                       "pos_lines", ["sale_type", "sku", "qty", "amount"])
     return net_sales(rows, ["store_code", "sku"])
 
 
@@ -161,7 +162,8 @@ def monthly_net_sales(pos: DataFrame, products: DataFrame, start: dt.date | None
         rows = rows.where(F.col("sale_date") >= F.lit(start))
     if end is not None:
         rows = rows.where(F.col("sale_date") < F.lit(end))
-    rows = rows.distinct().withColumn("month", F.trunc("sale_date", "month"))
+    rows = (unique_rows(rows, "pos_lines", ["sale_type", "sku", "qty", "amount"])
+            .withColumn("month", F.trunc("sale_date", "month")))
     depts = small(products.select("sku", "dept_code"))
     out = net_sales(rows, ["month", "store_code", "sku"]).join(depts, "sku", "left")
     if dept is not None:

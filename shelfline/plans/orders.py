@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.columns import starts_with_any, valid_phone
 from shelfline.session import fresh_location, small
 from shelfline.sources import sinks
-from shelfline.sources.tables import Sources
+from shelfline.sources.tables import Sources, unique_rows
 
 POS_TXN_KEY = ["sale_date", "store_code", "till_no", "txn_no"]
 POS_LINE_KEY = POS_TXN_KEY + ["line_no"]
@@ -59,10 +59,11 @@ def web_quantity() -> F.Column:
 
 def web_order_documents(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct web order lines left-joined to their distinct headers."""
-    h = headers.distinct().select(
+    h = unique_rows(headers, "web_orders", [
         *WEB_ORDER_KEY, "order_date", "customer_code", "member_phone",
-        "channel", "confirmed", "placed_at")
-    ln = lines.distinct()
+        "channel", "confirmed", "placed_at"])
+    ln = unique_rows(lines, "web_order_lines", [
+        "sku", "qty", "qty_extra", "amount", "external_order_no"])
     return (ln.join(h, WEB_ORDER_KEY, "left")
             .select(*WEB_ORDER_KEY, "line_no", "sku",
                     web_quantity().alias("quantity"), "amount", "external_order_no",
@@ -90,7 +91,7 @@ def first_external_order(lines: DataFrame) -> DataFrame:
 def store_member_lines(pos: DataFrame, members: DataFrame, voids: DataFrame,
                        rules: ChannelRules = DEFAULT_RULES) -> DataFrame:
     """Member store sales: sale lines of unvoided transactions with phone."""
-    lines = (pos.distinct()
+    lines = (unique_rows(pos, "pos_lines", ["member_code", "sale_type", "sku", "qty", "amount"])
              .where(F.col("sale_type").isin(*rules.store_sale_types) & (F.col("amount") >= 0))
              .join(pos_voids(voids), POS_TXN_KEY, "left_anti")
              .withColumn("_code", F.rtrim("member_code"))
@@ -148,7 +149,8 @@ def explode_bundles(lines: DataFrame, products: DataFrame, bom: DataFrame,
 def bundle_explode(pos: DataFrame, products: DataFrame, bom: DataFrame,
                    rules: ChannelRules = DEFAULT_RULES) -> DataFrame:
     """Distinct till lines with virtual bundles split into their components."""
-    out = explode_bundles(pos.distinct(), products, bom, "qty", rules)
+    out = explode_bundles(unique_rows(pos, "pos_lines", ["sku", "qty", "amount"]),
+                          products, bom, "qty", rules)
     return out.select(*POS_LINE_KEY, "sku", "bundle_sku", "qty", "amount")
 
 
@@ -177,11 +179,11 @@ def order_lines(src: Sources, as_of: dt.date, rules: ChannelRules = DEFAULT_RULE
 def voided_sales_audit(pos: DataFrame, headers: DataFrame, lines: DataFrame,
                        voids: DataFrame) -> DataFrame:
     """Lines removed by voids, per channel and month, with their amounts."""
-    store = (pos.distinct().join(pos_voids(voids), POS_TXN_KEY, "left_semi")
+    store = (unique_rows(pos, "pos_lines", ["amount"]).join(pos_voids(voids), POS_TXN_KEY, "left_semi")
              .select(F.lit("store").alias("channel"),
                      F.trunc("sale_date", "month").alias("month"), "amount"))
-    h = headers.distinct().select(*WEB_ORDER_KEY, "order_date")
-    web = (lines.distinct().join(web_voids(voids), ["external_order_no", "sku"], "left_semi")
+    h = unique_rows(headers, "web_orders", ["order_date"])
+    web = (unique_rows(lines, "web_order_lines", ["external_order_no", "sku", "amount"]).join(web_voids(voids), ["external_order_no", "sku"], "left_semi")
            .join(h, WEB_ORDER_KEY, "left")
            .select(F.lit("web").alias("channel"),
                    F.trunc("order_date", "month").alias("month"), "amount"))

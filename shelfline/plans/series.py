@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.columns import month_gap
 from shelfline.plans.orders import POS_TXN_KEY, WEB_ORDER_KEY, pos_voids, web_quantity, web_voids
 from shelfline.session import small
-from shelfline.sources.tables import Sources
+from shelfline.sources.tables import Sources, unique_rows
 
 AS_OF = dt.date(2024, 7, 1)
 LAGS = 12
@@ -35,12 +35,13 @@ def last_complete_month(as_of: dt.date) -> dt.date:
 def monthly_sales_panel(src: Sources, as_of: dt.date = AS_OF, dept: str = "3") -> DataFrame:
     """Net monthly quantity per department sku, gap-free to the last complete month."""
     last = last_complete_month(as_of)
-    store = (src.pos_lines.distinct()
+    store = (unique_rows(src.pos_lines, "pos_lines", ["sku", "qty"])
              .join(pos_voids(src.void_records), POS_TXN_KEY, "left_anti")
              .select("sku", F.trunc("sale_date", "month").alias("month"), "qty"))
-    headers = (src.web_orders.distinct().where(F.trim("confirmed") == "Y")
+    headers = (unique_rows(src.web_orders, "web_orders", ["order_date", "confirmed"]).where(F.trim("confirmed") == "Y")
                .select(*WEB_ORDER_KEY, "order_date"))
-    web = (src.web_order_lines.distinct().join(headers, WEB_ORDER_KEY, "inner")
+    web = (unique_rows(src.web_order_lines, "web_order_lines",
+                       ["sku", "qty", "qty_extra", "external_order_no"]).join(headers, WEB_ORDER_KEY, "inner")
            .join(web_voids(src.void_records), ["external_order_no", "sku"], "left_anti")
            .select("sku", F.trunc("order_date", "month").alias("month"),
                    web_quantity().alias("qty")))

@@ -186,3 +186,19 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder.rstrip("/"))
+
+
+# Columns that name one row of a fact table. Rows equal in them are copies of
+# one another (the same row loaded twice), so removing repeats over the
+# columns a job needs, key included, removes exactly the whole-row repeats,
+# and the scan reads only those columns instead of every column.
+ROW_KEYS: dict[str, list[str]] = {
+    "pos_lines": ["sale_date", "store_code", "till_no", "txn_no", "line_no"],
+    "web_orders": ["order_no", "order_type"],
+    "web_order_lines": ["order_no", "order_type", "line_no"],
+}
+
+
+def unique_rows(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """Distinct rows of ``table`` projected to its row key plus ``columns``."""
+    return df.select(*dict.fromkeys(ROW_KEYS[table] + list(columns))).distinct()
