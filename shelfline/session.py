@@ -28,13 +28,16 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; required for lineage cuts."""
+    """The cluster's checkpoint folder for lineage cuts and stream progress.
+
+    Read from the session (``spark.checkpoint.dir``). Where the session has
+    none, a folder under the warehouse is used: the warehouse holds the
+    jobs' tables, so every executor can reach it.
+    """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if not path:
-            raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        path = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/_checkpoints"
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir()
     return path.rstrip("/")
