@@ -9,6 +9,7 @@ An answer id seen before is skipped, even when it arrives again much later.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,10 +44,14 @@ class CleanAnswersOnce:
         spark = batch.sparkSession
         rows = clean_answers(batch)
         earlier = read_sink(spark, self.sink).where(F.col("batch_id") < batch_id)
-        rows = rows.join(earlier.select("answer_id"), "answer_id", "left_anti")
-        if rows.isEmpty():
-            return
-        rows.write.mode("overwrite").parquet(f"{self.sink}/batch_id={batch_id}")
+        rows = (rows.join(earlier.select("answer_id"), "answer_id", "left_anti")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            if rows.isEmpty():
+                return
+            rows.write.mode("overwrite").parquet(f"{self.sink}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
 
 
 def deliver_clean_answers(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:

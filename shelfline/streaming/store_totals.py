@@ -18,6 +18,7 @@ rows, however late, land in their own day's partition.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,14 +83,20 @@ class StoreDayTotals:
         rows = batch.select(*LINE_KEY, "qty", "amount").dropDuplicates(LINE_KEY)
         days = rows.select("sale_date").distinct()
         earlier = self.touching(self.stored_lines(spark).where(F.col("batch_id") < batch_id), days)
-        new = rows.join(earlier.select(*LINE_KEY), LINE_KEY, "left_anti")
-        if new.isEmpty():
-            return
-        # Rebalance lets AQE size the files: small months share a task, a
-        # large month is split over several.
-        (new.withColumn("sale_month", F.trunc("sale_date", "month"))
-         .hint("rebalance", "sale_month").write.mode("overwrite").partitionBy("sale_month")
-         .parquet(f"{self.lines_path}/batch_id={batch_id}"))
+        # Kept for the emptiness check and the write, so the anti join over
+        # the stored lines runs once per batch.
+        new = (rows.join(earlier.select(*LINE_KEY), LINE_KEY, "left_anti")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            if new.isEmpty():
+                return
+            # Rebalance lets AQE size the files: small months share a task,
+            # a large month is split over several.
+            (new.withColumn("sale_month", F.trunc("sale_date", "month"))
+             .hint("rebalance", "sale_month").write.mode("overwrite").partitionBy("sale_month")
+             .parquet(f"{self.lines_path}/batch_id={batch_id}"))
+        finally:
+            new.unpersist()
         touched = (spark.read.parquet(f"{self.lines_path}/batch_id={batch_id}")
                    .select("sale_date").distinct())
         current = self.touching(self.stored_lines(spark).where(F.col("batch_id") <= batch_id),
