@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.plans.survey import clean_answers
-from shelfline.session import fresh_location
+from shelfline.session import fresh_location, small
 from shelfline.sources.sinks import path_exists
 from shelfline.sources.tables import read_stream
 from shelfline.streaming.runner import drain, stream_checkpoint
@@ -42,14 +42,23 @@ class CleanAnswersOnce:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = clean_answers(batch)
-        earlier = read_sink(spark, self.sink).where(F.col("batch_id") < batch_id)
-        rows = (rows.join(earlier.select("answer_id"), "answer_id", "left_anti")
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        rows = clean_answers(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if rows.isEmpty():
-                return
-            rows.write.mode("overwrite").parquet(f"{self.sink}/batch_id={batch_id}")
+            # The sink grows with every batch while a batch stays small, so the
+            # sink's ids are first narrowed to this batch's ids: with those
+            # broadcast (after a size check) the filter runs inside the sink
+            # scan, and only ids seen again reach the anti join's shuffle.
+            ids = small(rows.select("answer_id").distinct())
+            seen = (read_sink(spark, self.sink).where(F.col("batch_id") < batch_id)
+                    .select("answer_id").join(ids, "answer_id", "left_semi"))
+            fresh = (rows.join(seen, "answer_id", "left_anti")
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+            try:
+                if fresh.isEmpty():
+                    return
+                fresh.write.mode("overwrite").parquet(f"{self.sink}/batch_id={batch_id}")
+            finally:
+                fresh.unpersist()
         finally:
             rows.unpersist()
 
