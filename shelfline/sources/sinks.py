@@ -146,8 +146,10 @@ def merge_latest(batch: DataFrame, path: str, schema: T.StructType, key: list[st
     bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
     incoming = (batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
                 .distinct().withColumn(BUCKET_COL, bucket))
-    touched = incoming.select(BUCKET_COL).distinct()
-    existing = spark.table(name).join(touched, BUCKET_COL, "left_semi")
+    # At most ``buckets`` values: a partition filter, so only the touched
+    # bucket folders are read (a semi join would scan every bucket).
+    touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
+    existing = spark.table(name).where(F.col(BUCKET_COL).isin(touched))
     both = existing.unionByName(incoming)
     rank = Window.partitionBy(*key).orderBy(
         *[F.col(c).desc_nulls_last() for c in order_by],

@@ -4,7 +4,7 @@ Till lines are read as a stream. Each micro-batch
 
 1. drops lines already seen (the line key names a till line; a line loaded
    twice counts once), comparing only against stored lines of the sale
-   dates the batch touches, so the history scan is pruned to their months;
+   dates the batch touches, read from their month folders only;
 2. stores the new lines under its own ``batch_id`` folder, partitioned by
    sale month (a replayed batch overwrites that folder);
 3. recomputes the totals of every sale date it touched from the stored
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.session import fresh_location
+from shelfline.session import fresh_location, small
 from shelfline.sources import sinks
 from shelfline.sources.tables import MONEY, read_stream
 from shelfline.streaming.runner import drain, stream_checkpoint
@@ -73,10 +73,18 @@ class StoreDayTotals:
         return spark.read.schema(LINE_SCHEMA).parquet(self.lines_path)
 
     def touching(self, lines: DataFrame, days: DataFrame) -> DataFrame:
-        """Stored lines of the given sale dates, reading only their month folders."""
-        months = days.select(F.trunc("sale_date", "month").alias("sale_month")).distinct()
-        return (lines.join(months, "sale_month", "left_semi")
-                .join(days, "sale_date", "left_semi"))
+        """Stored lines of the given sale dates, reading only their month folders.
+
+        A join on the partition column alone does not prune the scan (the
+        days carry no filter for dynamic pruning to use), so the batch's
+        months are gathered as a partition filter. There is one value per
+        calendar month, so the list is bounded by the span of sale dates,
+        not by the data. The days themselves are broadcast after a size check.
+        """
+        days = days.where(F.col("sale_date").isNotNull())
+        months = [r[0] for r in days.select(F.trunc("sale_date", "month")).distinct().collect()]
+        return (lines.where(F.col("sale_month").isin(months))
+                .join(small(days), "sale_date", "left_semi"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
