@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.session import fresh_location, small
+from shelfline.session import fresh_location
 from shelfline.sources import sinks
 from shelfline.sources.tables import MONEY, read_stream
 from shelfline.streaming.runner import drain, stream_checkpoint
@@ -77,19 +77,22 @@ class StoreDayTotals:
 
         A join on the partition column alone does not prune the scan (the
         days carry no filter for dynamic pruning to use), so the batch's
-        months are gathered as a partition filter. There is one value per
-        calendar month, so the list is bounded by the span of sale dates,
-        not by the data. The days themselves are broadcast after a size check.
+        dates are gathered and become filters: their months select the
+        folders to read, the dates the rows within. There is at most one
+        value per calendar day, so the list is bounded by the span of sale
+        dates, not by the data.
         """
-        days = days.where(F.col("sale_date").isNotNull())
-        months = [r[0] for r in days.select(F.trunc("sale_date", "month")).distinct().collect()]
-        return (lines.where(F.col("sale_month").isin(months))
-                .join(small(days), "sale_date", "left_semi"))
+        dates = sorted(r[0] for r in days.where(F.col("sale_date").isNotNull())
+                       .select("sale_date").distinct().collect())
+        months = sorted({d.replace(day=1) for d in dates})
+        return lines.where(F.col("sale_month").isin(months) & F.col("sale_date").isin(dates))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*LINE_KEY, "qty", "amount").dropDuplicates(LINE_KEY)
-        days = rows.select("sale_date").distinct()
+        # The batch's dates, taken before de-duplication (which keeps every
+        # date): a one-column distinct instead of a second full dedup shuffle.
+        days = batch.select("sale_date").distinct()
         earlier = self.touching(self.stored_lines(spark).where(F.col("batch_id") < batch_id), days)
         # Kept for the emptiness check and the write, so the anti join over
         # the stored lines runs once per batch.
