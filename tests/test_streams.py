@@ -95,3 +95,30 @@ def test_header_upsert_keeps_latest_version(spark, landing, sf):
     # Merging a batch again changes nothing.
     order_headers.merge_headers(spark.read.parquet(paths[1]), path)
     assert oracle.rows_of_spark(order_headers.current_headers(spark, path))[1] == full
+
+
+def test_store_history_lookup_reads_only_touched_months(spark, capsys):
+    """The lines of a batch's dates come back exactly, from their month folders only."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    lines = f"{scratch(spark, 'history')}/lines"
+    dates = [dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
+    one = Decimal("1.000")
+    rows = [(d, "S1", "T1", f"X{i}", 1, one, one) for i, d in enumerate(dates)]
+    stored = spark.createDataFrame(
+        rows + [(None, "S1", "T1", "X9", 1, one, one)],
+        "sale_date date, store_code string, till_no string, txn_no string, line_no int, "
+        "qty decimal(18,3), amount decimal(18,3)")
+    (stored.withColumn("sale_month", F.trunc("sale_date", "month"))
+     .write.partitionBy("sale_month").parquet(f"{lines}/batch_id=0"))
+    writer = store_totals.StoreDayTotals(lines, f"{lines}-totals")
+    days = spark.createDataFrame([(dt.date(2024, 2, 29),), (None,)], "sale_date date")
+    got = writer.touching(writer.stored_lines(spark), days)
+    assert [r.txn_no for r in got.collect()] == ["X2"]
+    got.explain("formatted")
+    plan = capsys.readouterr().out
+    filters = [ln for ln in plan.splitlines() if ln.startswith("PartitionFilters")]
+    assert filters and "2024-02-01" in filters[0]
