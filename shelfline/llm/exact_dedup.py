@@ -1,9 +1,10 @@
 """Exact duplicates by sorting whole texts.
 
-Sampled splitters deal the normalised texts into ranges, each range is sorted
-(on disk where needed), and equal texts end up next to each other, where whole
-texts are compared. The document id is part of the sort key, so the copies of
-one text can spread over many ranges; their runs are joined again by digest.
+Splitters sampled from the beginnings of the normalised texts deal them into
+ranges, each range is sorted by whole texts (on disk where needed), and equal
+texts end up next to each other, where whole texts are compared. The document id
+is part of the splitters, so the copies of one text can spread over many ranges;
+their runs are joined again by digest.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 
 from shelfline.session import cut_lineage
 
+#: Letters of a text that choose its range; only whole texts decide what is equal.
+SPLITTER_LETTERS = 64
+
 
 def _runs(batches):
     """Number the runs of equal neighbours; a run's first row has its digest."""
@@ -52,7 +56,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     plain = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
     rows = cut_lineage(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain.alias("text"))
-        .repartitionByRange("text", "doc_id").sortWithinPartitions("text", "doc_id")
+        .repartitionByRange(F.substring("text", 1, SPLITTER_LETTERS), "doc_id").sortWithinPartitions("text", "doc_id")
         .mapInArrow(_runs, "doc_id long, part int, run long, row long, digest binary"))
     runs = rows.groupBy("part", "run").agg(F.max(F.struct("doc_id", "part", "row")).alias("keep"),
                                            F.count("*").alias("n"), F.max("digest").alias("digest"))

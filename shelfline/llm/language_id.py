@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -73,7 +74,7 @@ def phrases(step: list[dict[str, int]], text: str) -> int:
 class PhraseCounts(dict):
     """Word -> letters and phrases in every language, packed into one integer."""
 
-    def __init__(self, lexicons: list[str]):
+    def __init__(self, lexicons: tuple[str, ...]):
         super().__init__()
         self.automata = [suffix_automaton(x) for x in lexicons]
 
@@ -90,6 +91,12 @@ class PhraseCounts(dict):
         return packed
 
 
+@lru_cache(maxsize=1)
+def phrase_counts(lexicons: tuple[str, ...]) -> PhraseCounts:
+    """The worker's own word table, which its next tasks use too."""
+    return PhraseCounts(lexicons)
+
+
 def learn(labelled: DataFrame) -> dict[str, str]:
     """Language -> its most frequent words, from rows with text and lang."""
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
@@ -115,11 +122,11 @@ def language(text: Column, lexicons: dict[str, str]) -> Column:
     A null text, one without letters, or any text when nothing was learned is
     ``und`` with score 0. Ties go to the alphabetically first language.
     """
-    names, words = list(lexicons), list(lexicons.values())
+    names, words = list(lexicons), tuple(lexicons.values())
 
     @F.pandas_udf("lang_pred string, score double")
     def run(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counts, field = PhraseCounts(words), (1 << 40) - 1
+        counts, field = phrase_counts(words), (1 << 40) - 1
         for texts in series:
             found = []
             for t in texts:

@@ -9,6 +9,7 @@ that resemble each other and only the very last one needs padding.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,11 @@ class WordIds(dict):
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.type).tobytes()
+        stem = word.rstrip(".,;:!?$%&*#|")  # these never share a token with the letter before
+        if stem and stem != word:
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.type).tobytes()
         if len(word) < 50:
             if len(self) >= MEMORY_WORDS:
                 self.clear()
@@ -51,6 +56,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.lower().split()))
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The worker's own word table, which its next tasks use too."""
+    return WordIds(path)
+
+
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Place of integer points (rows) on the Hilbert curve through their grid."""
     x = [points[:, k].astype(np.int64) for k in range(points.shape[1])]
@@ -96,10 +107,8 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, en
     repeated row is packed as often as it occurs. All sequences but the last are
     full.
     """
-    words: dict[str, WordIds] = {}
-
     def encode(frames):
-        known = words.setdefault(tokenizer_path, WordIds(tokenizer_path))
+        known = word_ids(tokenizer_path)
         end = np.array([end_id], known.type).tobytes()
         for f in frames:
             ids = [known.encode(t or "") + end for t in f["text"]]

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Frequent words that every task holds. It bounds their memory, not what is encoded.
 SHARED_WORDS = 100_000
-MEMORY_WORDS = 300_000
+#: Words that a worker remembers before it starts anew; a bound on memory only.
+MEMORY_WORDS = 400_000
 #: Words that are longer are encoded where they occur.
 WORD_LETTERS = 48
 
@@ -119,25 +121,29 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 class WordIds(dict):
-    """Word -> its ids; words not given are encoded and kept for a while."""
+    """Word -> its ids; words that aren't there are encoded and kept for a while."""
 
-    def __init__(self, pieces: Pieces, given: dict[str, np.ndarray]):
-        super().__init__(given)
-        self.pieces, self.room = pieces, len(given) + MEMORY_WORDS
-        self.given = given
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
 
     def __missing__(self, word: str) -> bytes:
         # pieces hold no line break, so long words fall apart there
         parts = [p for line in re.split("(\n)", word.replace(" ", SPACE)) for p in self.pieces.merge(line)]
         ids = np.array(self.pieces.ids(parts), "<i4").tobytes()
         if len(word) < WORD_LETTERS:
-            if len(self) >= self.room:
+            if len(self) >= MEMORY_WORDS:
                 self.clear()
-                self.update(self.given)
             self[word] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_ids(model_path: str) -> WordIds:
+    """The worker's own word table, which its next tasks use too."""
+    return WordIds(Pieces(model_path))
+
+
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """(doc_id, ids) for every row of ``docs``, as the vocabulary's own encoder
     gives them. A null text has null ids, an empty one none."""
@@ -148,11 +154,12 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     for word, cuts in encode_words(frequent, pieces).toPandas().itertuples(index=False):
         parts = [word[a:b].replace(" ", SPACE) for a, b in zip(cuts, cuts[1:])]
         given[word] = np.array(pieces.ids(parts), "<i4").tobytes()
-    shared = docs.sparkSession.sparkContext.broadcast((pieces, given))
+    shared = docs.sparkSession.sparkContext.broadcast(given)
 
     def run(batches):
-        known = WordIds(*shared.value)
+        known = word_ids(model_path)
         for batch in batches:
+            known.update(shared.value)
             ids = [None if t is None else b"".join(map(known.__getitem__, words_of(t))) for t in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *(len(x or b"") // 4 for x in ids)])
             offsets = pa.array(ends.astype(np.int32), mask=np.array([x is None for x in ids] + [False]))
