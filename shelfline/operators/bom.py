@@ -3,11 +3,10 @@
 Each step joins the current frontier to the edge table and aggregates by
 (start, node), so the frontier never grows beyond (skus x ancestors) per depth
 even with diamonds: path products are summed as they are extended, which is
-exact because multiplication distributes over the sum of paths. Depth is
-bounded, and cycles are detected on the distinct reachability pairs before
-any path is expanded. The edge table is a fixed catalogue dimension and is
-broadcast after a size check; the frontier is checkpointed every few steps so
-the plan stays short.
+exact because multiplication distributes over the sum of paths. Cycles are
+detected on the distinct reachability pairs before any path is expanded, so the
+steps end by themselves. Every step is checkpointed: the next one reads its
+rows instead of repeating all steps before it.
 """
 
 from __future__ import annotations
@@ -15,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.session import cut_lineage, small
+from shelfline.session import cut_lineage
 
 MAX_DEPTH = 10
 RATE = "decimal(38,9)"
-CHECKPOINT_EVERY = 4
+# Rates keep 15 decimals on the way up. Their product with a quantity fits a
+# decimal's 38 digits, so Spark rounds nothing off; larger values are an error.
+STEP_RATE, STEP_QTY = "decimal(26,15)", "decimal(11,3)"
 
 
 class BomCycleError(ValueError):
@@ -32,19 +33,16 @@ def distinct_edges(bom: DataFrame) -> DataFrame:
 
 def _ancestor_pairs(edges: DataFrame, max_steps: int) -> DataFrame:
     """Distinct (sku, ancestor) pairs reachable upward, to a fixed point."""
-    e = small(edges.select("component_sku", "parent_sku").distinct())
+    e = edges.select("component_sku", "parent_sku").distinct()
     pairs = e.select(F.col("component_sku").alias("sku"), F.col("parent_sku").alias("ancestor"))
     frontier = pairs
-    for step in range(max_steps):
-        nxt = (frontier.join(e, frontier["ancestor"] == e["component_sku"])
-               .select("sku", F.col("parent_sku").alias("ancestor")).distinct()
-               .join(pairs, ["sku", "ancestor"], "left_anti"))
-        if step % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-            nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
+    for _ in range(max_steps):
+        frontier = cut_lineage(frontier.join(e, frontier["ancestor"] == e["component_sku"])
+                               .select("sku", F.col("parent_sku").alias("ancestor")).distinct()
+                               .join(pairs, ["sku", "ancestor"], "left_anti"))
+        if frontier.isEmpty():
             break
-        pairs = pairs.unionByName(nxt)
-        frontier = nxt
+        pairs = pairs.unionByName(frontier)
     return pairs
 
 
@@ -58,7 +56,7 @@ def check_acyclic(edges: DataFrame, skus: DataFrame | None = None) -> None:
              .union(cyclic.select(F.col("node").alias("sku"))).distinct())
     if skus is not None:
         reach = reach.join(skus.select("sku").distinct(), "sku", "left_semi")
-    bad = [r["sku"] for r in reach.orderBy("sku").limit(20).collect()]
+    bad = [r["sku"] for r in reach.orderBy("sku").collect()]  # catalogue skus only
     if bad:
         raise BomCycleError(f"bill of materials has a cycle reachable from: {', '.join(bad)}")
 
@@ -67,23 +65,22 @@ def where_used(bom: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Every edge on an upward path from each component sku, within ``max_depth``."""
     edges = distinct_edges(bom)
     check_acyclic(edges)
-    e = small(edges)
+    e = edges
     frontier = edges.select(F.col("component_sku").alias("sku"),
                             F.col("component_sku").alias("node")).distinct()
     found = None
-    for depth in range(max_depth):
+    for _ in range(max_depth):
         step = (frontier.join(e, frontier["node"] == e["component_sku"])
                 .select("sku", "parent_sku", "component_sku", "component_qty"))
+        step = cut_lineage(step)
         found = step if found is None else found.unionByName(step)
         frontier = step.select("sku", F.col("parent_sku").alias("node")).distinct()
-        if depth % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-            frontier = cut_lineage(frontier)
         if frontier.isEmpty():
             break
     return found.distinct()
 
 
-def conversion_rates(bom: DataFrame, skus: DataFrame, max_depth: int = MAX_DEPTH,
+def conversion_rates(bom: DataFrame, skus: DataFrame,
                      excluded_parents: DataFrame | None = None,
                      group_col: str | None = None) -> DataFrame:
     """Base units of each sku held by each ancestor, summed over all paths.
@@ -95,24 +92,20 @@ def conversion_rates(bom: DataFrame, skus: DataFrame, max_depth: int = MAX_DEPTH
     """
     edges = distinct_edges(bom)
     check_acyclic(edges, skus)
-    e = small(edges)
+    e = edges
     keys = [group_col] if group_col else []
     start = skus.select(*keys, "sku").distinct()
     frontier = start.select(*keys, "sku", F.col("sku").alias("ancestor"),
-                            F.lit(1).cast(RATE).alias("rate"))
+                            F.lit(1).cast(STEP_RATE).alias("rate"))
     total = frontier
-    for depth in range(max_depth):
+    while not frontier.isEmpty():
         step = (frontier.join(e, frontier["ancestor"] == e["component_sku"])
                 .select(*keys, "sku", F.col("parent_sku").alias("ancestor"),
-                        (F.col("rate") * F.col("component_qty")).cast(RATE).alias("rate")))
+                        (F.col("rate") * F.col("component_qty").cast(STEP_QTY)).alias("rate")))
         if excluded_parents is not None:
             ex = excluded_parents.select(*keys, F.col("parent_sku").alias("ancestor"))
             step = step.join(ex, keys + ["ancestor"], "left_anti")
-        step = step.groupBy(*keys, "sku", "ancestor").agg(F.sum("rate").cast(RATE).alias("rate"))
-        if depth % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-            step = cut_lineage(step)
-        if step.isEmpty():
-            break
-        total = total.unionByName(step)
-        frontier = step
+        frontier = cut_lineage(step.groupBy(*keys, "sku", "ancestor")
+                               .agg(F.sum("rate").cast(STEP_RATE).alias("rate")))
+        total = total.unionByName(frontier)
     return total.groupBy(*keys, "sku", "ancestor").agg(F.sum("rate").cast(RATE).alias("rate"))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions.columns import is_blank, remove_symbols, strip_unicode
-from shelfline.session import small
 
 # White space skipped between tokens: Unicode white space and separators,
 # plus the ASCII information separators.
@@ -206,8 +205,8 @@ def entities(docs: DataFrame, key: list[str], products: DataFrame, text: str = "
     is broadcast only after its size is checked.
     """
     parts = chunks(docs, key, text)
-    skus = small(products.select(F.col("sku").alias("chunk")).distinct())
-    brands = small(products.select(F.upper(F.trim("brand")).alias("_u")).distinct())
+    skus = products.select(F.col("sku").alias("chunk")).distinct()
+    brands = products.select(F.upper(F.trim("brand")).alias("_u")).distinct()
     product = parts.where(F.col("kind") == "sku").join(skus, "chunk", "left_semi") \
         .withColumn("type", F.lit("PRODUCT"))
     org = (parts.where(F.col("kind") == "latin").withColumn("_u", F.upper("chunk"))

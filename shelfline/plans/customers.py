@@ -12,12 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import pack_factor
 from shelfline.plans import orders
-from shelfline.session import small
 from shelfline.sources.tables import Sources
 
 AS_OF = dt.date(2024, 7, 1)
@@ -206,6 +205,7 @@ def loyalty_points(src: Sources, today: dt.date = AS_OF, campaign_year: int = 20
     start = dt.date(campaign_year, 1, 1)
     store = (orders.store_member_lines(src.pos_lines, src.members, src.void_records)
              .where((F.col("sale_date") < F.lit(today - dt.timedelta(days=store_settle_days)))
+                    & (F.col("sale_date") >= F.lit(start))
                     & (F.year("sale_date") == campaign_year))
              .select("phone", "sku", F.col("qty").alias("quantity"), "amount"))
     web = (orders.web_member_lines(src.web_orders, src.web_order_lines, src.void_records)
@@ -213,8 +213,8 @@ def loyalty_points(src: Sources, today: dt.date = AS_OF, campaign_year: int = 20
                   & (F.col("order_date") >= F.lit(start))
                   & (F.year("order_date") == campaign_year))
            .select("phone", "sku", "quantity", "amount"))
-    mult = small(cylinder_multipliers(src.products, src.bom_edges, category))
-    cat = small(src.products.where(F.col("category_2") == category)
+    mult = cylinder_multipliers(src.products, src.bom_edges, category)
+    cat = (src.products.where(F.col("category_2") == category)
                 .select("sku", F.lit(True).alias("_in_cat")))
     lines = (store.unionByName(web)
              .withColumn("phone", F.trim("phone"))
@@ -227,6 +227,46 @@ def loyalty_points(src: Sources, today: dt.date = AS_OF, campaign_year: int = 20
                  .cast("decimal(38,3)").alias("points")))
 
 
+def purchase_month_profile(lines: DataFrame, start: dt.date = WINDOW_START, assess: dt.date = AS_OF) -> DataFrame:
+    """RFM per (phone, calendar month), the month's share of the customer's
+    purchase days, and the customer's strongest month.
+
+    The strongest month has the most purchase days, then the highest amount,
+    then comes first in the year.
+    """
+    months = (lines.where(in_window(start, assess)).withColumn("month", F.month("order_date"))
+              .groupBy("phone", "month").agg(*rfm_aggregates()).select("phone", "month", *rfm_columns(assess)))
+    own = Window.partitionBy("phone")
+    best = own.orderBy(F.desc("frequency"), F.desc("price_sum"), "month")
+    return (months.withColumn("share", F.col("frequency") / F.sum("frequency").over(own))
+            .withColumn("peak", F.row_number().over(best) == 1).drop("store_lines", "web_lines"))
+
+
+RETURNED_EMPTIES = ["P0000002", "P0000006"]
+
+
+def cohort_retention(lines: DataFrame, end: dt.date = AS_OF, category: str = GAS_CYLINDER) -> DataFrame:
+    """Customers of each starting month who buy in each month after it.
+
+    Returned empties, sold as exchanges under their own skus, don't count.
+    Months without a purchase are listed with zero.
+    """
+    empty = F.coalesce(F.contains("product_name", F.lit("Exchange")) & F.col("sku").isin(RETURNED_EMPTIES), F.lit(False))
+    rows = (lines.where((F.col("category_2") == category) & (F.col("order_date") < F.lit(end)) & ~empty)
+            .groupBy("phone", F.trunc("order_date", "month").alias("month")).agg(F.sum("amount").alias("amount"))
+            .withColumn("cohort", F.min("month").over(Window.partitionBy("phone"))))
+    since = F.months_between("month", "cohort").cast("int")
+    bought = rows.groupBy("cohort", since.alias("months_since")).agg(F.count("*").alias("active"), F.sum("amount").alias("amount"))
+    last = F.months_between(F.add_months(F.lit(end), -1), "cohort").cast("int")
+    grid = (bought.where("months_since = 0").select("cohort", F.col("active").alias("customers"))
+            .withColumn("months_since", F.explode(F.sequence(F.lit(0), last))))
+    zero = F.lit(0)
+    return grid.join(bought, ["cohort", "months_since"], "left").select(
+        "cohort", "months_since", "customers", F.coalesce("active", zero).alias("active"),
+        F.coalesce("amount", zero).cast("decimal(38,3)").alias("amount"),
+        (F.coalesce("active", zero) / F.col("customers")).alias("retention"))
+
+
 # Entry points over a folder of source tables.
 
 def overdue_repeat_buyers(features: DataFrame) -> DataFrame:
@@ -281,3 +321,11 @@ def run_pack_units_ytd(spark: SparkSession, root: str) -> DataFrame:
 
 def run_loyalty_points(spark: SparkSession, root: str) -> DataFrame:
     return loyalty_points(Sources(spark, root))
+
+
+def run_purchase_month_profile(spark: SparkSession, root: str) -> DataFrame:
+    return purchase_month_profile(order_rows(spark, root))
+
+
+def run_cylinder_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return cohort_retention(order_rows(spark, root))

@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfline.operators.models import fit_once
 from shelfline.functions.columns import month_gap
 from shelfline.plans import series
 from shelfline.plans.inventory import add_months
-from shelfline.session import cut_lineage, fresh_location, small
+from shelfline.session import cut_lineage, fresh_location
 from shelfline.sources import sinks
 from shelfline.sources.tables import Sources
 
@@ -159,7 +160,7 @@ PUBLISH_COLUMNS = ["version_month", "dept_code", "sku", "brand", "category_1", "
 def forecast_publish_rows(bands: DataFrame, products: DataFrame, version: dt.date,
                           dept: str) -> DataFrame:
     """Forecast rows with product attributes, version month and gap."""
-    attrs = small(products.select("sku", "brand", "category_1", "category_2", "product_name"))
+    attrs = products.select("sku", "brand", "category_1", "category_2", "product_name")
     return (bands.join(attrs, "sku", "left")
             .select(F.lit(version).alias("version_month"), F.lit(dept).alias("dept_code"),
                     "sku", "brand", "category_1", "category_2", "product_name", "month",
@@ -192,14 +193,48 @@ def stack_horizons(rows: DataFrame, horizons: int = H) -> DataFrame:
 
 def fit_forecast_model(train: DataFrame, max_trees: int = 400, seed: int = 12,
                        depth: int = 5, step: float = 0.1,
-                       validation_col: str | None = "holdout") -> PipelineModel:
-    """Fit the pooled regressor; holdout rows drive early stopping when given."""
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_trees,
-                       maxDepth=depth, stepSize=step, seed=seed)
-    if validation_col:
-        gbt = gbt.setValidationIndicatorCol(validation_col).setParams(validationTol=0.001)
+                       validation_col: str | None = "holdout", patience: int = 20) -> PipelineModel:
+    """Fit the pooled regressor, with as many trees as suit the holdout rows.
+
+    Trees are added, in runs of doubling length, until the holdout error hasn't
+    improved for ``patience`` rounds or ``max_trees`` is reached; the model has
+    the trees up to the best round.
+    """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    return Pipeline(stages=[assembler, gbt]).fit(train)
+
+    def fit(rows: DataFrame, trees: int) -> PipelineModel:
+        gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=trees,
+                           maxDepth=depth, stepSize=step, seed=seed)
+        return Pipeline(stages=[assembler, gbt]).fit(rows)
+
+    held = train.where(F.col(validation_col)) if validation_col else None
+    if held is None or held.isEmpty():
+        return fit(train, max_trees)
+    rows, check = train.where(~F.col(validation_col)), cut_lineage(assembler.transform(held))
+    trees = min(max_trees, 2 * patience)
+    while True:
+        model = fit(rows, trees)
+        errors = model.stages[-1].evaluateEachIteration(check, "squared")
+        best = stopping_round(errors, patience)
+        if best + patience <= trees or trees == max_trees:
+            return model if best == trees else fit(rows, best)
+        trees = min(max_trees, 2 * trees)
+
+
+def fit_pooled(train: DataFrame, max_trees: int = 400) -> PipelineModel:
+    """The regressor for these rows, fitted once in a session."""
+    return fit_once(f"forecast {max_trees}", train, lambda rows: fit_forecast_model(rows, max_trees=max_trees))
+
+
+def stopping_round(errors: list[float], patience: int) -> int:
+    """The best round (from 1) before ``patience`` rounds without improvement."""
+    best = 0
+    for k, error in enumerate(errors):
+        if error < errors[best]:
+            best = k
+        elif k - best >= patience:
+            break
+    return best + 1
 
 
 def model_training_rows(panel: DataFrame) -> DataFrame:
@@ -250,7 +285,7 @@ def forecast_recursive(panel: DataFrame, model: PipelineModel, skus: DataFrame,
     and every value is floored at 0.
     """
     p = panel.join(skus.select("sku").distinct(), "sku", "left_semi")
-    rng = small(target_range(p))
+    rng = target_range(p)
     state = latest_lags(p).select("sku", "lags")
     out = None
     for b in range(blocks):
@@ -343,7 +378,7 @@ def routing(panel: DataFrame, products: DataFrame, min_months: int = L + H) -> D
     """Method per sku: seasonal products, long series by model, the rest by mean."""
     months = panel.groupBy("sku").agg(F.count(F.lit(1)).alias("months"),
                                       F.avg(F.col("qty").cast("double")).alias("mean_qty"))
-    seasonal = small(products.select("sku", F.coalesce(F.col("is_seasonal"), F.lit(False)).alias("_seasonal")))
+    seasonal = products.select("sku", F.coalesce(F.col("is_seasonal"), F.lit(False)).alias("_seasonal"))
     j = months.join(seasonal, "sku", "left")
     method = (F.when(F.col("_seasonal"), F.lit("seasonal"))
               .when(F.col("months") >= min_months, F.lit("model")).otherwise(F.lit("mean")))
@@ -390,7 +425,7 @@ def forecast_sequence(panel: DataFrame, window: int = L, steps: int = 12,
     gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="year_weight",
                        maxIter=trees, maxDepth=4, seed=seed)
     model = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"), gbt]).fit(train)
-    bounds = small(scaled.groupBy("sku").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi")))
+    bounds = scaled.groupBy("sku").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
     tail = series.series_tail(scaled.select("sku", "month", "qty"), window)
     state = (tail.groupBy("sku").agg(F.sort_array(F.collect_list(F.struct("rank", "qty"))).alias("_t"))
              .select("sku", F.transform("_t", lambda x: x["qty"]).alias("lags")))
@@ -431,7 +466,7 @@ def demand_forecast_run(src: Sources, out_root: str, version: dt.date = FORECAST
     if checks.where(F.col("enough")).isEmpty():
         raise ValueError("no series is long enough for the forecast model")
     stacked = cut_lineage(model_training_rows(panel))
-    model = fit_forecast_model(stacked, max_trees=max_trees)
+    model = fit_pooled(stacked, max_trees)
     save_model(model, f"{out_root}/models", version)
     drift = series.feature_drift(series.supervised_panel(panel))
     routed = forecast_route(panel, src.products, model, version)
@@ -439,7 +474,10 @@ def demand_forecast_run(src: Sources, out_root: str, version: dt.date = FORECAST
     published = publish_forecast(forecast_publish_rows(bands, src.products, version, dept),
                                  f"{out_root}/forecast", version)
     origin = add_months(version, -H)
-    bt = backtest(panel, backtest_model_values(panel, model, origin),
+    # graded months must be new to the model that is graded
+    earlier = cut_lineage(model_training_rows(panel.where(F.col("month") < F.lit(origin))))
+    past_model = fit_pooled(earlier, max_trees)
+    bt = backtest(panel, backtest_model_values(panel, past_model, origin),
                   series.planner_forecast(src.planner_loads, add_months(origin, 1), version), origin)
     grades = forecast_reliability(bt)
     for name, df in (("backtest", bt), ("grades", grades), ("drift", drift)):
@@ -453,7 +491,7 @@ def demand_forecast_run(src: Sources, out_root: str, version: dt.date = FORECAST
 def fitted(spark: SparkSession, root: str, max_trees: int = 400):
     panel = cut_lineage(series.panel_of(spark, root))
     stacked = cut_lineage(model_training_rows(panel))
-    return panel, stacked, fit_forecast_model(stacked, max_trees=max_trees)
+    return panel, stacked, fit_pooled(stacked, max_trees)
 
 
 def run_forecast_model_fit(spark: SparkSession, root: str) -> DataFrame:

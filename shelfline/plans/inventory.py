@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.session import fresh_location, small
+from shelfline.session import fresh_location
 from shelfline.sources import sinks
 from shelfline.sources.tables import Sources, unique_rows
 
@@ -164,7 +164,7 @@ def monthly_net_sales(pos: DataFrame, products: DataFrame, start: dt.date | None
         rows = rows.where(F.col("sale_date") < F.lit(end))
     rows = (unique_rows(rows, "pos_lines", ["sale_type", "sku", "qty", "amount"])
             .withColumn("month", F.trunc("sale_date", "month")))
-    depts = small(products.select("sku", "dept_code"))
+    depts = products.select("sku", "dept_code")
     out = net_sales(rows, ["month", "store_code", "sku"]).join(depts, "sku", "left")
     if dept is not None:
         out = out.where(F.col("dept_code") == dept)
@@ -185,10 +185,14 @@ def upsert_realized_sales(pos: DataFrame, products: DataFrame, path: str, dept:
                           start: dt.date, end: dt.date) -> None:
     """Replace one department's months in ``[start, end)`` with recomputed rows.
 
+    The table holds whole months, so the range is widened to whole months.
     Only the (department, month) partitions of the range are rewritten; a
     month without new rows is emptied. Rows are staged before the table is
     touched.
     """
+    start = start.replace(day=1)
+    if end.day > 1:
+        end = add_months(end.replace(day=1), 1)
     fresh = monthly_net_sales(pos, products, start, end, dept)
     parts = [(dept, m) for m in month_starts(start, end)]
     sinks.replace_partitions(fresh, path, REALIZED_SCHEMA, ["dept_code", "month"], parts)

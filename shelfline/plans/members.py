@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.calendar import calendar_date, era_to_gregorian, zodiac_sign
 from shelfline.functions.columns import phone_reason
 from shelfline.plans.orders import POS_LINE_KEY
-from shelfline.session import fresh_location, small
+from shelfline.session import fresh_location
 from shelfline.sources import sinks
 from shelfline.sources.tables import SCHEMAS, Sources
 
@@ -94,7 +94,7 @@ def classify_pos_lines(pos: DataFrame, products: DataFrame,
     parts = int(pos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = pos.repartitionByRange(parts, *POS_LINE_KEY).distinct()
     versions = F.count(F.lit(1)).over(Window.partitionBy(*POS_LINE_KEY))
-    known = small(products.select("sku", F.lit(True).alias("_known")))
+    known = products.select("sku", F.lit(True).alias("_known"))
     rows = rows.withColumn("_versions", versions).join(known, "sku", "left")
     reason = (F.when(F.col("_versions") > 1, F.lit("conflicting_versions"))
               .when(F.col("_known").isNull(), F.lit("unknown_sku"))

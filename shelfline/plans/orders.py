@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import starts_with_any, valid_phone
-from shelfline.session import fresh_location, small
+from shelfline.session import fresh_location
 from shelfline.sources import sinks
 from shelfline.sources.tables import Sources, unique_rows
 
@@ -134,7 +134,7 @@ def explode_bundles(lines: DataFrame, products: DataFrame, bom: DataFrame,
     through with ``bundle_sku`` NULL. The component table is a small fixed
     dimension, broadcast after a size check.
     """
-    comps = small(bundle_components(products, bom, rules)).withColumnRenamed(
+    comps = bundle_components(products, bom, rules).withColumnRenamed(
         "bundle_sku", "_parent")
     joined = lines.join(comps, lines["sku"] == comps["_parent"], "left")
     is_bundle = F.col("_parent").isNotNull()
@@ -168,7 +168,7 @@ def order_lines(src: Sources, as_of: dt.date, rules: ChannelRules = DEFAULT_RULE
     both = store.unionByName(web)
     products = src.products
     exploded = explode_bundles(both, products, src.bom_edges, "quantity", rules)
-    attrs = small(products.select("sku", "product_name", "category_1", "category_2"))
+    attrs = products.select("sku", "product_name", "category_1", "category_2")
     return (exploded.where(valid_phone("phone"))
             .join(attrs, "sku", "left")
             .select(F.lit(as_of).alias("run_date"), "channel", "source_ref", "line_no",

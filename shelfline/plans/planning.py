@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators import bom as bomops
 from shelfline.plans import inventory
-from shelfline.session import small
 from shelfline.sources.tables import Sources
 
 QTY = "decimal(38,9)"
@@ -47,14 +46,19 @@ def bom_conversion_rates(bom: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _stock(products: DataFrame) -> DataFrame:
-    return small(products.select(F.col("sku").alias("ancestor"), F.col("stock_qty").alias("_stock")))
+    return products.select(F.col("sku").alias("ancestor"), F.col("stock_qty").alias("_stock"))
+
+
+def _base_units() -> Column:
+    """Stock times rate, summed; the digits of the factors keep it exact."""
+    return F.sum(F.col("_stock").cast("decimal(15,3)") * F.col("rate").cast("decimal(22,9)"))
 
 
 def bom_total_quantity(bom: DataFrame, products: DataFrame) -> DataFrame:
     """Stock of every sku in base units, including units inside its ancestors."""
     rates = bomops.conversion_rates(bom, products.select("sku"))
     contrib = (rates.join(_stock(products), "ancestor", "inner")
-               .groupBy("sku").agg(F.sum(F.col("_stock") * F.col("rate")).alias("_t")))
+               .groupBy("sku").agg(_base_units().alias("_t")))
     return (products.select("sku").distinct().join(contrib, "sku", "left")
             .select("sku", F.coalesce(F.col("_t"), F.lit(0)).cast(QTY).alias("total")))
 
@@ -66,7 +70,7 @@ def bom_combo_quantity(bom: DataFrame, products: DataFrame, loads: DataFrame) ->
     excluded = members.select("combo", F.col("sku").alias("parent_sku"))
     rates = bomops.conversion_rates(bom, known, excluded_parents=excluded, group_col="combo")
     contrib = (rates.join(_stock(products), "ancestor", "inner")
-               .groupBy("combo").agg(F.sum(F.col("_stock") * F.col("rate")).alias("_t")))
+               .groupBy("combo").agg(_base_units().alias("_t")))
     combos = loads.select(F.col("product_combo").alias("combo")).distinct()
     return combos.join(contrib, "combo", "left").select(
         "combo", F.coalesce(F.col("_t"), F.lit(0)).cast(QTY).alias("total"))
@@ -78,7 +82,7 @@ def bom_component_equivalent(bom: DataFrame, products: DataFrame, loads: DataFra
     edges = bomops.distinct_edges(bom).where(F.col("component_qty") != 0)
     inside = members.select("combo", F.col("sku").alias("parent_sku"))
     comp_inside = members.select("combo", F.col("sku").alias("component_sku"))
-    stock = small(products.select(F.col("sku").alias("component_sku"), F.col("stock_qty")))
+    stock = products.select(F.col("sku").alias("component_sku"), F.col("stock_qty"))
     e = (edges.join(inside, "parent_sku").join(comp_inside, ["combo", "component_sku"], "left_anti")
          .join(stock, "component_sku"))
     per = e.groupBy("combo").agg(
@@ -88,26 +92,16 @@ def bom_component_equivalent(bom: DataFrame, products: DataFrame, loads: DataFra
         "combo", F.coalesce(F.col("_eq"), F.lit(0.0)).alias("equivalent"))
 
 
-# Measure rows of a department's planning grid, in display order, with the
-# block each belongs to: P purchase, S sales, I inventory, "" for information only.
+# Rows that a planner sees for each product and month, all of which this library
+# computes, and the report that fills them.
 GRID_MEASURES: list[tuple[str, str]] = [
-    ("supplier_orders", "P"),
-    ("sales_same_month_last_year", ""),
-    ("total_transfers_and_sales", "S"),
-    ("transfers_new_retail", "S"),
-    ("transfers_other_departments", "S"),
-    ("department_sales_or_forecast", "S"),
-    ("sales_online", "S"),
-    ("sales_drugstores", "S"),
-    ("sales_hypermarkets", "S"),
-    ("sales_warehouse_clubs", "S"),
-    ("sales_electronics", "S"),
-    ("sales_other_channels", "S"),
-    ("forecast_shortfall", "I"),
-    ("stock_today", "I"),
-    ("stock_main_warehouse", "I"),
-    ("stock_other_warehouses", "I"),
-    ("stock_all_warehouses", "I"),
+    ("opening_stock", "inventory_rollforward"),
+    ("net_store_sales", "net_store_sales"),
+    ("net_transfers", "net_transfers"),
+    ("planner_forecast", "planner_forecast"),
+    ("model_forecast", "forecast_publish"),
+    ("stock_in_base_units", "bom_total_quantity"),
+    ("shortfall", "supply_shortfall"),
 ]
 
 
@@ -152,13 +146,30 @@ def planning_grid_update(grid: DataFrame, updates: DataFrame | None, month: dt.d
 
 
 def realized_sales_updates(pos: DataFrame, products: DataFrame, month: dt.date, dept: str,
-                           measure: str = "department_sales_or_forecast") -> DataFrame:
+                           measure: str = "net_store_sales") -> DataFrame:
     """The month's realized net store sales as grid updates for one measure."""
     sales = inventory.monthly_net_sales(pos, products, month, inventory.add_months(month, 1), dept)
     return (sales.groupBy("sku", "month").agg(F.sum("net_qty").alias("value"))
             .withColumn("measure", F.lit(measure)))
 
 
+def supply_shortfall(bom: DataFrame, products: DataFrame, loads: DataFrame) -> DataFrame:
+    """Units left and missing per combo and month of the planners' newest version.
+
+    A load repeated with the same quantity counts once; revised quantities add
+    up. Stock is used up month by month, so a later month sees what is left.
+    """
+    newest = loads.join(loads.agg(F.max("version_month").alias("version_month")), "version_month", "left_semi")
+    demand = (newest.select("version_month", "product_combo", "target_month", F.coalesce("qty", F.lit(0.0)).alias("qty")).distinct()
+              .groupBy("version_month", "product_combo", "target_month").agg(F.sum("qty").alias("demand")))
+    stock = bom_combo_quantity(bom, products, newest).select(F.col("combo").alias("product_combo"), F.col("total").alias("stock"))
+    so_far = Window.partitionBy("product_combo").orderBy("target_month")
+    left = F.col("stock").cast("double") - F.sum("demand").over(so_far)
+    return demand.join(stock, "product_combo").select(
+        "version_month", "product_combo", "target_month", F.round("demand", 3).alias("demand"), "stock",
+        F.round(left, 3).alias("remaining"), F.round(F.greatest(-left, F.lit(0.0)), 3).alias("shortfall"))
+
+
 # Entry points over a folder of source tables.
 
 def run_first_combo_sku(spark: SparkSession, root: str) -> DataFrame:
@@ -189,6 +200,11 @@ def run_bom_component_equivalent(spark: SparkSession, root: str) -> DataFrame:
     return bom_component_equivalent(s.bom_edges, s.products, s.planner_loads)
 
 
+def run_supply_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return supply_shortfall(s.bom_edges, s.products, s.planner_loads)
+
+
 def run_planning_grid(spark: SparkSession, root: str) -> DataFrame:
     return planning_grid(Sources(spark, root).products)
 
@@ -198,4 +214,4 @@ def run_planning_grid_update(spark: SparkSession, root: str) -> DataFrame:
     month = dt.date(2024, 6, 1)
     grid = planning_grid(s.products, "3", 2024)
     filled = planning_grid_update(grid, realized_sales_updates(s.pos_lines, s.products, month, "3"), month)
-    return planning_grid_update(filled, None, month, "forecast_shortfall")
+    return planning_grid_update(filled, None, month, "model_forecast")

@@ -3,16 +3,15 @@ purchase model, blended scores, the daily customer snapshot and exports.
 
 Training rows are one per customer (or customer and quarter), so the model
 inputs are bounded by the customer count, never by order lines. Cross
-validation uses a fold column derived from a hash of the key and the label's
-stratum: folds are reproducible when a task is retried after an executor is
-lost, unlike ``rand()``, and need no window or driver-side split. Scoring is
+validation cuts each label's rows at the quantiles of a hash of their key:
+folds are reproducible when a task is retried after an executor is lost, unlike
+``rand()``. Scoring is
 a ``transform`` over all customers at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -20,13 +19,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.operators import bgnbd
+from shelfline.operators.models import fit_once
 from shelfline.plans import customers, orders
-from shelfline.session import cut_lineage, fresh_location, warehouse_root
+from shelfline.session import cut_lineage, fresh_location
 from shelfline.sources import sinks
 from shelfline.sources.tables import Sources
 
@@ -47,10 +47,18 @@ def season_of(as_of: dt.date) -> int:
     return ((as_of + dt.timedelta(days=1)).month - 1) // 3 + 1
 
 
-def fold_column(keys: list[str], folds: int = 2, seed: int = SEED) -> Column:
-    """Fold per row from a hash of its key within its label stratum."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col("label"), *[F.col(k) for k in keys]),
-                  F.lit(folds)).cast("int")
+def with_folds(rows: DataFrame, keys: list[str], folds: int = 2, seed: int = SEED) -> DataFrame:
+    """``rows`` with a column fold that splits each label's rows evenly.
+
+    Rows are ordered by a hash of their key, and each label is cut at its own
+    quantiles, so a rare label is in every fold.
+    """
+    # 52 bits, which the quantile's doubles hold exactly
+    h = F.shiftright(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), 12)
+    cuts = [k / folds for k in range(1, folds)]
+    ends = rows.groupBy("label").agg(F.percentile_approx(h, cuts, 1_000_000).alias("_ends"))
+    fold = F.size(F.filter("_ends", lambda e: e < h)).cast("int")
+    return rows.join(ends, "label").withColumn("fold", fold).drop("_ends")
 
 
 def feature_rows(df: DataFrame, features: list[str], keys: list[str]) -> DataFrame:
@@ -63,10 +71,9 @@ def fit_classifier(train: DataFrame, features: list[str], keys: list[str],
                    rates: tuple[float, ...] = RATES, folds: int = 2, seed: int = SEED,
                    trees: int = 50, depth: int = 5) -> CrossValidatorModel:
     """Grid search over learning rates by cross-validated ROC AUC, best refitted."""
-    rows = cut_lineage(
+    rows = cut_lineage(with_folds(
         feature_rows(train.withColumn("label", F.col("label").cast("double")),
-                     features, keys + ["label"])
-        .withColumn("fold", fold_column(keys, folds, seed)))
+                     features, keys + ["label"]), keys, folds, seed))
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees,
                         maxDepth=depth, seed=seed)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features",
@@ -126,24 +133,34 @@ def score_saved_model(features: DataFrame, model_root: str, version: dt.date,
     return score(model, features, feature_cols, list(keys))
 
 
+def last_season_start(as_of: dt.date, quarter: int) -> dt.date:
+    """First day of the latest such quarter that was over by ``as_of``."""
+    start = dt.date(as_of.year, 3 * quarter - 2, 1)
+    over = dt.date(as_of.year + quarter // 4, 3 * quarter % 12 + 1, 1)
+    return start if over <= as_of else start.replace(year=start.year - 1)
+
+
 def seasonal_training_set(lines: DataFrame, start: dt.date = customers.WINDOW_START,
-                          as_of: dt.date = AS_OF, n_days: int = N_DAYS) -> DataFrame:
-    """Labelled RFM rows per (phone, quarter) at the same cutoff as the overall set.
+                          as_of: dt.date = AS_OF, anchor: str = "as_of") -> DataFrame:
+    """Labelled RFM rows per (phone, quarter).
 
-    label is 1 when the phone buys in that quarter after the cutoff.
+    label is 1 when the phone bought in the quarter's latest complete season;
+    features use the same quarter's lines of earlier years. The season being
+    scored is thus learned from its own season a year before. ``anchor`` is as
+    in the overall training set, with the season's start as cutoff.
     """
-    win = (lines.where(customers.in_window(start, as_of))
-           .withColumn("quarter", F.quarter("order_date")))
-    cutoff = win.agg(F.date_sub(F.max("order_date"), n_days)).scalar()
-    win = win.withColumn("cutoff", cutoff)
-    before = F.col("order_date") <= F.col("cutoff")
+    seasons = F.array(*(F.lit(last_season_start(as_of, q)) for q in (1, 2, 3, 4)))
+    win = (lines.where(customers.in_window(start, as_of)).withColumn("quarter", F.quarter("order_date"))
+           .withColumn("cutoff", F.get(seasons, F.col("quarter") - 1)))
+    before = F.col("order_date") < F.col("cutoff")
+    season = ~before & (F.col("order_date") < F.add_months("cutoff", 3))
     grouped = win.groupBy("phone", "quarter").agg(
         *customers.rfm_aggregates(when=before, with_quantity=False),
-        F.max((F.col("order_date") > F.col("cutoff")).cast("int")).alias("label"))
+        F.max(season.cast("int")).alias("label"), F.first("cutoff").alias("cutoff"))
+    measured_from = F.lit(as_of) if anchor == "as_of" else F.col("cutoff")
     return (grouped.where(F.col("_n") > 0)
-            .select("phone", "quarter",
-                    *customers.rfm_columns(as_of, with_quantity=False), F.col("label").cast("int"))
-            .drop("last_date"))
+            .select("phone", "quarter", *customers.rfm_columns(as_of, with_quantity=False, anchor=measured_from),
+                    F.col("label").cast("int")).drop("last_date"))
 
 
 def bgnbd_inputs(rfm: DataFrame) -> DataFrame:
@@ -244,12 +261,33 @@ def campaign_rows(src: Sources, snapshot: DataFrame, campaign_year: int,
                     "score", "flag"))
 
 
+def audience_delivery(snapshot: DataFrame, members: DataFrame, lists: DataFrame, assess: dt.date) -> DataFrame:
+    """The audience as sent out: scored customers and the seed list of colleagues.
+
+    Seeds stay beside customers with the same phone. A home store is replaced by
+    the code listed for it, if that isn't empty; without an entry it is unknown.
+    """
+    columns = ["phone", "points", "last_date", "flag", "score"]
+    day = snapshot.where(F.col("assess_date") == F.lit(assess)).select(*columns, F.lit(False).alias("is_seed"))
+    seeds = (lists.where((F.col("kind") == "seed") & (F.col("scope") == assess.isoformat()))
+             .withColumnRenamed("code", "phone").select(*columns, F.lit(True).alias("is_seed")))
+    stores = (lists.where((F.col("kind") == "store") & (F.col("scope") == ""))
+              .select(F.col("code").alias("home_store"), F.col("value").alias("_new")).distinct())
+    store = F.when(F.col("_new") == "", F.col("home_store")).otherwise(F.col("_new"))
+    return (day.unionByName(seeds).where("score is not null").distinct()
+            .join(home_stores(members), "phone", "left").join(stores, "home_store", "left")
+            .select("phone", "is_seed", F.lit(assess).alias("assess_date"), F.col("points").cast("decimal(38,3)").alias("points"),
+                    "last_date", "flag", "score", store.alias("store")))
+
+
 class ScoringRun:
     """Shared, lineage-cut inputs of one assessment day, built on demand."""
 
     def __init__(self, spark: SparkSession, src: Sources, out_root: str,
-                 as_of: dt.date = AS_OF, order_table: DataFrame | None = None):
+                 as_of: dt.date = AS_OF, order_table: DataFrame | None = None,
+                 anchor: str = "as_of"):
         self.spark, self.src, self.out_root, self.as_of = spark, src, out_root, as_of
+        self.anchor = anchor
         self._orders = order_table
         self._cache: dict[str, object] = {}
 
@@ -272,33 +310,27 @@ class ScoringRun:
         return self._get("repeat", lambda: customers.repeat_buyer_lines(self.orders, self.as_of))
 
     def _fitted(self, name: str, make_train, features: list[str], keys: list[str]) -> CrossValidatorModel:
-        """The assessment date's cross-validated model, fitted once.
+        """A cross-validated model of this run's data.
 
-        The whole cross-validation result is stored under a version named by
-        the assessment date, and the refitted best pipeline beside it for
-        scoring elsewhere; later jobs of the same day load it instead of
-        fitting again.
+        The refitted best pipeline is stored under a version named by the
+        assessment date, for scoring elsewhere.
         """
-        path = f"{self.out_root}/{name}_cv/version={self.as_of.isoformat()}"
-        if sinks.path_exists(self.spark, f"{path}/metadata"):
-            return CrossValidatorModel.load(path)
-        cv = fit_classifier(make_train(), features, keys)
+        cv = fit_once(name, cut_lineage(make_train()), lambda rows: fit_classifier(rows, features, keys))
         save_model(cv.bestModel, f"{self.out_root}/{name}", self.as_of)
-        cv.write().overwrite().save(path)
         return cv
 
     @property
     def model(self) -> CrossValidatorModel:
         return self._get("model", lambda: self._fitted(
             "repurchase_model",
-            lambda: customers.repurchase_training_set(self.repeat_lines, as_of=self.as_of),
+            lambda: customers.repurchase_training_set(self.repeat_lines, as_of=self.as_of, anchor=self.anchor),
             FEATURES, ["phone"]))
 
     @property
     def seasonal_model(self) -> CrossValidatorModel:
         return self._get("seasonal_model", lambda: self._fitted(
             "repurchase_seasonal_model",
-            lambda: seasonal_training_set(self.repeat_lines, as_of=self.as_of),
+            lambda: seasonal_training_set(self.repeat_lines, as_of=self.as_of, anchor=self.anchor),
             SEASONAL_FEATURES, ["phone", "quarter"]))
 
     @property
@@ -332,6 +364,11 @@ class ScoringRun:
         sinks.overwrite(audience_rows(self.snapshot, self.src.members, self.as_of), path)
         return self.spark.read.parquet(path)
 
+    def delivery(self) -> DataFrame:
+        path = f"{self.out_root}/audience"
+        sinks.overwrite(audience_delivery(self.snapshot, self.src.members, self.src.code_lists, self.as_of), path)
+        return self.spark.read.parquet(path)
+
     def campaign(self) -> DataFrame:
         path = f"{self.out_root}/campaign"
         sinks.overwrite(campaign_rows(self.src, self.snapshot, self.as_of.year, self.as_of), path)
@@ -347,7 +384,8 @@ def repurchase_scoring_run(spark: SparkSession, src: Sources, out_root: str,
     ``out_root``. Returns the snapshot partition.
     """
     table = orders.refresh_order_table(src, f"{out_root}/order_table", as_of)
-    run = ScoringRun(spark, src, out_root, as_of, order_table=table)
+    # recency counts from the cutoff in training as it does from today in scoring
+    run = ScoringRun(spark, src, out_root, as_of, order_table=table, anchor="cutoff")
     run.audience()
     run.campaign()
     return run.snapshot
@@ -356,13 +394,8 @@ def repurchase_scoring_run(spark: SparkSession, src: Sources, out_root: str,
 # Entry points over a folder of source tables.
 
 def _run(spark: SparkSession, root: str) -> ScoringRun:
-    """A scoring run over ``root`` whose outputs live in one folder per source root.
-
-    The jobs of one assessment day share the folder, so the day's models are
-    fitted once and the snapshot partition is replaced, not duplicated.
-    """
-    out = f"{warehouse_root(spark)}/shelfline/repurchase/{uuid.uuid5(uuid.NAMESPACE_URL, root).hex}"
-    return ScoringRun(spark, Sources(spark, root), out)
+    """A scoring run over ``root`` with a new folder for its models and tables."""
+    return ScoringRun(spark, Sources(spark, root), fresh_location(spark, "repurchase"))
 
 
 def run_repurchase_model_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -407,6 +440,10 @@ def run_audience_export(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).audience()
 
 
+def run_audience_delivery(spark: SparkSession, root: str) -> DataFrame:
+    return _run(spark, root).delivery()
+
+
 def run_campaign_export(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).campaign()
 

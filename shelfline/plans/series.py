@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.columns import month_gap
 from shelfline.plans.orders import POS_TXN_KEY, WEB_ORDER_KEY, pos_voids, web_quantity, web_voids
-from shelfline.session import small
 from shelfline.sources.tables import Sources, unique_rows
 
 AS_OF = dt.date(2024, 7, 1)
@@ -45,7 +44,7 @@ def monthly_sales_panel(src: Sources, as_of: dt.date = AS_OF, dept: str = "3") -
            .join(web_voids(src.void_records), ["external_order_no", "sku"], "left_anti")
            .select("sku", F.trunc("order_date", "month").alias("month"),
                    web_quantity().alias("qty")))
-    skus = small(src.products.where(F.col("dept_code") == dept).select("sku"))
+    skus = src.products.where(F.col("dept_code") == dept).select("sku")
     monthly = (store.unionByName(web).where(F.col("month") <= F.lit(last))
                .join(skus, "sku", "left_semi")
                .groupBy("sku", "month").agg(F.sum("qty").alias("qty")))
@@ -93,7 +92,7 @@ def year_weights(panel: DataFrame) -> DataFrame:
     ranked = years.select(
         "_y", (F.lit(100.0) * F.dense_rank().over(Window.orderBy("_y"))
                / F.count(F.lit(1)).over(Window.partitionBy())).alias("year_weight"))
-    return (panel.withColumn("_y", F.year("month")).join(small(ranked), "_y")
+    return (panel.withColumn("_y", F.year("month")).join(ranked, "_y")
             .select("sku", "month", "qty", "year_weight"))
 
 

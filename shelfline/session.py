@@ -1,4 +1,4 @@
-"""Session-level locations and size-checked broadcasting.
+"""Session-level locations.
 
 Jobs never pick machine-local folders: outputs live under the session's
 warehouse (``spark.sql.warehouse.dir``) and lineage cuts under the cluster's
@@ -10,11 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count that a dimension side may have before it is joined by
-# shuffle instead of being broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -47,16 +42,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: survives executor loss, truncates the plan."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it is a small side.
-
-    The count runs on the dimension side only. Above the bound the frame is
-    returned as is and the join falls back to a shuffle (with AQE free to
-    re-plan it at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfline.session import fresh_location
+from shelfline.sources.tables import Sources
+
 KEYS = ["sku", "row_no", "measure", "block"]
 
 
@@ -115,3 +118,45 @@ def read_sheet(spark: SparkSession, path: str, months: list[dt.date]) -> DataFra
     long = detail.unpivot(KEYS, labels, "_m", "_text")
     return long.select(*KEYS, F.to_date(F.concat("_m", F.lit("-01"))).alias("month"),
                        F.expr("try_cast(trim(_text) AS DOUBLE)").alias("value"))
+
+
+SHEET_KEYS = 4
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+
+
+def import_sheets(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(values, rejects) of exported sheets given row by row.
+
+    ``sheets`` has sheet_id, row_no and cells. Row 1 labels the months from the
+    fifth cell on, row 2 is a sub-header, and totals follow the first row without
+    a measure. A blank product takes the one above. Cells that hold anything but
+    a plain number are rejected with their text; blank ones are left out.
+    """
+    rows = sheets.distinct()
+    text = F.regexp_replace("cell", r"^\s+|\s+$", "")
+    months = (rows.where("row_no = 1").select("sheet_id", F.posexplode("cells").alias("at", "cell"))
+              .where((F.col("at") >= SHEET_KEYS) & text.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$"))
+              .select("sheet_id", "at", F.to_date(text, "yyyyMM").alias("month")))
+
+    def cell(k: int) -> Column:
+        trimmed = F.regexp_replace(F.get("cells", F.lit(k)), r"^\s+|\s+$", "")
+        return F.when(trimmed != "", trimmed)
+
+    own = Window.partitionBy("sheet_id")
+    above = own.orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    body = (rows.where("row_no > 2").withColumn("measure", cell(3)).withColumn("product", F.last(cell(0), ignorenulls=True).over(above))
+            .withColumn("end", F.min(F.when(F.col("measure").isNull(), F.col("row_no"))).over(own))
+            .where("end is null or row_no < end"))
+    cells = (body.select("sheet_id", "row_no", "product", "measure", F.posexplode("cells").alias("at", "cell"))
+             .join(months, ["sheet_id", "at"]).withColumn("text", text).where("text != ''")
+             .withColumn("plain", F.regexp_replace("text", ",", "")))
+    keys = ["sheet_id", "row_no", "product", "measure", "month"]
+    return (cells.where(F.col("plain").rlike(NUMBER)).select(*keys, F.col("plain").cast("double").alias("value")),
+            cells.where(~F.col("plain").rlike(NUMBER)).select("sheet_id", "row_no", "month", F.col("cell").alias("text")))
+
+
+def run_planning_sheet_import(spark: SparkSession, root: str) -> DataFrame:
+    """The planners' sheets as one long grid; rejected cells go to a table."""
+    values, rejects = import_sheets(Sources(spark, root).planning_sheets)
+    rejects.write.parquet(fresh_location(spark, "planning_sheet_rejects"))
+    return values

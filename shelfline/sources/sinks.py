@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _remove_stage(spark: SparkSession, stage: str) -> None:
+    """Remove the staged copy that this write made, once it has succeeded."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stage)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _table_name(path: str) -> str:
     return "t_" + uuid.uuid5(uuid.NAMESPACE_URL, path).hex
 
@@ -104,8 +110,9 @@ def replace_partitions(df: DataFrame, path: str, schema: T.StructType,
     if not_null:
         df = check_not_null(df, not_null)
     stage = f"{warehouse_root(spark)}/_staging/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
+    # in folders by partition, so that each replacement reads its own rows only
+    df.write.partitionBy(*partition_by).parquet(stage)
+    staged = spark.read.schema(schema).parquet(stage)
     name = ensure_table(spark, path, schema, partition_by)
     data_cols = [f.name for f in schema.fields if f.name not in partition_by]
     view = "v_" + uuid.uuid4().hex
@@ -117,6 +124,7 @@ def replace_partitions(df: DataFrame, path: str, schema: T.StructType,
         spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) "
                   f"SELECT {select} FROM {view} WHERE {cond}")
     spark.catalog.dropTempView(view)
+    _remove_stage(spark, stage)
     spark.catalog.refreshByPath(path)
 
 
@@ -164,7 +172,7 @@ def _overwrite_present_partitions(df: DataFrame, name: str, data_cols: list[str]
     """Stage ``df``, then replace exactly the partitions of table ``name`` it has rows for."""
     spark = df.sparkSession
     stage = f"{warehouse_root(spark)}/_staging/{uuid.uuid4().hex}"
-    df.select(*data_cols, *partition_by).write.mode("overwrite").parquet(stage)
+    df.select(*data_cols, *partition_by).write.parquet(stage)
     staged = spark.read.parquet(stage)
     view = "v_" + uuid.uuid4().hex
     staged.createOrReplaceTempView(view)
@@ -176,6 +184,7 @@ def _overwrite_present_partitions(df: DataFrame, name: str, data_cols: list[str]
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     spark.catalog.dropTempView(view)
+    _remove_stage(spark, stage)
     spark.catalog.refreshTable(name)
 
 

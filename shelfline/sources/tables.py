@@ -136,6 +136,47 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("to_wh", T.StringType()),
         T.StructField("qty", MONEY),
     ]),
+    "sales_lines": T.StructType([
+        T.StructField("doc_no", T.StringType()),
+        T.StructField("doc_line", T.IntegerType()),
+        T.StructField("doc_type", T.StringType()),
+        T.StructField("doc_date", T.DateType()),
+        T.StructField("office_code", T.StringType()),
+        T.StructField("rep_code", T.StringType()),
+        T.StructField("customer_code", T.StringType()),
+        T.StructField("sku", T.StringType()),
+        T.StructField("sold_qty", MONEY),
+        T.StructField("returned_qty", MONEY),
+        T.StructField("gift_qty", MONEY),
+        T.StructField("sold_amount", MONEY),
+        T.StructField("returned_amount", MONEY),
+    ]),
+    "sales_targets": T.StructType([
+        T.StructField("target_id", T.LongType()),
+        T.StructField("target_month", T.DateType()),
+        T.StructField("office_code", T.StringType()),
+        T.StructField("rep_code", T.StringType()),
+        T.StructField("customer_code", T.StringType()),
+        T.StructField("brand", T.StringType()),
+        T.StructField("revenue_target", MONEY),
+        T.StructField("margin_target", MONEY),
+    ]),
+    "planning_sheets": T.StructType([
+        T.StructField("sheet_id", T.LongType()),
+        T.StructField("row_no", T.IntegerType()),
+        T.StructField("cells", T.ArrayType(T.StringType())),
+    ]),
+    "code_lists": T.StructType([
+        T.StructField("kind", T.StringType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("scope", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("tab", T.StringType()),
+        T.StructField("points", MONEY),
+        T.StructField("last_date", T.DateType()),
+        T.StructField("flag", T.IntegerType()),
+        T.StructField("score", T.DoubleType()),
+    ]),
     "survey_answers": T.StructType([
         T.StructField("answer_id", T.LongType()),
         T.StructField("question_id", T.StringType()),
@@ -147,14 +188,28 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+class SchemaMismatchError(ValueError):
+    """Raised when a table's files don't have the declared columns."""
+
+
 def table_path(root: str, name: str) -> str:
     """Location of one source table under a data root."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one source table with its declared schema.
+
+    Fails if the files lack a declared column or hold it with another type;
+    Spark alone would read a missing column as NULL.
+    """
+    path = table_path(root, name)
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    wrong = [f"{f.name} is {found[f.name].simpleString()}, not {f.dataType.simpleString()}" if f.name in found
+             else f"{f.name} is missing" for f in SCHEMAS[name] if found.get(f.name) != f.dataType]
+    if wrong:
+        raise SchemaMismatchError(f"{path}: {'; '.join(wrong)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Sources:

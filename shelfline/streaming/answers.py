@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.plans.survey import clean_answers
-from shelfline.session import fresh_location, small
+from shelfline.session import fresh_location
 from shelfline.sources.sinks import path_exists
 from shelfline.sources.tables import read_stream
 from shelfline.streaming.runner import drain, stream_checkpoint
@@ -48,7 +48,7 @@ class CleanAnswersOnce:
             # sink's ids are first narrowed to this batch's ids: with those
             # broadcast (after a size check) the filter runs inside the sink
             # scan, and only ids seen again reach the anti join's shuffle.
-            ids = small(rows.select("answer_id").distinct())
+            ids = rows.select("answer_id").distinct()
             seen = (read_sink(spark, self.sink).where(F.col("batch_id") < batch_id)
                     .select("answer_id").join(ids, "answer_id", "left_semi"))
             fresh = (rows.join(seen, "answer_id", "left_anti")
