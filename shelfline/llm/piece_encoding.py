@@ -52,6 +52,9 @@ class Pieces:
         for b, i in enumerate(self.byte):
             self.bytes[i] = bytes([b])
         self.longest = max(map(len, self.text))
+        joined = {b for p in self.text for a, b in zip(p, p[1:]) if a.isalnum()}
+        #: Marks that no piece joins to a letter or digit before them.
+        self.apart = "".join(c for c in ".,;:!?$%&*#|" if c not in joined)
 
     def ids(self, parts: list[str]) -> list[int]:
         """Ids of the parts; characters without a piece become bytes."""
@@ -128,9 +131,14 @@ class WordIds(dict):
         self.pieces = pieces
 
     def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(self.pieces.apart)
+        if stem and stem != word and stem[-1].isalnum():
+            return self._keep(word, self[stem] + self[word[len(stem):]])
         # pieces hold no line break, so long words fall apart there
         parts = [p for line in re.split("(\n)", word.replace(" ", SPACE)) for p in self.pieces.merge(line)]
-        ids = np.array(self.pieces.ids(parts), "<i4").tobytes()
+        return self._keep(word, np.array(self.pieces.ids(parts), "<i4").tobytes())
+
+    def _keep(self, word: str, ids: bytes) -> bytes:
         if len(word) < WORD_LETTERS:
             if len(self) >= MEMORY_WORDS:
                 self.clear()
