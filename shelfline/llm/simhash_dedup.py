@@ -90,10 +90,12 @@ def plan_tables(sample: np.ndarray, rows: int, distance: int = MAX_DISTANCE) ->
     for part, mask in zip(parts, masks):
         apart = np.bincount(np.concatenate([np.bitwise_count((a[:, None] ^ b[None, k:k + 64]) & np.uint64(mask)).ravel()
                                             for k in range(0, len(b), 64)] or [np.zeros(0, int)]), minlength=65)
-        share = apart.cumsum() / max(1, apart.sum())
-        # each table costs a row per code, and each pair that agrees in it a comparison
-        cost.append([0.0] + [comb(len(part), t) * rows + share[t] * rows * rows / 2
-                             for t in range(min(distance, len(part)) + 1)])
+        share, width = apart / max(1, apart.sum()), len(part)
+        # each table costs a row per code, and each pair that agrees in it a
+        # comparison: a pair j bits apart agrees in comb(width - j, t - j) tables
+        cost.append([0.0] + [comb(width, t) * rows
+                             + sum(share[j] * comb(width - j, t - j) for j in range(t + 1)) * rows * rows / 2
+                             for t in range(min(distance, width) + 1)])
     chosen = thresholds(cost, distance)
     return [mask & ~reduce(int.__or__, (1 << b for b in skip), 0)
             for part, mask, t in zip(parts, masks, chosen) if t >= 0 for skip in combinations(part, t)]
