@@ -118,6 +118,43 @@ def write_rollforward(report: DataFrame, path: str, month: dt.date, dept: str) -
                              [(dept, month)], not_null=["sku"])
 
 
+def purchase_sales_inventory(snapshots: DataFrame, moves: DataFrame, start: dt.date, end: dt.date, dept: str,
+                             receiving: tuple[str, ...]) -> DataFrame:
+    """Purchases, net sales, opening and closing stock per sku and month in ``[start, end)``.
+
+    Stock opens with the snapshot two months back and the moves since. Purchases
+    count only in ``receiving`` warehouses, given by their first four characters.
+    The ledger is summed up by month once; each sum then counts for its own
+    month and for the opening of the next two.
+    """
+    months = month_starts(start, end)
+    opens = F.create_map(*(F.lit(x) for m in months for x in (add_months(m, -2).strftime("%Y%m"), m)))
+    counted = in_scope("warehouse", dept) | (F.col("warehouse") == HUB_WAREHOUSE)
+    names = ["opening", "purchase", "net_sale", "classified"]
+    none = F.lit(None).cast(DEC)
+    stock = (snapshots.where(counted)
+             .select(opens[F.trim("snap_month")].alias("month"), "sku", F.col("qty").alias("opening"),
+                     *(none.alias(n) for n in names[1:])).where(F.col("month").isNotNull()))
+
+    def moved(*types: str) -> Column:
+        return F.when(F.col("doc_type").isin(*types), signed_qty())
+
+    known = [t for _, types, _ in MOVEMENT_CLASSES for t in types]
+    monthly = (moves.where(counted & (F.col("move_date") >= F.lit(add_months(start, -2))) & (F.col("move_date") < F.lit(end)))
+               .groupBy(F.trunc("move_date", "month").alias("moved"), "sku")
+               .agg(F.sum(signed_qty()).alias("total"), F.sum(moved(*known)).alias("classified"),
+                    F.sum(F.when(F.substring("warehouse", 1, 4).isin(*receiving), moved("PO", "PR"))).alias("purchase"),
+                    (-F.sum(moved("SO", "SR"))).alias("net_sale")))
+    now = F.col("later") == 0
+    flows = (monthly.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(2))))
+             .select(F.add_months("moved", F.col("later")).alias("month"), "sku", F.when(~now, F.col("total")).alias("opening"),
+                     *(F.when(now, F.col(n)).alias(n) for n in names[1:]))
+             .where((F.col("month") >= F.lit(start)) & (F.col("month") < F.lit(end))))
+    sums = stock.unionByName(flows).groupBy("month", "sku").agg(
+        *(F.coalesce(F.sum(n), F.lit(0)).cast(DEC).alias(n) for n in names))
+    return sums.select("month", "sku", *names[:3], (F.col("opening") + F.col("classified")).cast(DEC).alias("closing"))
+
+
 def net_sales(pos: DataFrame, keys: list[str]) -> DataFrame:
     """Sold, returned (absolute) and gift quantities with net figures per key."""
     t = F.col("sale_type")
@@ -290,6 +327,12 @@ def run_inventory_rollforward(spark: SparkSession, root: str) -> DataFrame:
             .where((F.col("dept_code") == DEPT) & (F.col("month") == F.lit(MONTH))).select(*cols))
 
 
+def run_purchase_sales_inventory(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return purchase_sales_inventory(s.stock_snapshots, s.stock_moves, dt.date(2021, 3, 1), dt.date(2024, 7, 1), "3",
+                                    ("TPE3", "NTC3", "KHH3"))
+
+
 def run_net_store_sales(spark: SparkSession, root: str) -> DataFrame:
     return net_store_sales(Sources(spark, root).pos_lines)
 

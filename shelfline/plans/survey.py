@@ -10,8 +10,9 @@ external model. Annotation is a set of Spark joins and aggregations; see
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +53,34 @@ def clean_answers(answers: DataFrame, questions: tuple[str, ...] = QUESTIONS) ->
     return cleaned.where(F.col("text") != "").distinct()
 
 
+def term_trends(answers: DataFrame, lists: DataFrame) -> DataFrame:
+    """Use of listed words per question and quarter, with the change in share.
+
+    A text is read from left to right, ignoring case: the longest listed word
+    that begins at a place counts, and reading goes on behind it. One pattern
+    with the longer words first does that. The word list is kept by hand, so it
+    fits into a pattern.
+    """
+    listed = (lists.where("kind = 'word' and scope = '' and code != ''").groupBy(F.col("code").alias("word"))
+              .agg(F.min("value").alias("pos")).withColumn("found", F.lower("word")))
+    words = sorted({r["found"] for r in listed.select("found").collect()}, key=lambda w: (-len(w), w))
+    pattern = "|".join(map(re.escape, words)) or "(?!)"
+    texts = (answers.where(~text.blank("answer_text"))
+             .select("answer_id", "question_id", F.trunc(F.col("answered_at").cast("date"), "quarter").alias("quarter"),
+                     F.lower(text.clean_text("answer_text")).alias("text"))
+             .where("text != ''").distinct())
+    per_quarter = texts.groupBy("question_id", "quarter").agg(F.count("*").alias("total"))
+    used = F.array_distinct(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
+    counts = (texts.select("question_id", "quarter", F.explode(used).alias("found"))
+              .groupBy("question_id", "quarter", "found").agg(F.count("*").alias("answers")))
+    rows = (counts.join(listed, "found").join(per_quarter, ["question_id", "quarter"])
+            .withColumn("share", F.col("answers") / F.col("total")))
+    order = Window.partitionBy("question_id", "word").orderBy("quarter")
+    before = F.when(F.lag("quarter").over(order) == F.add_months("quarter", -3), F.lag("share").over(order))
+    return rows.select("question_id", "quarter", "word", "pos", "answers", "share",
+                       (F.col("share") - F.coalesce(before, F.lit(0.0))).alias("change"))
+
+
 def answer_tokens(clean: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
     """answer_id, position, word, pos for each cleaned answer."""
     if lexicon is None:
@@ -152,6 +181,11 @@ def run_survey_text_clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_answers(Sources(spark, root).survey_answers)
 
 
+def run_survey_term_trends(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return term_trends(src.survey_answers, src.code_lists)
+
+
 def run_survey_tokens(spark: SparkSession, root: str) -> DataFrame:
     return answer_tokens(clean_answers(Sources(spark, root).survey_answers))
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfline.plans import customers, inventory, members, orders, planning, series, survey
+from shelfline.plans import baskets, customers, inventory, members, orders, planning, series, survey
 from shelfline.plans.sql import reference_sql
 from shelfline.streaming import answers, store_totals
 from tests import oracle
@@ -35,6 +35,8 @@ CASES = {
     "pos_lines_ingest": members.run_pos_lines_ingest,
     "inventory_opening": inventory.run_inventory_opening,
     "inventory_rollforward": inventory.run_inventory_rollforward,
+    "purchase_sales_inventory": inventory.run_purchase_sales_inventory,
+    "product_affinity": baskets.run_product_affinity,
     "net_store_sales": inventory.run_net_store_sales,
     "realized_sales_upsert": inventory.run_realized_sales_upsert,
     "net_transfers": inventory.run_net_transfers,

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from shelfline.operators import bom
-from shelfline.plans import attribution, customers, forecasting, inventory, planning, repurchase
+from shelfline.plans import attribution, customers, forecasting, inventory, planning, repurchase, survey
 from shelfline.sources import grids, tables
 
 EDGES = "parent_sku string, component_sku string, component_qty decimal(18,3)"
@@ -149,3 +149,16 @@ def test_sheets_come_back_as_one_long_grid(spark):
     values, rejects = grids.import_sheets(spark.createDataFrame(rows, tables.SCHEMAS["planning_sheets"]))
     assert sorted((r.row_no, r["product"], r.measure, r.month.month, r.value) for r in values.collect()) == [(3, "p", "sold", 1, 1200), (3, "p", "sold", 2, -3.5)]
     assert [(r.row_no, r.text) for r in rejects.collect()] == [(4, "=A1")]
+
+
+def test_longest_listed_word_counts_once_per_answer(spark):
+    lists = listed(spark, ("word", "A", "", "x"), ("word", "A", "", "x"), ("word", "aB", "", "y"), ("word", "c+", "", "z"),
+                   ("word", "d", "other", "z"), ("sku", "d", "", "z"))
+    spring, summer, winter = dt.datetime(2024, 5, 1), dt.datetime(2024, 7, 1), dt.datetime(2024, 12, 31)
+    answers = [(1, "q", None, "ab d", spring, spring), (1, "q", None, "ab d", spring, spring), (2, "q", None, "a, A C+", spring, spring),
+               (3, "q", None, "xaby a", summer, summer), (4, "q", None, " ", summer, summer), (5, "q", None, None, summer, summer),
+               (6, "q", None, "a", winter, winter), (7, "p", None, "d", spring, spring)]
+    got = survey.term_trends(spark.createDataFrame(answers, tables.SCHEMAS["survey_answers"]), lists).collect()
+    assert {(r.question_id, r.quarter.month, r.word): (r.pos, r.answers, r.share, r.change) for r in got} == {
+        ("q", 4, "A"): ("x", 1, 0.5, 0.5), ("q", 4, "aB"): ("y", 1, 0.5, 0.5), ("q", 4, "c+"): ("z", 1, 0.5, 0.5),
+        ("q", 7, "A"): ("x", 1, 1, 0.5), ("q", 7, "aB"): ("y", 1, 1, 0.5), ("q", 10, "A"): ("x", 1, 1, 0)}
