@@ -26,7 +26,11 @@ from shelfline.session import cut_lineage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-PARTS = 4
+#: Numbers of parts to choose from: short parts need few tables, long ones
+#: keep the buckets of very many fingerprints small.
+PARTS = (4, 2)
+#: Comparisons that take as long as dealing one row to a table, about.
+ROW_COST = 50
 #: Fingerprints sampled to estimate bit correlations and comparison counts.
 #: They choose the tables only; every fingerprint is searched.
 PLAN_SAMPLE = 4096
@@ -53,7 +57,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, code long")
 
 
-def correlated_parts(bits: np.ndarray, parts: int = PARTS) -> list[list[int]]:
+def correlated_parts(bits: np.ndarray, parts: int) -> list[list[int]]:
     """Split the columns of a 0/1 matrix into equal parts of correlated bits."""
     with np.errstate(invalid="ignore", divide="ignore"):
         near = np.abs(np.nan_to_num(np.corrcoef(bits, rowvar=False)))
@@ -66,8 +70,8 @@ def correlated_parts(bits: np.ndarray, parts: int = PARTS) -> list[list[int]]:
     return out
 
 
-def thresholds(cost: list[list[float]], distance: int) -> list[int]:
-    """Thresholds of least total cost; cost[i][t + 1] is that of t in part i."""
+def thresholds(cost: list[list[float]], distance: int) -> tuple[float, list[int]]:
+    """Least total cost and its thresholds; cost[i][t + 1] is that of t in part i."""
     best = {0: (0.0, [])}
     for part in cost:
         step: dict = {}
@@ -77,28 +81,36 @@ def thresholds(cost: list[list[float]], distance: int) -> list[int]:
                 if used + share not in step or option < step[used + share]:
                     step[used + share] = option
         best = step
-    return best[distance + 1][1]
+    return best[distance + 1]
 
 
 def plan_tables(sample: np.ndarray, rows: int, distance: int = MAX_DISTANCE) -> list[int]:
     """Masks of the tables that find all of ``rows`` codes within the distance."""
     bits = np.unpackbits(sample.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    parts = correlated_parts(bits) if len(sample) > 1 else [list(range(k, 64, PARTS)) for k in range(PARTS)]
-    masks = [reduce(int.__or__, (1 << b for b in part)) for part in parts]
     a, b = sample[: len(sample) // 2], sample[len(sample) // 2:]
-    cost = []
-    for part, mask in zip(parts, masks):
-        apart = np.bincount(np.concatenate([np.bitwise_count((a[:, None] ^ b[None, k:k + 64]) & np.uint64(mask)).ravel()
-                                            for k in range(0, len(b), 64)] or [np.zeros(0, int)]), minlength=65)
-        share, width = apart / max(1, apart.sum()), len(part)
-        # each table costs a row per code, and each pair that agrees in it a
-        # comparison: a pair j bits apart agrees in comb(width - j, t - j) tables
-        cost.append([0.0] + [comb(width, t) * rows
-                             + sum(share[j] * comb(width - j, t - j) for j in range(t + 1)) * rows * rows / 2
-                             for t in range(min(distance, width) + 1)])
-    chosen = thresholds(cost, distance)
-    return [mask & ~reduce(int.__or__, (1 << b for b in skip), 0)
-            for part, mask, t in zip(parts, masks, chosen) if t >= 0 for skip in combinations(part, t)]
+    options = []
+    for count in PARTS:
+        parts = correlated_parts(bits, count) if len(sample) > 1 else [list(range(k, 64, count)) for k in range(count)]
+        masks = [reduce(int.__or__, (1 << b for b in part)) for part in parts]
+        total, chosen = thresholds([part_cost(a, b, mask, rows, distance) for mask in masks], distance)
+        options.append((total, [mask & ~reduce(int.__or__, (1 << b for b in skip), 0)
+                                for part, mask, t in zip(parts, masks, chosen) if t >= 0 for skip in combinations(part, t)]))
+    return min(options)[1]
+
+
+def part_cost(a: np.ndarray, b: np.ndarray, mask: int, rows: int, distance: int) -> list[float]:
+    """Cost of leaving a part out and of each threshold up to the distance.
+
+    Each table deals every row, and compares the pairs that agree in it. A pair
+    j bits apart in the part agrees in comb(width - j, t - j) of its tables. The
+    pairs of a and b tell how often that happens.
+    """
+    apart = np.zeros(65)
+    for k in range(0, len(b), 64):
+        apart += np.bincount(np.bitwise_count((a[:, None] ^ b[None, k:k + 64]) & np.uint64(mask)).ravel(), minlength=65)
+    pairs, width = apart / max(1, apart.sum()) * rows * rows / 2, mask.bit_count()
+    return [0.0] + [comb(width, t) * rows * ROW_COST + sum(pairs[j] * comb(width - j, t - j) for j in range(t + 1))
+                    for t in range(min(distance, width) + 1)]
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:

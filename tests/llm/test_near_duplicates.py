@@ -93,3 +93,14 @@ def test_embedding_links_equal_brute_force(spark):
     wanted = groups(n, linked)
     assert np.mean([got[k].component_id == wanted[k] for k in range(n)]) > 0.95
     assert embedding_dedup.near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_simhash_tables_suit_the_number_of_rows():
+    codes = np.random.default_rng(5).integers(0, 1 << 64, 4096, np.uint64)
+    few, many = (simhash_dedup.plan_tables(codes, rows) for rows in (50_000, 10 ** 9))
+    assert len(few) == 4 and len(many) > 4
+    rng = np.random.default_rng(6)
+    for masks in (few, many):  # codes three bits apart agree in some table
+        for _ in range(300):
+            flipped = sum(1 << int(b) for b in rng.choice(64, 3, replace=False))
+            assert any(not flipped & mask for mask in masks)
