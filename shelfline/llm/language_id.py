@@ -8,7 +8,6 @@ word ends, so the phrases of a word are counted once and reused.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +22,6 @@ SAMPLE_DOCUMENTS = 500
 #: Letters of a language's most frequent words that its automaton holds.
 LEXICON_LETTERS = 60_000
 
-LETTERS = re.compile(r"[^\W\d_]+")
 #: Words remembered by a worker before it starts anew; a bound on memory only.
 MEMORY_WORDS = 400_000
 
@@ -80,7 +78,7 @@ class PhraseCounts(dict):
 
     def __missing__(self, word: str) -> int:
         packed = 0
-        for part in LETTERS.findall(word.lower()):
+        for part in "".join(c if c.isalpha() else " " for c in word.lower()).split():
             packed += len(part)
             for k, step in enumerate(self.automata, 1):
                 packed += phrases(step, f" {part} ") << 40 * k
