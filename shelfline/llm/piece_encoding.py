@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -62,14 +63,16 @@ class Pieces:
 
     def merge(self, word: str) -> list[str]:
         """Join the best-ranked neighbours, the first of equals, until none fit."""
-        parts, rank = list(word), self.rank
-        while len(parts) > 1:
-            fits = [rank.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(fits)
-            if best == -np.inf:
-                break
+        parts, rank, none = list(word), self.rank.get, -np.inf
+        fits = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+        while fits and (best := max(fits)) != none:
             k = fits.index(best)
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            parts[k] += parts.pop(k + 1)
+            del fits[k]
+            if k:
+                fits[k - 1] = rank(parts[k - 1] + parts[k], none)
+            if k < len(fits):
+                fits[k] = rank(parts[k] + parts[k + 1], none)
         return parts
 
 
@@ -129,19 +132,26 @@ class WordIds(dict):
     def __init__(self, pieces: Pieces):
         super().__init__()
         self.pieces = pieces
+        self.shared: dict[str, bytes] = {}
+
+    def share(self, words: dict[str, bytes]) -> None:
+        """Take over the ids of frequent words and never forget them."""
+        self.shared = words
+        self.update(words)
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(self.pieces.apart)
         if stem and stem != word and stem[-1].isalnum():
-            return self._keep(word, self[stem] + self[word[len(stem):]])
-        # pieces hold no line break, so long words fall apart there
-        parts = [p for line in re.split("(\n)", word.replace(" ", SPACE)) for p in self.pieces.merge(line)]
-        return self._keep(word, np.array(self.pieces.ids(parts), "<i4").tobytes())
+            return self[stem] + self[word[len(stem):]]
+        if "\n" in word and word != "\n":  # pieces hold no line break
+            return b"".join(self[x] for x in re.split("(\n)", word) if x)
+        return self._keep(word, array("i", self.pieces.ids(self.pieces.merge(word.replace(" ", SPACE)))).tobytes())
 
     def _keep(self, word: str, ids: bytes) -> bytes:
         if len(word) < WORD_LETTERS:
             if len(self) >= MEMORY_WORDS:
                 self.clear()
+                self.update(self.shared)
             self[word] = ids
         return ids
 
@@ -166,8 +176,8 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches):
         known = word_ids(model_path)
+        known.share(shared.value)
         for batch in batches:
-            known.update(shared.value)
             ids = [None if t is None else b"".join(map(known.__getitem__, words_of(t))) for t in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *(len(x or b"") // 4 for x in ids)])
             offsets = pa.array(ends.astype(np.int32), mask=np.array([x is None for x in ids] + [False]))
