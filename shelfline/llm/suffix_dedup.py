@@ -32,7 +32,7 @@ WIDTH = 400
 #: Lengths of the intervals that undecided ones are split into.
 SPLITS = (16, 1)
 #: Bytes that are hashed at once. Longer texts go through in overlapping parts.
-PART_BYTES = 1 << 22
+PART_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
