@@ -16,6 +16,8 @@ from shelfline.session import cut_lineage
 
 #: A line ends a chunk with a chance of one in this many.
 MEAN_LINES = 3
+#: Tasks that the occurrences of one chunk are dealt to, at least.
+SALTS = 8
 
 
 def _chunked(docs: DataFrame, mean_lines: int) -> DataFrame:
@@ -53,8 +55,10 @@ def drop_repeated_passages(docs: DataFrame, mean_lines: int = MEAN_LINES) -> Dat
     """
     chunks = (_chunked(docs, mean_lines).withColumn("chunk", F.explode(_chunks())).where("chunk.n > 1")
               .select("doc.doc_id", "mark", "chunk.no", "chunk.text", F.xxhash64("chunk.text").alias("hash")))
-    again = chunks.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    repeated = cut_lineage(chunks.join(again, "hash", "left_semi").drop("hash"))
+    again = (chunks.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
+             .select("hash", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    salted = chunks.withColumn("salt", F.pmod("mark", F.lit(SALTS)).cast("int"))
+    repeated = cut_lineage(salted.join(again, ["hash", "salt"], "left_semi").drop("hash", "salt"))
     # grouping by the text itself compares whole chunks
     first = repeated.groupBy("text").agg(F.min(F.struct("doc_id", "mark", "no")).alias("at")).select("at.mark", "at.no")
     gone = (repeated.join(first, ["mark", "no"], "left_anti")
