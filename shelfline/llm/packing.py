@@ -9,6 +9,7 @@ that resemble each other and only the very last one needs padding.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -40,9 +41,8 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,;:!?$%&*#|")  # these never share a token with the letter before
         if stem and stem != word:
-            ids = self[stem] + self[word[len(stem):]]
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.type).tobytes()
+            return self[stem] + self[word[len(stem):]]
+        ids = array(self.type.char, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) < 50:
             if len(self) >= MEMORY_WORDS:
                 self.clear()
