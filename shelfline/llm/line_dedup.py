@@ -1,9 +1,11 @@
 """Removes passages of several lines that documents share.
 
 Lines are grouped into chunks whose ends depend on the content: a rolling hash
-over the hashes of the last two lines decides where a chunk ends. A passage
-therefore falls into the same chunks wherever it stands. Chunks of two or more
-lines that occur again anywhere are removed, except for their first occurrence.
+over the hashes of the last two lines decides where a chunk ends. A long passage
+therefore falls into much the same chunks wherever it stands, and a first pass
+finds those that occur again. A second pass compares every pair of neighbouring
+lines outside them, which finds the passages' ends and the short passages that no
+chunk matches. Hashes only choose what is compared; the lines themselves decide.
 Everything runs as DataFrame expressions.
 """
 
@@ -16,61 +18,94 @@ from shelfline.session import cut_lineage
 
 #: A line ends a chunk with a chance of one in this many.
 MEAN_LINES = 3
-#: Tasks that the occurrences of one chunk are dealt to, at least.
+#: Tasks that the occurrences of one chunk or pair are dealt to, at least.
 SALTS = 8
 
 
-def _chunked(docs: DataFrame, mean_lines: int) -> DataFrame:
-    """(doc, mark, lines, ends): the row, its identity, lines and chunk ends."""
-    rolling = F.col("hashes")
+def _marked(docs: DataFrame) -> DataFrame:
+    """(doc, mark): the row and its identity. Joins move texts in this form and
+    split them afterwards, so that no text is moved twice."""
+    return docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("mark"))
 
+
+def _lines() -> Column:
+    return F.split("doc.text", "\n")
+
+
+def _chunks(mean_lines: int) -> Column:
+    """Array of (start, end) for the chunks of a row's line hashes."""
     def ends_here(i: Column) -> Column:
-        before = F.when(i > 1, F.shiftleft(F.get(rolling, i - 2), 1)).otherwise(F.lit(0).cast("long"))
-        return (i == F.size(rolling)) | (F.pmod(F.get(rolling, i - 1).bitwiseXOR(before), F.lit(mean_lines)) == 0)
+        before = F.when(i > 1, F.shiftleft(F.get("hashes", i - 2), 1)).otherwise(F.lit(0).cast("long"))
+        return (i == F.size("hashes")) | (F.pmod(F.get("hashes", i - 1).bitwiseXOR(before), F.lit(mean_lines)) == 0)
 
-    return (docs.select(F.struct("*").alias("doc"))
-            .withColumn("lines", F.split("doc.text", "\n"))
-            .withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-            .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("lines")), ends_here))
-            .select("doc", F.xxhash64("doc.doc_id", "doc.text").alias("mark"), "lines", "ends"))
+    ends = F.filter(F.sequence(F.lit(1), F.size("hashes")), ends_here)
+    return F.transform(F.arrays_zip(F.concat(F.array(F.lit(0)), ends).alias("start"), ends.alias("end")),
+                       lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
 
 
-def _chunks() -> Column:
-    """Array of (no, n, text) for the lines and chunk ends of a row."""
-    def chunk(end: Column, k: Column) -> Column:
-        start = F.when(k > 0, F.get("ends", k - 1)).otherwise(0)
-        return F.struct(k.alias("no"), (end - start).alias("n"),
-                        F.array_join(F.slice("lines", start + 1, end - start), "\n").alias("text"))
-    return F.transform("ends", chunk)
+def _pairs() -> Column:
+    """Array of (start, end) for all pairs of neighbouring lines."""
+    starts = F.when(F.size("hashes") > 1, F.sequence(F.lit(0), F.size("hashes") - 2))
+    return F.transform(starts, lambda i: F.struct(i.alias("start"), (i + 2).alias("end")))
+
+
+def _spans(hashed: DataFrame, spans: Column) -> DataFrame:
+    """(doc_id, mark, start, end, hash) of the spans of two or more lines."""
+    return (hashed.withColumn("span", F.explode(spans)).where(F.col("span.end") - F.col("span.start") > 1)
+            .select("doc_id", "mark", "span.*", F.xxhash64(
+                F.slice("hashes", F.col("span.start") + 1, F.col("span.end") - F.col("span.start"))).alias("hash")))
+
+
+def _repeated(spans: DataFrame) -> DataFrame:
+    """The spans whose hash occurs more than once."""
+    again = (spans.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
+             .select("hash", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    salted = spans.withColumn("salt", F.pmod("mark", F.lit(SALTS)).cast("int"))
+    return salted.join(again, ["hash", "salt"], "left_semi").drop("salt")
+
+
+def _later(spans: DataFrame, same: str) -> DataFrame:
+    """The spans without the first of those that are equal in column ``same``."""
+    first = spans.groupBy(same).agg(F.min(F.struct("doc_id", "mark", "start", "end")).alias("at"))
+    return spans.join(first.select("at.mark", "at.start", "at.end"), ["mark", "start", "end"], "left_anti")
 
 
 def drop_repeated_passages(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
     """(doc, n_lines, n_removed): each row of ``docs`` as a struct with the
     remaining text, its lines before, and how many of them were removed.
 
-    The first occurrence of a chunk, by doc_id and position, stays. Chunks of
-    one line always stay. A null text stays null with zero lines; a text whose
+    A line goes if it and a neighbour occurred before as neighbours, by doc_id and
+    position. Lines that only occur again alone stay, and so does the first
+    occurrence of every line. A null text stays null with zero lines; a text whose
     lines all go becomes empty. Rows that repeat a doc_id and its text count as
     one document. Null ids come first.
     """
-    chunks = (_chunked(docs, mean_lines).withColumn("chunk", F.explode(_chunks())).where("chunk.n > 1")
-              .select("doc.doc_id", "mark", "chunk.no", "chunk.text", F.xxhash64("chunk.text").alias("hash")))
-    again = (chunks.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
-             .select("hash", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    salted = chunks.withColumn("salt", F.pmod("mark", F.lit(SALTS)).cast("int"))
-    repeated = cut_lineage(salted.join(again, ["hash", "salt"], "left_semi").drop("hash", "salt"))
-    # grouping by the text itself compares whole chunks
-    first = repeated.groupBy("text").agg(F.min(F.struct("doc_id", "mark", "no")).alias("at")).select("at.mark", "at.no")
-    gone = (repeated.join(first, ["mark", "no"], "left_anti")
-            .groupBy("mark").agg(F.collect_set("no").alias("gone")))
-    rows = _chunked(docs, mean_lines).join(gone, "mark", "left")
-    left = F.filter(_chunks(), lambda c: ~F.array_contains("gone", c["no"]))
-    kept = (rows.withColumn("left", F.when(F.col("gone").isNotNull(), left))
-            .withColumn("n_lines", F.coalesce(F.size("lines"), F.lit(0)).cast("long")))
-    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join("left.text", "\n"))
-    lines_left = F.aggregate("left.n", F.lit(0), lambda a, n: a + n)
-    return kept.select(F.col("doc").withField("text", text).alias("doc"), F.greatest("n_lines", F.lit(0)).alias("n_lines"),
-                       F.when(F.col("gone").isNull(), 0).otherwise(F.col("n_lines") - lines_left).cast("long").alias("n_removed"))
+    hashed = cut_lineage(_marked(docs).select(
+        "doc.doc_id", "mark", F.transform(_lines(), lambda x: F.xxhash64(x)).alias("hashes")))
+    chunks = cut_lineage(_repeated(_spans(hashed, _chunks(mean_lines))))
+    inside = _later(chunks, "hash").select("mark", F.explode(F.sequence("start", F.col("end") - 2)).alias("start"))
+    pairs = _repeated(_spans(hashed, _pairs()).join(inside, ["mark", "start"], "left_anti"))
+    found = chunks.unionByName(pairs).groupBy("mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+    start, end = F.col("span.start"), F.col("span.end")
+    # among three equal lines, the second pair shares a line with the first
+    shared = F.coalesce((F.get("lines", start - 1) == F.get("lines", start))
+                        & (F.get("lines", start) == F.get("lines", start + 1)), F.lit(False))
+    compared = cut_lineage(
+        _marked(docs).join(found, "mark").withColumn("lines", _lines()).withColumn("span", F.explode("spans"))
+        .select("doc.doc_id", "mark", "span.*", (start + shared.cast("int")).alias("from"),
+                F.array_join(F.slice("lines", start + 1, end - start), "\n").alias("text")))
+    gone = (_later(compared, "text").groupBy("mark")
+            .agg(F.flatten(F.collect_list(F.sequence("from", F.col("end") - 1))).alias("gone")))
+
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    kept = (_marked(docs).join(gone, "mark", "left").withColumn("lines", _lines())
+            .withColumn("left", F.when(F.col("gone").isNotNull(), left))
+            .withColumn("n_lines", F.greatest(F.coalesce(F.size("lines"), F.lit(0)), F.lit(0)).cast("long")))
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(
+        F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n"))
+    return kept.select(F.col("doc").withField("text", text).alias("doc"), "n_lines",
+                       F.when(F.col("gone").isNull(), 0).otherwise(F.col("n_lines") - F.size("left")).cast("long").alias("n_removed"))
 
 
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:

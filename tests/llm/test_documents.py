@@ -43,13 +43,30 @@ def test_repeated_passages_keep_their_first_occurrence(spark):
     for k in range(1, 12):
         left = got[k].doc.text.split("\n")
         assert got[k].n_lines == 42 and len(left) == 42 - got[k].n_removed
-        assert got[k].n_removed >= 15 and sum("own" in x for x in left) >= 10
+        assert got[k].n_removed == 30 and left == [x for x in texts[k].split("\n") if "own" in x]
     assert got[12].doc.text is None and got[12].n_lines == 0
     assert [got[k].doc.text for k in (13, 14, 15)] == ["", "single", "single"]
     assert got[0].doc.lang == "x" and got[0].doc.run == "x"
     assert line_dedup.drop_repeated_passages(docs(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("mean_lines", [1, 3, 100])
+def test_every_later_pair_of_lines_goes(spark, mean_lines):
+    rng = np.random.default_rng(5)
+    texts = ["\n".join(f"{x}" for x in rng.zipf(1.3, rng.integers(1, 25)).clip(max=60)) for _ in range(60)]
+    texts += ["a\na\na\na\na", "b\na\na\na", "c\nd\nc\nd\nc", "\n".join(texts[0].split("\n") * 3)]
+    seen, left = set(), []
+    for lines in (t.split("\n") for t in texts):
+        gone = set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            if pair in seen:  # of three equal lines, the middle one belongs to the pair before
+                gone |= {i + 1} if i and lines[i - 1] == lines[i] == lines[i + 1] else {i, i + 1}
+            seen.add(pair)
+        left.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+    got = {r.doc.doc_id: r.doc.text for r in line_dedup.drop_repeated_passages(docs(spark, texts), mean_lines).collect()}
+    assert [got[k] for k in range(len(texts))] == left
+
+
 def test_phrases_are_longest_matches():
     text = "abracadabra banana"
     step = language_id.suffix_automaton(text)
