@@ -39,8 +39,8 @@ class WordIds(dict):
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(".,;:!?$%&*#|")  # these never share a token with the letter before
-        if stem and stem != word:
+        stem = word.rstrip(".,;:!?$%&*#|")  # these share tokens with other signs, never with a letter or digit
+        if stem and stem != word and stem[-1].isalnum():
             return self[stem] + self[word[len(stem):]]
         ids = array(self.type.char, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) < 50:

@@ -109,7 +109,8 @@ def test_packing_keeps_every_token_once(spark, length):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
     texts = ["Hello, World's  best\ttext 123", None, "", "ΑΣ ΣΑΣ", "a\x1cb", "naïve café é", "don't <|endoftext|> stop",
-             "word " * 3000, "x" * 5000, "same", "same"]
+             "word " * 3000, "x" * 5000, "same", "same",
+             '(see above). "Yes," they said", (a): [b]; "what?!" x_. 5%). it\'s. (c)...']
     rows = docs(spark, texts)
     pieces = packing.pack(rows, TOKENIZER, length).collect()
     for k, t in enumerate(texts):
