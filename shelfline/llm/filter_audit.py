@@ -2,24 +2,20 @@
 
 Documents arrive as a stream of files. Which filters a text fails depends on the
 text alone, except for one: whether it repeats the text of a smaller doc_id. For
-that, a keyed state holds the smallest id of every text so far. When a smaller one
-arrives later, the earlier document is taken back from its counter and counted
-again as a repeat. What remains are counts by part and by the set of failed
-filters, from which every order of the filters follows without another look at
-the documents.
+that, a table keyed by text holds the document with the smallest id so far. All
+others count as repeats. When a smaller id arrives later, the document that was held
+before is taken back from its counter and counted again as a repeat. What remains are
+counts by part and by the set of failed filters, from which every order of the filters
+follows without another look at the documents.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from itertools import permutations
 
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfline.session import checkpoint_root
 
@@ -29,8 +25,7 @@ REPEATED, GOOD, TOXIC = 16, 32, 64
 BATCHES = 4
 
 COUNTS = "part string, code int, n long"
-CANDIDATES = "text binary, doc_id long, part string, code int, n long"
-NO_ID = (1 << 63) - 1
+HELD = "text binary, doc_id long, part string, code int"
 
 
 def failures(text: Column) -> Column:
@@ -46,61 +41,63 @@ def failures(text: Column) -> Column:
     return sum((F.when(f, 1 << k).otherwise(0) for k, f in enumerate(fails)), F.lit(0))
 
 
-def _settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count repeats within a batch of rows at once, so that of each text only the
-    smallest id goes on to the task that holds the text's state."""
-    key = b"%d" % TaskContext.get().partitionId()
-    for f in frames:
-        if not len(f):
-            continue
-        later = f["doc_id"] > f.groupby("text")["doc_id"].transform("min")
-        first = f[~later].groupby(["text", "doc_id", "part", "code"], as_index=False).size()
-        yield first.rename(columns={"size": "n"})
-        if later.any():
-            counted = f[later].assign(code=f["code"] | REPEATED).groupby(["part", "code"], as_index=False).size()
-            yield counted.rename(columns={"size": "n"}).assign(text=key, doc_id=NO_ID)
-
-
-def _count(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters by a text's new rows, and its smallest id so far."""
-    rows = [row for f in frames for row in zip(f["doc_id"], f["part"], f["code"], f["n"])]
-    if len(key[0]) != 32:  # repeats counted before
-        yield pd.DataFrame([r[1:] for r in rows], columns=["part", "code", "n"])
-        return
-    least, parts, codes, counts = state.get if state.exists else (NO_ID, [], [], [])
-    held, smallest = list(zip(parts, codes, counts)), min(r[0] for r in rows)
-    out = []
-    if state.exists and smallest < least:
-        for part, code, n in held:
-            out += [(part, code, -n), (part, code | REPEATED, n)]
-    if not state.exists or smallest < least:
-        least, held = smallest, []
-    first = [r[1:] for r in rows if r[0] == least]
-    out += first + [(part, code | REPEATED, n) for i, part, code, n in rows if i != least]
-    if first:
-        held += first
-        state.update((int(least), *([cast(x) for x in column] for cast, column in zip((str, int, int), zip(*held)))))
-    yield pd.DataFrame(out, columns=["part", "code", "n"])
-
-
-def count_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(part, code, n): changes of the number of documents by source and code.
-
-    ``docs`` is a stream with doc_id, text and source. The code has a bit for each
-    filter failed, GOOD for quality 1 and TOXIC for toxic 1.
+def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, doc_id, part, code): each document's digest, source and failures.
+
+    The code has a bit for each filter failed by the text itself, GOOD for quality 1
+    and TOXIC for toxic 1.
     """
     marks = labels.groupBy("doc_id").agg(
         F.max(F.when(F.col("quality") == 1, GOOD).otherwise(0)).alias("_good"),
         F.max(F.when(F.col("toxic") == 1, TOXIC).otherwise(0)).alias("_toxic"))
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        "doc_id", F.unhex(F.sha2(text, 256)).alias("text"), F.coalesce("source", F.lit("")).alias("part"), failures(text).alias("code"))
-    rows = rows.join(marks, "doc_id", "left").select(
-        "text", F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_id"), "part",
+    rows = docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("text"), F.coalesce("source", F.lit("")).alias("part"),
+                       failures(text).alias("code"))
+    return rows.join(marks, "doc_id", "left").select(
+        "text", F.col("doc_id").cast("long").alias("doc_id"), "part",
         (F.col("code") + F.coalesce("_good", F.lit(0)) + F.coalesce("_toxic", F.lit(0))).cast("int").alias("code"))
-    return rows.mapInPandas(_settle, CANDIDATES).groupBy("text").applyInPandasWithState(
-        _count, COUNTS, "doc_id long, parts array<string>, codes array<int>, counts array<long>", "append",
-        GroupStateTimeout.NoTimeout)
+
+
+def _smallest(rows: DataFrame) -> DataFrame:
+    """The rows with the smallest doc_id of each text. Spark drops the others before
+    it shuffles, so a text that is everywhere sends one row from each task."""
+    order = Window.partitionBy("text").orderBy(F.col("doc_id").asc_nulls_last())
+    return rows.withColumn("_rank", F.rank().over(order)).where("_rank = 1").drop("_rank")
+
+
+class Counters:
+    """``foreachBatch`` writer of the counters' changes, in a folder of its own.
+
+    Each batch adds to three tables there: its judged documents, those that are now
+    held for their texts, and the changes of the counters. A batch that is run again
+    replaces its own part and reads only those of earlier ones.
+    """
+
+    def __init__(self, folder: str, labels: DataFrame):
+        self.folder, self.labels = folder, labels
+
+    def __call__(self, docs: DataFrame, batch: int) -> None:
+        spark = docs.sparkSession
+        judged(docs, self.labels).write.mode("overwrite").parquet(f"{self.folder}/judged/batch={batch}")
+        rows = spark.read.schema(HELD).parquet(f"{self.folder}/judged/batch={batch}")
+        before = spark.read.schema(f"{HELD}, batch int").parquet(f"{self.folder}/held").where(F.col("batch") < batch)
+
+        # the smallest id held before, and the smallest now; null ids are the largest
+        place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id")
+        by_text, new = Window.partitionBy("text"), F.col("batch") == batch
+        both = (before.unionByName(_smallest(rows).withColumn("batch", F.lit(batch))).withColumn("place", place)
+                .withColumn("now", F.min("place").over(by_text)).withColumn("then", F.min(F.when(~new, F.col("place"))).over(by_text)))
+        moved = both.where((new & (F.col("place") == F.col("now")))
+                           | (~new & (F.col("place") == F.col("then")) & (F.col("now") != F.col("then"))))
+        moved.select("text", "doc_id", "part", "code", new.alias("held")).write.mode("overwrite").parquet(f"{self.folder}/moved/batch={batch}")
+        moved = spark.read.schema(f"{HELD}, held boolean").parquet(f"{self.folder}/moved/batch={batch}")
+        moved.where("held").drop("held").write.mode("overwrite").parquet(f"{self.folder}/held/batch={batch}")
+
+        sign, repeat = F.when(F.col("held"), 1).otherwise(-1), F.col("code").bitwiseOR(F.lit(REPEATED)).alias("code")
+        changes = rows.select("part", repeat, F.lit(1).alias("n")).union(moved.select("part", "code", sign)).union(
+            moved.select("part", repeat, -sign))
+        (changes.groupBy("part", "code").agg(F.sum("n").alias("n"))
+         .write.mode("overwrite").parquet(f"{self.folder}/counts/batch={batch}"))
 
 
 def interactions(counts: DataFrame) -> DataFrame:
@@ -152,18 +149,13 @@ def audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
     doc_id that repeats are joined by or. No documents give no rows.
 
     Progress, state and counters are kept in a new folder under the cluster's
-    checkpoint folder. A micro-batch that is run again replaces its own counters.
-    The session chooses where the state lives: with more texts than fit into
-    the executors' memory, set the RocksDB state store.
+    checkpoint folder, so that any executor can be lost.
     """
     spark = docs.sparkSession
     folder = f"{checkpoint_root(spark)}/filter-audit-{uuid.uuid4().hex}"
+    spark.createDataFrame([], HELD).write.parquet(f"{folder}/held/batch=-1")
     spark.createDataFrame([], COUNTS).write.parquet(f"{folder}/counts/batch=-1")
-
-    def keep(batch: DataFrame, number: int) -> None:
-        batch.groupBy("part", "code").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/counts/batch={number}")
-
-    query = (count_failures(docs, labels).writeStream.foreachBatch(keep)
+    query = (docs.writeStream.foreachBatch(Counters(folder, labels))
              .option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start())
     query.awaitTermination()
     return interactions(spark.read.schema(COUNTS).parquet(f"{folder}/counts"))

@@ -45,7 +45,7 @@ def streamed(spark, folder, files, labels):
 def test_smaller_ids_that_arrive_later_take_earlier_counts_back(spark, tmp_path):
     long = " ".join(f"w{k}" for k in range(60))
     files = [
-        [(50, "same", "a", None), (51, "same", "b", None), (52, long, "a", None), (53, None, None, None)],
+        [(None, "same", "a", None), (50, "same", "a", None), (51, "same", "b", None), (52, long, "a", None), (53, None, None, None)],
         [(30, "same", "b", None), (30, "same", "b", None), (31, long + " #", "a", None), (32, "", "", None), (54, long, "b", None)],
         [(40, "same", "a", None), (10, "same", None, None), (11, "LOUD " * 70, "a", None), (12, long, "a", None), (30, "same", "b", None)],
     ]
