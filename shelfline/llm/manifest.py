@@ -10,13 +10,14 @@ ends at another root.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.session import cut_lineage
+from shelfline.session import checkpoint_root, cut_lineage
 
 FANOUT = 8
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -31,14 +32,16 @@ WITH RECURSIVE climb AS (
   SELECT tree, place, 0 AS depth, doc_id, leaf, CAST(NULL AS BINARY) AS siblings, seen AS folded, up FROM {{leaves}}
   UNION ALL
   SELECT c.tree, c.place, c.depth + 1, CAST(NULL AS BIGINT), CAST(NULL AS BINARY),
-         concat(substring(r.digests, 1, 32 * c.up.slot), substring(r.digests, 32 * c.up.slot + 33)),
+         CASE WHEN c.depth = 0 OR c.place % {FANOUT} = 0  -- the leaves of a run share the siblings further up
+              THEN concat(substring(r.digests, 1, 32 * c.up.slot), substring(r.digests, 32 * c.up.slot + 33)) END,
          unhex(sha2(lower(hex(concat(substring(r.digests, 1, 32 * c.up.slot), c.folded,
                                      substring(r.digests, 32 * c.up.slot + 33)))), 256)),
          r.up
   FROM climb c JOIN {{runs}} r
     ON c.up.tree = r.tree AND c.up.level = r.level AND c.up.run = r.run AND pmod(c.place, c.up.copies) = r.copy
 )
-SELECT * FROM climb LIMIT ALL
+SELECT tree, place, depth, doc_id, leaf, siblings, folded FROM climb
+WHERE depth = 0 OR siblings IS NOT NULL OR up IS NULL LIMIT ALL
 """
 
 
@@ -142,15 +145,21 @@ def manifest(docs: DataFrame, seen: Column | None = None) -> DataFrame:
 
     nowhere = leaves.limit(0).select("tree", "place", "size", F.col("size").alias("nodes"), F.col("leaf").alias("digest"),
                                      F.col("leaf").alias("digests"), F.lit(0).alias("level"))
-    stored = cut_lineage(builder.stored([nowhere, *runs, *above]))
+    path = f"{checkpoint_root(spark)}/manifest-{uuid.uuid4().hex}"
+    builder.stored([nowhere, *runs, *above]).write.parquet(path)  # as a file, its size tells Spark how to join it
     start = leaves.withColumn("up", builder.up(F.lit(0), F.col("place"), F.col("size")))
-    steps = spark.sql(CLIMB, leaves=start, runs=stored)
-
-    proof = F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("depth") > 0, F.struct("depth", "siblings")))),
-                                     lambda x: F.lower(F.hex(x["siblings"]))), "")
-    climbed = steps.groupBy("tree", "place").agg(
-        F.max("doc_id").alias("doc_id"), F.lower(F.hex(F.max("leaf"))).alias("leaf"), F.sha2(proof, 256).alias("proof_sha256"),
-        F.lower(F.hex(F.max_by("folded", "depth"))).alias("folded_root"))
+    steps = spark.sql(CLIMB, leaves=start, runs=spark.read.parquet(path))
+
+    def hexes(steps: Column) -> Column:
+        return F.array_join(F.transform(steps, lambda x: F.lower(F.hex(x["siblings"]))), "")
+
+    own = F.filter("steps", lambda x: x["place"] == F.col("at.place"))
+    proof = F.concat(hexes(F.filter(own, lambda x: x["depth"] == 1)), hexes(F.filter("steps", lambda x: (x["depth"] > 1) & x["siblings"].isNotNull())))
+    climbed = (steps.groupBy("tree", F.floor(F.col("place") / FANOUT)).agg(
+        F.sort_array(F.collect_list(F.struct("place", "depth", "doc_id", "leaf", "siblings", "folded"))).alias("steps"))
+        .withColumn("at", F.explode(F.filter("steps", lambda x: x["depth"] == 0)))
+        .select("tree", "at.doc_id", F.lower(F.hex("at.leaf")).alias("leaf"), F.sha2(proof, 256).alias("proof_sha256"),
+                F.lower(F.hex(F.element_at(own, -1)["folded"])).alias("folded_root")))
     return climbed.join(subroots, "tree").select(
         "doc_id", "leaf", F.lower(F.hex("digest")).alias("subroot"), F.lit(root and root[0]).alias("root"), "proof_sha256",
         "folded_root", (F.col("folded_root") == F.lit(root and root[0])).alias("verified"))
