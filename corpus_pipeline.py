@@ -1,8 +1,8 @@
 """Prepares a corpus for training, stage by stage.
 
-Documents without a recognisable language go; passages of lines that documents
-share, near copies, and long repeated strings are removed; the rest is packed
-into sequences. Each stage's result is written before the next one reads it.
+Documents without a recognisable language go. Of passages of lines that documents
+share, of near copies and of long repeated strings one occurrence stays; documents of
+which nothing is left go too. The rest is packed into sequences. Each stage's result is written before the next one reads it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from shelfline.session import checkpoint_root
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _with_text(docs: DataFrame) -> DataFrame:
+    return docs.where(F.trim(F.translate("text", "\t\n\r", "   ")) != "")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised, learned from the labelled ones."""
     found = language_id.language(F.col("text"), language_id.learn(docs))
@@ -29,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of lines that occurred before."""
-    return line_dedup.drop_repeated_passages(docs).select("doc.*")
+    return _with_text(line_dedup.drop_repeated_passages(docs).select("doc.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +44,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without long strings that occur elsewhere too."""
-    return suffix_dedup.without_runs(docs, suffix_dedup.repeated_runs(docs))
+    """Documents without long strings that occur elsewhere too, but for one occurrence."""
+    return _with_text(suffix_dedup.without_runs(docs, suffix_dedup.repeated_runs(docs, keep_one=True)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ word ends, so the phrases of a word are counted once and reused.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfline.llm.tables import held
+
 UNKNOWN = "und"
 #: Labelled documents per language that the words are learned from, about.
 SAMPLE_DOCUMENTS = 500
@@ -89,12 +90,6 @@ class PhraseCounts(dict):
         return packed
 
 
-@lru_cache(maxsize=1)
-def phrase_counts(lexicons: tuple[str, ...]) -> PhraseCounts:
-    """The worker's own word table, which its next tasks use too."""
-    return PhraseCounts(lexicons)
-
-
 def learn(labelled: DataFrame) -> dict[str, str]:
     """Language -> its most frequent words, from rows with text and lang."""
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
@@ -124,7 +119,7 @@ def language(text: Column, lexicons: dict[str, str]) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def run(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counts, field = phrase_counts(words), (1 << 40) - 1
+        counts, field = held(PhraseCounts, words), (1 << 40) - 1
         for texts in series:
             found = []
             for t in texts:

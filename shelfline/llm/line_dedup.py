@@ -14,12 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.tables import stored
 from shelfline.session import cut_lineage
 
 #: A line ends a chunk with a chance of one in this many.
 MEAN_LINES = 3
 #: Tasks that the occurrences of one chunk or pair are dealt to, at least.
 SALTS = 8
+#: Characters of a passage, at least. Closing brackets and the like stay.
+MIN_CHARS = 40
 
 
 def _marked(docs: DataFrame) -> DataFrame:
@@ -70,12 +73,13 @@ def _later(spans: DataFrame, same: str) -> DataFrame:
     return spans.join(first.select("at.mark", "at.start", "at.end"), ["mark", "start", "end"], "left_anti")
 
 
-def drop_repeated_passages(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, mean_lines: int = MEAN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc, n_lines, n_removed): each row of ``docs`` as a struct with the
     remaining text, its lines before, and how many of them were removed.
 
     A line goes if it and a neighbour occurred before as neighbours, by doc_id and
-    position. Lines that only occur again alone stay, and so does the first
+    position, unless the lines that go together have less than ``min_chars``
+    characters. Lines that only occur again alone stay, and so does the first
     occurrence of every line. A null text stays null with zero lines; a text whose
     lines all go becomes empty. Rows that repeat a doc_id and its text count as
     one document. Null ids come first.
@@ -85,7 +89,9 @@ def drop_repeated_passages(docs: DataFrame, mean_lines: int = MEAN_LINES) -> Dat
     chunks = cut_lineage(_repeated(_spans(hashed, _chunks(mean_lines))))
     inside = _later(chunks, "hash").select("mark", F.explode(F.sequence("start", F.col("end") - 2)).alias("start"))
     pairs = _repeated(_spans(hashed, _pairs()).join(inside, ["mark", "start"], "left_anti"))
+    # the texts are only moved where the stored table is too large to send it to them
     found = chunks.unionByName(pairs).groupBy("mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    found = stored(found)
 
     start, end = F.col("span.start"), F.col("span.end")
     # among three equal lines, the second pair shares a line with the first
@@ -95,17 +101,23 @@ def drop_repeated_passages(docs: DataFrame, mean_lines: int = MEAN_LINES) -> Dat
         _marked(docs).join(found, "mark").withColumn("lines", _lines()).withColumn("span", F.explode("spans"))
         .select("doc.doc_id", "mark", "span.*", (start + shared.cast("int")).alias("from"),
                 F.array_join(F.slice("lines", start + 1, end - start), "\n").alias("text")))
-    gone = (_later(compared, "text").groupBy("mark")
-            .agg(F.flatten(F.collect_list(F.sequence("from", F.col("end") - 1))).alias("gone")))
-
-    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    gone = _later(compared, "text").groupBy("mark").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("from", F.col("end") - 1))))).alias("gone"))
+    first = F.array_except("gone", F.transform("gone", lambda i: i + 1))
+    last = F.array_except("gone", F.transform("gone", lambda i: i - 1))
+    gone = stored(gone.select("mark", F.arrays_zip(first.alias("first"), last.alias("last")).alias("passages")))
+
+    passages = F.filter("passages", lambda p: F.length(F.array_join(
+        F.slice("lines", p["first"] + 1, p["last"] - p["first"] + 1), "")) >= min_chars)
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1),
+                          F.flatten(F.transform(passages, lambda p: F.sequence(p["first"], p["last"]))))
     kept = (_marked(docs).join(gone, "mark", "left").withColumn("lines", _lines())
-            .withColumn("left", F.when(F.col("gone").isNotNull(), left))
+            .withColumn("left", F.when(F.col("passages").isNotNull(), left))
             .withColumn("n_lines", F.greatest(F.coalesce(F.size("lines"), F.lit(0)), F.lit(0)).cast("long")))
-    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(
+    text = F.when(F.col("passages").isNull(), F.col("doc.text")).otherwise(
         F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n"))
     return kept.select(F.col("doc").withField("text", text).alias("doc"), "n_lines",
-                       F.when(F.col("gone").isNull(), 0).otherwise(F.col("n_lines") - F.size("left")).cast("long").alias("n_removed"))
+                       F.when(F.col("passages").isNull(), 0).otherwise(F.col("n_lines") - F.size("left")).cast("long").alias("n_removed"))
 
 
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,14 +10,14 @@ ends at another root.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.session import checkpoint_root, cut_lineage
+from shelfline.llm.tables import stored
+from shelfline.session import cut_lineage
 
 FANOUT = 8
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -108,7 +108,7 @@ class Builder:
             roots.append(nodes.where("nodes = 1").drop("digests"))
         return runs, reduce(DataFrame.unionByName, roots).select("tree", "digest")
 
-    def stored(self, runs: list[DataFrame]) -> DataFrame:
+    def linked(self, runs: list[DataFrame]) -> DataFrame:
         """The runs as rows (tree, level, run, copy, digests, up)."""
         level = F.col("level")
         below = F.when(F.col("tree") == TOP, F.lit(self.leaves)).otherwise(F.least(F.pow(F.lit(float(FANOUT)), level), F.col("size")))
@@ -145,10 +145,8 @@ def manifest(docs: DataFrame, seen: Column | None = None) -> DataFrame:
 
     nowhere = leaves.limit(0).select("tree", "place", "size", F.col("size").alias("nodes"), F.col("leaf").alias("digest"),
                                      F.col("leaf").alias("digests"), F.lit(0).alias("level"))
-    path = f"{checkpoint_root(spark)}/manifest-{uuid.uuid4().hex}"
-    builder.stored([nowhere, *runs, *above]).write.parquet(path)  # as a file, its size tells Spark how to join it
     start = leaves.withColumn("up", builder.up(F.lit(0), F.col("place"), F.col("size")))
-    steps = spark.sql(CLIMB, leaves=start, runs=spark.read.parquet(path))
+    steps = spark.sql(CLIMB, leaves=start, runs=stored(builder.linked([nowhere, *runs, *above])))
 
     def hexes(steps: Column) -> Column:
         return F.array_join(F.transform(steps, lambda x: F.lower(F.hex(x["siblings"]))), "")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.tables import held
 from shelfline.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
@@ -56,12 +56,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.lower().split()))
 
 
-@lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
-    """The worker's own word table, which its next tasks use too."""
-    return WordIds(path)
-
-
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Place of integer points (rows) on the Hilbert curve through their grid."""
     x = [points[:, k].astype(np.int64) for k in range(points.shape[1])]
@@ -108,7 +102,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, en
     full.
     """
     def encode(frames):
-        known = word_ids(tokenizer_path)
+        known = held(WordIds, tokenizer_path)
         end = np.array([end_id], known.type).tobytes()
         for f in frames:
             ids = [known.encode(t or "") + end for t in f["text"]]

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.tables import release, stored
 from shelfline.session import cut_lineage
 
 WIDTH = 400
@@ -117,6 +118,7 @@ def _first_level(docs: DataFrame, width: int) -> DataFrame:
                              "core": core.view(np.int64), "whole": union.view(np.int64)})
 
     def run(frames):
+        release()
         parts, size = [], 0
         for f in frames:
             for mark, text in zip(f["mark"], f["text"]):
@@ -132,19 +134,22 @@ def _first_level(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("mark", "text").mapInPandas(run, "mark long, at long, core long, whole long")
 
 
-def _sift(intervals: DataFrame) -> DataFrame:
+def _sift(intervals: DataFrame, keep_one: bool) -> DataFrame:
     """(mark, at, repeats, look): which intervals repeat as a whole, and which
     need a closer look.
 
     Where only some of the intervals with one core repeat, the others may share
-    strings with them, so one of each repeated kind is looked at too.
+    strings with them, so one of each repeated kind is looked at too. With
+    ``keep_one``, that one counts as the original, which repeats nothing. It is the
+    first by text and place, so that a passage's originals all lie in one text.
     """
-    row = F.xxhash64("mark", "at")
+    row = F.struct("mark", "at") if keep_one else F.xxhash64("mark", "at")
+    original = (F.col("one") == row) if keep_one else F.lit(False)
     kinds = intervals.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(row).alias("one"))
     cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.sum("copies").alias("all")).where("all > 1")
     known = kinds.join(cores, "core").drop("all")
     return intervals.join(known, ["core", "whole"]).select(
-        "mark", "at", (F.col("copies") > 1).alias("repeats"),
+        "mark", "at", ((F.col("copies") > 1) & ~original).alias("repeats"),
         ((F.col("kinds") > 1) & ((F.col("copies") == 1) | (F.col("one") == row))).alias("look"))
 
 
@@ -217,21 +222,23 @@ def _mark():
     return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
 
 
-def repeated_runs(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def repeated_runs(docs: DataFrame, width: int = WIDTH, keep_one: bool = False) -> DataFrame:
     """(doc_id, mark, n_bytes, runs, kept_sha256) for every row of ``docs``.
 
     Runs are the maximal half-open byte ranges covered by strings of ``width``
     bytes (at most 1000) that also start at another place, in the same text or
     another. Null texts count as empty. Rows that repeat a doc_id and its text
     are copies like any others. ``kept_sha256`` is of the bytes outside the runs.
+    With ``keep_one``, one occurrence of each string doesn't count as repeated; rows
+    that repeat a doc_id and its text then count as one document.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _mark().alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
-    found = _by_text(_sift(cut_lineage(_first_level(rows, width))))
+    found = _by_text(_sift(cut_lineage(_first_level(rows, width)), keep_one))
     settled = cut_lineage(_settle(rows.join(found, "mark", "left"), width))
     waiting = settled.where("text is not null").select("doc_id", "mark", "text", "repeats", "look")
     texts, levels = waiting, [waiting.select("mark", F.explode("repeats").alias("at"))]
     for size in SPLITS:
-        sifted = cut_lineage(_sift(cut_lineage(_split(texts, size, width))))
+        sifted = cut_lineage(_sift(cut_lineage(_split(texts, size, width)), keep_one))
         levels.append(sifted.where("repeats").select("mark", "at"))
         look = _by_text(sifted.where("look")).select("mark", "look")
         texts = waiting.select("mark", "text").join(look, "mark")
@@ -255,7 +262,7 @@ def without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
             out.append(b"".join([*kept, data[at:]]).decode(errors="ignore"))
         return pd.Series(out)
 
-    some = runs.where(F.size("runs") > 0).select("mark", "runs").dropDuplicates(["mark"])
+    some = stored(runs.where(F.size("runs") > 0).select("mark", "runs").dropDuplicates(["mark"]))
     rows = docs.select(F.struct("*").alias("doc"), _mark().alias("mark")).join(some, "mark", "left")
     text = F.when(F.col("runs").isNull(), F.col("doc.text")).otherwise(
         cut(F.coalesce("doc.text", F.lit("")), F.coalesce("runs", F.array().cast("array<struct<start: long, end: long>>"))))

@@ -63,10 +63,18 @@ def test_every_later_pair_of_lines_goes(spark, mean_lines):
                 gone |= {i + 1} if i and lines[i - 1] == lines[i] == lines[i + 1] else {i, i + 1}
             seen.add(pair)
         left.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
-    got = {r.doc.doc_id: r.doc.text for r in line_dedup.drop_repeated_passages(docs(spark, texts), mean_lines).collect()}
+    got = {r.doc.doc_id: r.doc.text for r in line_dedup.drop_repeated_passages(docs(spark, texts), mean_lines, 0).collect()}
     assert [got[k] for k in range(len(texts))] == left
 
 
+def test_passages_of_little_text_stay(spark):
+    code = ["if (a) {\n  one();\n  }\n}\n}", "while (b) {\n  two();\n  }\n}\n}"]
+    long = ["x\na line of thirty characters 12\n}\n}\nfirst", "y\na line of thirty characters 12\n}\n}\nsecond"]
+    long = [t.replace("12", "12, and a few more") for t in long]
+    got = {r.doc.doc_id: r.doc.text for r in line_dedup.drop_repeated_passages(docs(spark, code + long)).collect()}
+    assert [got[k] for k in range(4)] == [*code, long[0], "y\nsecond"]
+
+
 def test_phrases_are_longest_matches():
     text = "abracadabra banana"
     step = language_id.suffix_automaton(text)

@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import permutations
@@ -9,6 +10,7 @@ DOCS = "doc_id long, text string, source string, code string"
 
 def counted_in_every_order(docs, labels):
     least, marks, parts, out = {}, {i: (q, t) for i, q, t in labels}, defaultdict(list), {}
+    docs = [(math.inf if i is None else i, *row) for i, *row in docs]
     for i, text, *_ in docs:
         least[text or ""] = min(i, least.get(text or "", i))
     for i, text, part, _ in docs:
