@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions.columns import is_blank, remove_symbols, strip_unicode
+from shelfline.operators.names import name_list, with_mentions
 
 # White space skipped between tokens: Unicode white space and separators,
 # plus the ASCII information separators.
@@ -197,22 +198,35 @@ def tokens(docs: DataFrame, key: list[str], lexicon: DataFrame, text: str = "tex
                        tag(F.col("word"), F.col("kind")).alias("pos"))
 
 
+#: Stands for a name that was cut out of a text; a private-use character.
+CUT = "\ue000"
+
+
 def entities(docs: DataFrame, key: list[str], products: DataFrame, text: str = "text") -> DataFrame:
     """Named entities: key, position, text, type.
 
-    PRODUCT for catalogue codes that exist, ORG for brand names (any case),
-    PHONE for masked phone numbers, CARDINAL for numbers. The catalogue side
-    is broadcast only after its size is checked.
+    PRODUCT for codes and names in the catalogue, ORG for its brands (any case),
+    PHONE for masked phone numbers, CARDINAL for numbers. Names can have several
+    words; of names that overlap, the longest counts from left to right, and what
+    stands inside it is no entity of its own. ``position`` numbers the pieces of a text
+    with each name as one piece.
     """
-    parts = chunks(docs, key, text)
-    skus = products.select(F.col("sku").alias("chunk")).distinct()
-    brands = products.select(F.upper(F.trim("brand")).alias("_u")).distinct()
-    product = parts.where(F.col("kind") == "sku").join(skus, "chunk", "left_semi") \
-        .withColumn("type", F.lit("PRODUCT"))
-    org = (parts.where(F.col("kind") == "latin").withColumn("_u", F.upper("chunk"))
-           .join(brands, "_u", "left_semi").drop("_u").withColumn("type", F.lit("ORG")))
-    other = (parts.where(F.col("kind").isin("phone", "number"))
-             .withColumn("type", F.when(F.col("kind") == "phone", F.lit("PHONE"))
-                         .otherwise(F.lit("CARDINAL"))))
-    cols = [*key, F.col("chunk_no").alias("position"), F.col("chunk").alias("text"), "type"]
-    return product.select(*cols).unionByName(org.select(*cols)).unionByName(other.select(*cols))
+    columns = [c for c in ("sku", "product_name", "brand") if c in products.columns]
+    found = with_mentions(docs.select(*key, F.translate(text, CUT, " ").alias("text")), key, name_list(products, columns))
+    empty = F.struct(F.lit(1).alias("next"), F.lit("").alias("rest"))
+    before = F.aggregate(F.coalesce("mentions", F.slice("mentions", F.lit(1), F.lit(0))), empty, lambda read, m: F.struct(
+        (m["start"] + F.length(m["mention"])).alias("next"),
+        F.concat(read["rest"], F.substring("text", read["next"], m["start"] - read["next"]), F.lit(CUT)).alias("rest")))
+    rest = F.when(F.col("mentions").isNull(), F.col("text")).otherwise(
+        F.concat(before["rest"], F.substring("text", before["next"], F.length("text"))))
+    parts = found.select(*key, "mentions", F.regexp_extract_all(rest, F.lit(TOKEN), F.lit(0)).alias("_chunks"))
+
+    cuts = F.filter(F.transform("_chunks", lambda c, k: F.when(c == CUT, k)), lambda k: k.isNotNull())
+    named = (parts.where("mentions is not null")
+             .select(*key, F.explode(F.arrays_zip(cuts.alias("at"), F.col("mentions").alias("m"))).alias("_e"))
+             .select(*key, F.col("_e.at").alias("position"), F.col("_e.m.mention").alias("text"),
+                     F.when(F.col("_e.m.kind") == "brand", "ORG").otherwise("PRODUCT").alias("type")))
+    kind = token_kind(F.col("text"))
+    other = (parts.select(*key, F.posexplode("_chunks").alias("position", "text"))
+             .withColumn("type", F.when(kind == "phone", "PHONE").when(kind == "number", "CARDINAL")).where("type is not null"))
+    return named.unionByName(other)

@@ -191,36 +191,60 @@ def stack_horizons(rows: DataFrame, horizons: int = H) -> DataFrame:
                     F.col("_t.label").alias("label")))
 
 
-def fit_forecast_model(train: DataFrame, max_trees: int = 400, seed: int = 12,
-                       depth: int = 5, step: float = 0.1,
-                       validation_col: str | None = "holdout", patience: int = 20) -> PipelineModel:
-    """Fit the pooled regressor, with as many trees as suit the holdout rows.
+def _fit_trees(rows: DataFrame, trees: int, seed: int, depth: int, step: float) -> PipelineModel:
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=depth, stepSize=step, seed=seed)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), gbt]).fit(rows)
 
-    Trees are added, in runs of doubling length, until the holdout error hasn't
-    improved for ``patience`` rounds or ``max_trees`` is reached; the model has
-    the trees up to the best round.
-    """
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
 
-    def fit(rows: DataFrame, trees: int) -> PipelineModel:
-        gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=trees,
-                           maxDepth=depth, stepSize=step, seed=seed)
-        return Pipeline(stages=[assembler, gbt]).fit(rows)
+def fit_past_best(rows: DataFrame, check: DataFrame, max_trees: int = 400, seed: int = 12, depth: int = 5,
+                  step: float = 0.1, patience: int = 20) -> tuple[PipelineModel, int]:
+    """A model trained on ``rows`` until the error on ``check`` hasn't improved for
+    ``patience`` rounds or ``max_trees`` is reached, and its best round.
 
-    held = train.where(F.col(validation_col)) if validation_col else None
-    if held is None or held.isEmpty():
-        return fit(train, max_trees)
-    rows, check = train.where(~F.col(validation_col)), cut_lineage(assembler.transform(held))
+    Trees are added in runs of doubling length.
+    """
     trees = min(max_trees, 2 * patience)
     while True:
-        model = fit(rows, trees)
-        errors = model.stages[-1].evaluateEachIteration(check, "squared")
-        best = stopping_round(errors, patience)
+        model = _fit_trees(rows, trees, seed, depth, step)
+        assembler, gbt = model.stages
+        best = stopping_round(gbt.evaluateEachIteration(assembler.transform(check), "squared"), patience)
         if best + patience <= trees or trees == max_trees:
-            return model if best == trees else fit(rows, best)
+            return model, best
         trees = min(max_trees, 2 * trees)
 
 
+def fit_forecast_model(train: DataFrame, max_trees: int = 400, seed: int = 12,
+                       depth: int = 5, step: float = 0.1,
+                       validation_col: str | None = "holdout", patience: int = 20) -> PipelineModel:
+    """Fit the pooled regressor, with as many trees as suit the holdout rows: those
+    up to the round with the least error there."""
+    held = train.where(F.col(validation_col)) if validation_col else None
+    if held is None or held.isEmpty():
+        return _fit_trees(train, max_trees, seed, depth, step)
+    rows = train.where(~F.col(validation_col))
+    model, best = fit_past_best(rows, cut_lineage(held), max_trees, seed, depth, step, patience)
+    return model if best == model.stages[-1].getNumTrees else _fit_trees(rows, best, seed, depth, step)
+
+
+def learning_curve(train: DataFrame, max_trees: int = 400, patience: int = 20) -> DataFrame:
+    """Holdout error per horizon after each tree, also of those past the best round.
+
+    ``kept`` marks the round at which the fitted model ends. Errors that still fall
+    at the end ask for more trees; a wide gap between best and last round shows how
+    fast the model overfits. Without holdout rows there is no curve.
+    """
+    spark, held = train.sparkSession, cut_lineage(train.where("holdout"))
+    out = []
+    if not held.isEmpty():
+        model, best = fit_past_best(train.where("not holdout"), held, max_trees, patience=patience)
+        assembler, gbt = model.stages
+        for (horizon,) in sorted(held.select(F.col("horizon").cast("int")).distinct().collect()):
+            own = assembler.transform(held.where(F.col("horizon") == horizon))
+            absolute, squared = (gbt.evaluateEachIteration(own, loss) for loss in ("absolute", "squared"))
+            out += [(k, horizon, mae, mse ** 0.5, k == best) for k, (mae, mse) in enumerate(zip(absolute, squared), 1)]
+    return spark.createDataFrame(out, "round int, horizon int, mae double, rmse double, kept boolean")
+
+
 def fit_pooled(train: DataFrame, max_trees: int = 400) -> PipelineModel:
     """The regressor for these rows, fitted once in a session."""
     return fit_once(f"forecast {max_trees}", train, lambda rows: fit_forecast_model(rows, max_trees=max_trees))
@@ -309,64 +333,26 @@ def forecast_recursive(panel: DataFrame, model: PipelineModel, skus: DataFrame,
 # Robust seasonal-trend forecast --------------------------------------------
 
 def forecast_seasonal(panel: DataFrame, skus: DataFrame, start: dt.date = FORECAST_START,
-                      steps: int = 12, period: int = 12, min_seasonal: int = 24) -> DataFrame:
-    """Seasonal products: robust seasonal indices plus a robust linear trend.
-
-    Negatives are imputed with the series' 25th percentile first. The trend
-    is a centred 2x``period`` moving average; seasonal indices are medians of
-    the detrended values per calendar month (robust to outliers), centred to
-    sum to zero. A linear trend fitted to the seasonally adjusted series with
-    one bisquare reweighting is extrapolated, the seasonal index added back,
-    and negative forecasts imputed again. Series shorter than
-    ``min_seasonal`` months get the trend only. All steps are per-sku windows
-    and grouped aggregates over a bounded series.
+                      steps: int = 12, min_seasonal: int = 24) -> DataFrame:
+    """Seasonal products: a straight line through the trend plus the latest season.
+
+    Trend and season come from a robust decomposition, so single outliers change
+    neither. Series shorter than ``min_seasonal`` months get the line only. Negative
+    quantities are imputed with the series' 25th percentile before, and negative
+    forecasts with that of the forecasts after.
     """
-    p = series.impute_negatives(panel.join(skus.select("sku").distinct(), "sku", "left_semi"))
-    w = series.by_month()
-    half = period // 2
-    y = F.col("qty")
-    full = Window.partitionBy("sku")
-    ma = ((F.sum(y).over(w.rowsBetween(-half, half))
-           - F.lit(0.5) * (F.lag(y, half).over(w) + F.lead(y, half).over(w))) / F.lit(period))
-    base = p.select("sku", "month", "qty",
-                    (F.row_number().over(w) - 1).cast("double").alias("t"),
-                    F.count(F.lit(1)).over(full).alias("n"),
-                    F.month("month").alias("moy"), ma.alias("ma"))
-    idx = (base.where(F.col("ma").isNotNull() & (F.col("n") >= min_seasonal))
-           .groupBy("sku", "moy").agg(F.percentile(F.col("qty") - F.col("ma"), 0.5).alias("s_raw")))
-    idx = idx.withColumn("season", F.col("s_raw") - F.avg("s_raw").over(Window.partitionBy("sku")))
-    adj = (base.join(idx.select("sku", "moy", "season"), ["sku", "moy"], "left")
-           .withColumn("season", F.coalesce(F.col("season"), F.lit(0.0)))
-           .withColumn("a", F.col("qty") - F.col("season")))
-
-    def wls(df: DataFrame, wcol: Column) -> DataFrame:
-        g = df.withColumn("_w", wcol).groupBy("sku").agg(
-            F.sum("_w").alias("sw"), F.sum(F.col("_w") * F.col("t")).alias("st"),
-            F.sum(F.col("_w") * F.col("a")).alias("sa"),
-            F.sum(F.col("_w") * F.col("t") * F.col("t")).alias("stt"),
-            F.sum(F.col("_w") * F.col("t") * F.col("a")).alias("sta"))
-        den = F.col("sw") * F.col("stt") - F.col("st") * F.col("st")
-        slope = F.when(den != 0, (F.col("sw") * F.col("sta") - F.col("st") * F.col("sa")) / den).otherwise(0.0)
-        return g.select("sku", slope.alias("slope"),
-                        ((F.col("sa") - slope * F.col("st")) / F.col("sw")).alias("icpt"))
-
-    first = wls(adj, F.lit(1.0))
-    res = adj.join(first, "sku").withColumn("r", F.col("a") - F.col("icpt") - F.col("slope") * F.col("t"))
-    mad = res.groupBy("sku").agg(F.percentile(F.abs("r"), 0.5).alias("mad"))
-    res = res.join(mad, "sku")
-    u = F.col("r") / (F.lit(6.0) * F.col("mad"))
-    bisq = F.when(F.col("mad") == 0, F.lit(1.0)).when(F.abs(u) < 1, F.pow(1 - u * u, 2)).otherwise(F.lit(0.0))
-    trend = wls(res, bisq)
-    last = base.groupBy("sku").agg(F.max("t").alias("t_last"), F.max("month").alias("last_month"))
-    fut = (last.select("sku", "t_last", "last_month",
-                       F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("gap"))
-           .withColumn("month", F.expr(f"add_months(DATE'{start.isoformat()}', gap - 1)"))
-           .withColumn("t", F.col("t_last") + F.months_between("month", "last_month").cast("double"))
-           .withColumn("moy", F.month("month")))
-    fc = (fut.join(trend, "sku").join(idx.select("sku", "moy", "season"), ["sku", "moy"], "left")
-          .select("sku", "month", F.col("gap").cast("int").alias("gap"),
-                  (F.col("icpt") + F.col("slope") * F.col("t") + F.coalesce(F.col("season"), F.lit(0.0)))
-                  .alias("forecast")))
+    chosen = panel.join(skus.select("sku").distinct(), "sku", "left_semi")
+    split = series.seasonal_decomposition(chosen, min_seasonal).select("sku", "month", "trend", "seasonal")
+    whole = series.impute_negatives(chosen).join(split, ["sku", "month"], "left").select(
+        "sku", "month", F.coalesce("trend", "qty").alias("trend"), F.coalesce("seasonal", F.lit(0.0)).alias("seasonal"),
+        F.months_between("month", F.lit(start)).alias("t"))
+    line = whole.groupBy("sku").agg(F.regr_slope("trend", "t").alias("slope"), F.regr_intercept("trend", "t").alias("level"),
+                                    F.avg("trend").alias("mean"))
+    season = whole.groupBy("sku", F.month("month").alias("moy")).agg(F.max_by("seasonal", "month").alias("seasonal"))
+    ahead = (line.withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(steps))))
+             .withColumn("month", F.expr(f"add_months(DATE'{start.isoformat()}', gap - 1)")).withColumn("moy", F.month("month")))
+    value = F.coalesce(F.col("level") + F.col("slope") * (F.col("gap") - 1), "mean") + F.coalesce("seasonal", F.lit(0.0))
+    fc = ahead.join(season, ["sku", "moy"], "left").select("sku", "month", "gap", value.alias("forecast"))
     q = F.percentile("forecast", 0.25).over(Window.partitionBy("sku"))
     return fc.select("sku", "month", "gap",
                      F.when(F.col("forecast") < 0, q).otherwise(F.col("forecast")).alias("forecast"))
@@ -507,6 +493,10 @@ def run_forecast_recursive(spark: SparkSession, root: str) -> DataFrame:
     return forecast_recursive(panel, model, route.where(F.col("method") == "model"))
 
 
+def run_forecast_learning_curve(spark: SparkSession, root: str) -> DataFrame:
+    return learning_curve(cut_lineage(model_training_rows(series.panel_of(spark, root))))
+
+
 def run_forecast_seasonal(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     panel = series.panel_of(spark, root)

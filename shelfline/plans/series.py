@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import month_gap
+from shelfline.operators.decomposition import PERIOD, decomposed
 from shelfline.plans.orders import POS_TXN_KEY, WEB_ORDER_KEY, pos_voids, web_quantity, web_voids
 from shelfline.sources.tables import Sources, unique_rows
 
@@ -116,6 +117,25 @@ def impute_negatives(panel: DataFrame, p: float = 0.25) -> DataFrame:
     return panel.select("sku", "month", F.when(v < 0, q).otherwise(v).alias("qty"))
 
 
+def seasonal_decomposition(panel: DataFrame, min_months: int = 2 * PERIOD) -> DataFrame:
+    """Trend, season and remainder of each month, and how strong the season is.
+
+    Negative quantities are imputed first. Series shorter than ``min_months`` are
+    left out. ``strength`` is the share of the variation around the trend that the
+    season explains, from 0 to 1.
+    """
+    rows = (impute_negatives(panel).groupBy("sku").agg(F.sort_array(F.collect_list(F.struct("month", "qty"))).alias("_s"))
+            .where(F.size("_s") >= min_months).withColumn("_d", decomposed(F.col("_s.qty")))
+            .select("sku", F.explode(F.arrays_zip(F.col("_s.month").alias("month"), F.col("_s.qty").alias("qty"),
+                                                  F.col("_d.trend").alias("trend"), F.col("_d.seasonal").alias("seasonal"))).alias("_r"))
+            .select("sku", "_r.*").withColumn("remainder", F.col("qty") - F.col("trend") - F.col("seasonal")))
+    w = Window.partitionBy("sku")
+    around = F.var_pop(F.col("seasonal") + F.col("remainder")).over(w)
+    nothing = F.pow(1e-9 * F.max(F.abs("qty")).over(w), F.lit(2))  # what rounding leaves of no variation
+    strength = F.when(around <= nothing, 0.0).otherwise(F.greatest(F.lit(0.0), 1 - F.var_pop("remainder").over(w) / around))
+    return rows.withColumn("strength", strength)
+
+
 def series_scale(panel: DataFrame) -> DataFrame:
     """Min-max scale each series to [-1, 1]; a constant series maps to -1."""
     w = Window.partitionBy("sku")
@@ -242,6 +262,10 @@ def run_impute_negatives(spark: SparkSession, root: str) -> DataFrame:
     return impute_negatives(panel_of(spark, root))
 
 
+def run_seasonal_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    return seasonal_decomposition(panel_of(spark, root))
+
+
 def run_series_scale(spark: SparkSession, root: str) -> DataFrame:
     return series_scale(panel_of(spark, root))
 

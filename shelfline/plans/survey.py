@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.operators import text
+from shelfline.operators.names import name_list, with_mentions
 from shelfline.session import cut_lineage, fresh_location
 from shelfline.sources import sinks
 from shelfline.sources.tables import Sources
@@ -41,14 +42,16 @@ ENTITY_SCHEMA = T.StructType([
 ])
 
 
-def clean_answers(answers: DataFrame, questions: tuple[str, ...] = QUESTIONS) -> DataFrame:
-    """answer_id, question_id, text for answers to ``questions``.
+def clean_answers(answers: DataFrame, questions: tuple[str, ...] | None = QUESTIONS) -> DataFrame:
+    """answer_id, question_id, text for answers to ``questions``, or to all.
 
     Blank answers are dropped; So symbols are removed and white space of any
     script trimmed; answers that become empty are dropped. Identical rows
     count once.
     """
-    rows = answers.where(F.col("question_id").isin(*questions) & ~text.blank("answer_text"))
+    rows = answers.where(~text.blank("answer_text"))
+    if questions is not None:
+        rows = rows.where(F.col("question_id").isin(*questions))
     cleaned = rows.select("answer_id", "question_id", text.clean_text("answer_text").alias("text"))
     return cleaned.where(F.col("text") != "").distinct()
 
@@ -99,6 +102,14 @@ def answer_entities(clean: DataFrame, products: DataFrame) -> DataFrame:
     return text.entities(clean.select("answer_id", "text"), KEY, products)
 
 
+def product_mentions(answers: DataFrame, products: DataFrame) -> DataFrame:
+    """answer_id, question_id, start, mention, kind for each product code or name,
+    brand or category that an answer to any question names."""
+    names = name_list(products, ["sku", "product_name", "brand", "category_2", "category_1"])
+    found = with_mentions(clean_answers(answers, None), KEY, names)
+    return found.select("answer_id", "question_id", F.explode("mentions").alias("_m")).select("answer_id", "question_id", "_m.*")
+
+
 DONE_SCHEMA = T.StructType([
     T.StructField("answer_id", T.LongType(), False),
     T.StructField("run_date", T.DateType(), False),
@@ -186,6 +197,11 @@ def run_survey_term_trends(spark: SparkSession, root: str) -> DataFrame:
     return term_trends(src.survey_answers, src.code_lists)
 
 
+def run_survey_product_mentions(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return product_mentions(src.survey_answers, src.products)
+
+
 def run_survey_tokens(spark: SparkSession, root: str) -> DataFrame:
     return answer_tokens(clean_answers(Sources(spark, root).survey_answers))
 
