@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import held
+from shelfline.llm.tables import held, tidy
 
 UNKNOWN = "und"
 #: Labelled documents per language that the words are learned from, about.
@@ -118,6 +118,7 @@ def language(text: Column, lexicons: dict[str, str]) -> Column:
     names, words = list(lexicons), tuple(lexicons.values())
 
     @F.pandas_udf("lang_pred string, score double")
+    @tidy
     def run(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         counts, field = held(PhraseCounts, words), (1 << 40) - 1
         for texts in series:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import stored
 from shelfline.session import cut_lineage
 
 #: A line ends a chunk with a chance of one in this many.
@@ -89,9 +88,8 @@ def drop_repeated_passages(docs: DataFrame, mean_lines: int = MEAN_LINES, min_ch
     chunks = cut_lineage(_repeated(_spans(hashed, _chunks(mean_lines))))
     inside = _later(chunks, "hash").select("mark", F.explode(F.sequence("start", F.col("end") - 2)).alias("start"))
     pairs = _repeated(_spans(hashed, _pairs()).join(inside, ["mark", "start"], "left_anti"))
-    # the texts are only moved where the stored table is too large to send it to them
     found = chunks.unionByName(pairs).groupBy("mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    found = stored(found)
+    found = cut_lineage(found)
 
     start, end = F.col("span.start"), F.col("span.end")
     # among three equal lines, the second pair shares a line with the first
@@ -105,7 +103,7 @@ def drop_repeated_passages(docs: DataFrame, mean_lines: int = MEAN_LINES, min_ch
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("from", F.col("end") - 1))))).alias("gone"))
     first = F.array_except("gone", F.transform("gone", lambda i: i + 1))
     last = F.array_except("gone", F.transform("gone", lambda i: i - 1))
-    gone = stored(gone.select("mark", F.arrays_zip(first.alias("first"), last.alias("last")).alias("passages")))
+    gone = cut_lineage(gone.select("mark", F.arrays_zip(first.alias("first"), last.alias("last")).alias("passages")))
 
     passages = F.filter("passages", lambda p: F.length(F.array_join(
         F.slice("lines", p["first"] + 1, p["last"] - p["first"] + 1), "")) >= min_chars)

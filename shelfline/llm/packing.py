@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import held
+from shelfline.llm.tables import held, tidy
 from shelfline.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
@@ -101,6 +101,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, en
     repeated row is packed as often as it occurs. All sequences but the last are
     full.
     """
+    @tidy
     def encode(frames):
         known = held(WordIds, tokenizer_path)
         end = np.array([end_id], known.type).tobytes()
@@ -114,6 +115,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, en
                           .mapInPandas(encode, "doc_id long, curve long, n long, width int, ids binary")
                           .withColumn("row", F.monotonically_increasing_id()))
 
+    @tidy
     def lay(frames):
         part, total = TaskContext.get().partitionId(), 0
         for f in frames:
@@ -128,6 +130,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, en
     parts = docs.sparkSession.createDataFrame([(p, s) for (p, _), s in zip(totals, starts)], "part int, base long")
     places = laid.join(F.broadcast(parts), "part").select("row", (F.col("base") + F.col("before")).alias("place"))
 
+    @tidy
     def cut(frames):
         for f in frames:
             out = []

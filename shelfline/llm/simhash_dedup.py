@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.links import bucket_links, connected
-from shelfline.llm.tables import release
+from shelfline.llm.tables import release, tidy
 from shelfline.session import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -51,6 +51,7 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, code): the fingerprint of every document as a signed long."""
+    @tidy
     def run(frames):
         release()
         for f in frames:

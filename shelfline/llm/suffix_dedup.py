@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import release, stored
+from shelfline.llm.tables import release, stored, tidy
 from shelfline.session import cut_lineage
 
 WIDTH = 400
@@ -117,6 +117,7 @@ def _first_level(docs: DataFrame, width: int) -> DataFrame:
         return pd.DataFrame({"mark": np.array([m for m, *_ in parts])[own], "at": pack_interval(first + shift, last + shift, anchor + shift),
                              "core": core.view(np.int64), "whole": union.view(np.int64)})
 
+    @tidy
     def run(frames):
         release()
         parts, size = [], 0
@@ -160,6 +161,7 @@ def _by_text(sifted: DataFrame) -> DataFrame:
 
 def _split(texts: DataFrame, size: int, width: int) -> DataFrame:
     """The intervals to look at, cut on a grid of ``size`` seen from the anchor."""
+    @tidy
     def run(frames):
         for f in frames:
             out = []
@@ -198,6 +200,7 @@ SETTLED = ("doc_id long, mark long, n_bytes long, runs array<struct<start: long,
 def _settle(texts: DataFrame, width: int) -> DataFrame:
     """Each text's removed runs. Those with intervals still to look at keep
     their text instead."""
+    @tidy
     def run(frames):
         for f in frames:
             out = []

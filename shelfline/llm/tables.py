@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfline.session import checkpoint_root
@@ -34,3 +37,19 @@ def held(build: Callable, *key):
 def release() -> None:
     """Forget what this worker holds, for operators that need no such table."""
     _held.clear()
+
+
+def tidy(run: Callable[[Iterable], Iterator]) -> Callable[[Iterable], Iterator]:
+    """``run``, a function over a task's batches, that returns freed memory to the
+    system at the end. Workers live on between tasks, and several belong to a core when a
+    stage has several Python steps, so what each keeps without need adds up."""
+    @wraps(run)
+    def tidied(batches: Iterable) -> Iterator:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+            if trim is not None:
+                trim(0)
+    return tidied
