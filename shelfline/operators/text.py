@@ -1,23 +1,19 @@
-"""Text operators for free-text survey answers: cleaning, tokenising, word
-discovery, dictionary segmentation, tagging and entity spotting.
-
-Everything that scales with the corpus runs as Spark expressions, joins and
-aggregations: tokens come from ``regexp_extract_all`` + ``posexplode``, the
-word list is learned from n-gram counts over the whole corpus, and dictionary
-matches are found by joining candidate n-grams to that list. The only Python
-is a vectorised helper that walks one run of matched lengths (forward maximum
-matching), which needs a left-to-right scan that SQL cannot express.
+"""Text operators for free-text survey answers: cleaning, tokenising, tagging and
+entity spotting.
+
+Tokens come from ``regexp_extract_all`` + ``posexplode``. Runs of Han characters are
+split into words by a model learned from the corpus (``shelfline.operators.words``),
+and names are found by joins (``shelfline.operators.names``).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfline.functions.columns import is_blank, remove_symbols, strip_unicode
 from shelfline.operators.names import name_list, with_mentions
+from shelfline.operators.words import split_words
 
 # White space skipped between tokens: Unicode white space and separators,
 # plus the ASCII information separators.
@@ -62,9 +58,6 @@ WORD_TAGS = {
     "店": "Nc", "家": "Nc",
 }
 
-MAX_WORD = 4
-
-
 def clean_text(c: str | Column) -> Column:
     """Remove So symbols, then trim white space of any script at both ends."""
     return strip_unicode(remove_symbols(c))
@@ -91,85 +84,6 @@ def chunks(docs: DataFrame, key: list[str], text: str = "text") -> DataFrame:
             .withColumn("kind", token_kind(F.col("chunk"))))
 
 
-def _ngrams(runs: DataFrame, key: list[str], max_n: int) -> DataFrame:
-    """Every n-gram (n = 1..max_n) of each Han run with its start offset."""
-    n = F.explode(F.sequence(F.lit(1), F.least(F.length("chunk"), F.lit(max_n)))).alias("n")
-    grams = runs.select(*key, "chunk", n)
-    start = F.explode(F.sequence(F.lit(0), F.length("chunk") - F.col("n"))).alias("start")
-    return (grams.select(*key, "chunk", "n", start)
-            .withColumn("gram", F.substring("chunk", F.col("start") + 1, F.col("n"))))
-
-
-def learn_lexicon(runs: DataFrame, min_count: int = 5, min_cohesion: float = 1.0,
-                  max_n: int = MAX_WORD) -> DataFrame:
-    """Words of 2..max_n Han characters discovered from the corpus itself.
-
-    A candidate is kept when it occurs at least ``min_count`` times and its
-    weakest split is cohesive: log(p(w) / (p(left) * p(right))) is at least
-    ``min_cohesion`` for every way of cutting it in two. The counts are one
-    distributed aggregation over all n-grams of all runs; the split checks
-    are joins against the same count table, so nothing reaches the driver.
-    """
-    grams = _ngrams(runs.select("chunk"), [], max_n)
-    counts = grams.groupBy("gram", "n").agg(F.count(F.lit(1)).alias("cnt"))
-    totals = counts.groupBy("n").agg(F.sum("cnt").alias("total"))
-    prob = (counts.join(F.broadcast(totals), "n")
-            .select("gram", "n", "cnt", F.log(F.col("cnt") / F.col("total")).alias("lp")))
-    cands = prob.where((F.col("n") >= 2) & (F.col("cnt") >= min_count))
-    splits = cands.select("gram", "n", "lp", F.explode(F.sequence(F.lit(1), F.col("n") - 1)).alias("cut"))
-    part = prob.select("gram", "lp")
-    scored = (splits
-              .withColumn("left", F.substring("gram", 1, F.col("cut")))
-              .withColumn("right", F.expr("substring(gram, cut + 1)"))
-              .join(part.withColumnRenamed("gram", "left").withColumnRenamed("lp", "lp_l"), "left")
-              .join(part.withColumnRenamed("gram", "right").withColumnRenamed("lp", "lp_r"), "right")
-              .groupBy("gram", "n")
-              .agg(F.min(F.col("lp") - F.col("lp_l") - F.col("lp_r")).alias("cohesion")))
-    return scored.where(F.col("cohesion") >= min_cohesion).select(F.col("gram").alias("word"), "n")
-
-
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
-def _forward_max_match(lengths: pd.Series) -> pd.Series:
-    """Start offsets chosen by walking a run left to right, longest match first.
-
-    ``lengths[i]`` is the longest dictionary word starting at offset i (1
-    when none), so the walk is a chain of jumps.
-    """
-    def walk(lens) -> list[int]:
-        out, i, n = [], 0, len(lens)
-        while i < n:
-            out.append(i)
-            i += max(int(lens[i]), 1)
-        return out
-    return lengths.map(walk)
-
-
-def segment(runs: DataFrame, key: list[str], lexicon: DataFrame, max_n: int = MAX_WORD) -> DataFrame:
-    """Split Han runs into words by forward maximum matching on ``lexicon``.
-
-    Candidate n-grams are semi-joined to the word list. The list is itself
-    a shuffle output, so adaptive execution measures it at run time and
-    broadcasts it only when it is under the broadcast threshold; otherwise
-    the join stays a shuffle join. The longest match per offset feeds the
-    walk. Returns key, offset, word.
-    """
-    grams = _ngrams(runs, key, max_n).where(F.col("n") >= 2)
-    words = lexicon.select(F.col("word").alias("gram")).distinct()
-    matched = (grams.join(words, "gram", "left_semi")
-               .groupBy(*key, "start").agg(F.max("n").alias("len")))
-    offsets = runs.select(*key, "chunk", F.explode(F.sequence(F.lit(0), F.length("chunk") - 1)).alias("start"))
-    lens = (offsets.join(matched, [*key, "start"], "left")
-            .groupBy(*key, "chunk")
-            .agg(F.sort_array(F.collect_list(F.struct("start", F.coalesce("len", F.lit(1)).alias("len"))))
-                 .alias("lens")))
-    chosen = lens.select(*key, "chunk", "lens", _forward_max_match(F.col("lens.len")).alias("starts"))
-    pos = F.posexplode("starts").alias("offset", "start")
-    out = chosen.select(*key, "chunk", "lens", pos)
-    return out.select(*key, "offset",
-                      F.substring("chunk", F.col("start") + 1,
-                                  F.element_at("lens", F.col("start") + 1)["len"]).alias("word"))
-
-
 def tag(word: Column, kind: Column) -> Column:
     """Part-of-speech tag from the token kind and the word list above."""
     punct = F.create_map(*[F.lit(x) for kv in PUNCTUATION_TAGS.items() for x in kv])
@@ -189,7 +103,7 @@ def tokens(docs: DataFrame, key: list[str], lexicon: DataFrame, text: str = "tex
     """
     parts = chunks(docs, key, text)
     han = parts.where(F.col("kind") == "han")
-    split = segment(han, [*key, "chunk_no"], lexicon).withColumn("kind", F.lit("han"))
+    split = split_words(han, [*key, "chunk_no"], lexicon).withColumn("kind", F.lit("han"))
     rest = parts.where(F.col("kind") != "han").select(*key, "chunk_no", F.lit(0).alias("offset"),
                                                       F.col("chunk").alias("word"), "kind")
     allw = split.select(*key, "chunk_no", "offset", "word", "kind").unionByName(rest)

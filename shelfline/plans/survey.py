@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from shelfline.operators import text
 from shelfline.operators.names import name_list, with_mentions
+from shelfline.operators.words import learn_words
 from shelfline.session import cut_lineage, fresh_location
 from shelfline.sources import sinks
 from shelfline.sources.tables import Sources
@@ -92,9 +93,9 @@ def answer_tokens(clean: DataFrame, lexicon: DataFrame | None = None) -> DataFra
 
 
 def corpus_lexicon(clean: DataFrame) -> DataFrame:
-    """Word list learned from the Han runs of all cleaned answers."""
+    """Word model learned from the Han runs of all cleaned answers."""
     runs = text.chunks(clean.select("answer_id", "text"), KEY).where(F.col("kind") == "han")
-    return text.learn_lexicon(runs)
+    return learn_words(runs)
 
 
 def answer_entities(clean: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Tokens, segmentation, word discovery, entities and the daily text job."""
 
 import datetime as dt
+import math
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.operators import text
+from shelfline.operators import text, words
 from shelfline.plans import survey
 from shelfline.sources.tables import Sources
 
@@ -16,15 +18,16 @@ def root_of(sf):
     return f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{sf}"
 
 
-def forward_max_match(s, words, max_n=text.MAX_WORD):
-    out, i = [], 0
-    while i < len(s):
-        for n in range(min(max_n, len(s) - i), 0, -1):
-            if n == 1 or s[i:i + n] in words:
-                out.append(s[i:i + n])
-                i += n
-                break
-    return out
+def most_probable_split(s, log_p, unknown):
+    """The best of all ways to cut a text, tried one by one."""
+    def cuts(rest):
+        if not rest:
+            yield 0.0, []
+        for n in range(1, len(rest) + 1):
+            p = log_p.get(rest[:n], unknown if n == 1 else None)
+            if p is not None:
+                yield from ((p + q, [rest[:n], *more]) for q, more in cuts(rest[n:]))
+    return max(cuts(s))[1]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -43,17 +46,38 @@ def test_tokens_rebuild_the_text(spark, sf):
 
 
 def test_segmentation_matches_brute_force(spark):
-    words = ["方便", "便宜", "希望", "服務態度", "態度", "品質好"]
+    listed = {"方便": -3.0, "便宜": -2.5, "希望": -3.1, "服務態度": -6.2, "態度": -3.3, "服務": -3.4, "品質好": -7.9, "品質": -3.6,
+              "好": -4.1, "方": -5.2, "便": -5.3, "宜": -5.4, "望": -5.5, "一二三四五六七": -9.0, "三四": -3.7}
     # Made-up answers for the test.
-    docs = [(1, "希望服務態度方便宜"), (2, "品質好品質"), (3, "便宜方便希望希"), (4, "水"),
-            (5, "服務態度態度好"), (6, "方便宜宜")]
+    docs = [(1, "希望服務態度方便宜"), (2, "品質好品質"), (3, "便宜方便希望希"), (4, "水"), (5, "服務態度態度好"), (6, "方便宜宜"), (7, "一二三四五六七八")]
     runs = spark.createDataFrame(docs, "answer_id long, chunk string")
-    lex = spark.createDataFrame([(w, len(w)) for w in words], "word string, n int")
-    got = text.segment(runs, ["answer_id"], lex).collect()
-    by_doc = {}
-    for r in sorted(got, key=lambda r: (r.answer_id, r.offset)):
-        by_doc.setdefault(r.answer_id, []).append(r.word)
-    assert by_doc == {i: forward_max_match(s, set(words)) for i, s in docs}
+    got = {}
+    for r in sorted(words.split_words(runs, ["answer_id"], spark.createDataFrame(list(listed.items()), "word string, log_p double")).collect()):
+        assert r.offset == len(got.setdefault(r.answer_id, []))
+        got[r.answer_id].append(r.word)
+    assert got == {i: most_probable_split(s, listed, min(listed.values()) - 1) for i, s in docs}
+
+
+def test_expected_counts_average_over_all_splits():
+    edges = [(0, 1, -1.0), (0, 2, -2.5), (1, 1, -1.2), (1, 2, -2.0), (2, 1, -0.7)]
+    paths = [[0, 2, 4], [1, 4], [0, 3]]
+    chance = [math.exp(sum(edges[k][2] for k in path)) for path in paths]
+    want = [sum(c for c, path in zip(chance, paths) if k in path) / sum(chance) for k in range(5)]
+    assert words.expected_counts(edges) == pytest.approx(want)
+
+
+def test_words_of_any_length_are_learned(spark):
+    # Made-up corpus: a word of six characters and its first two alone, among random filler.
+    rng = random.Random(2)
+    filler = [chr(0x4E00 + k) for k in range(60)]
+    planted = "".join(chr(0x5E00 + k) for k in range(6))
+    rows = ["".join(rng.choices(filler, k=4)) + rng.choice([planted, planted[:2]]) + "".join(rng.choices(filler, k=4)) for _ in range(300)]
+    model = words.learn_words(spark.createDataFrame([(r,) for r in rows], "chunk string"))
+    found = {r.word for r in model.collect() if len(r.word) > 1}
+    assert {planted, planted[:2]} <= found and not {planted[:k] for k in (3, 4, 5)} & found
+    runs = spark.createDataFrame([(1, filler[0] + planted + filler[1])], "id long, chunk string")
+    assert [r.word for r in words.split_words(runs, ["id"], model).orderBy("offset").collect()] == [filler[0], planted, filler[1]]
+    assert words.learn_words(runs.limit(0)).count() == 0
 
 
 def test_word_discovery_finds_repeated_words(spark):
@@ -64,7 +88,7 @@ def test_word_discovery_finds_repeated_words(spark):
         a, b = filler[i % len(filler)], filler[(i * 7 + 3) % len(filler)]
         rows.append((i, f"{a}方便{b}品質{filler[(i * 5) % len(filler)]}"))
     runs = spark.createDataFrame(rows, "answer_id long, chunk string")
-    found = {r.word for r in text.learn_lexicon(runs, min_count=20, min_cohesion=1.0).collect()}
+    found = {r.word for r in words.learn_words(runs, min_count=20).collect()}
     assert {"方便", "品質"} <= found
     assert not any(len(w) == 2 and w[0] in filler and w[1] in filler for w in found)
 
