@@ -23,8 +23,9 @@ SAMPLE_DOCUMENTS = 500
 #: Letters of a language's most frequent words that its automaton holds.
 LEXICON_LETTERS = 60_000
 
-#: Words remembered by a worker before it starts anew; a bound on memory only.
-MEMORY_WORDS = 400_000
+#: A worker remembers at least this many words that it met last, and at most twice as
+#: many; a bound on memory only.
+MEMORY_WORDS = 80_000
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -75,18 +76,26 @@ class PhraseCounts(dict):
 
     def __init__(self, lexicons: tuple[str, ...]):
         super().__init__()
+        self.older: dict[str, int] = {}
         self.automata = [suffix_automaton(x) for x in lexicons]
 
     def __missing__(self, word: str) -> int:
+        packed = self.older.get(word)
+        if packed is None:
+            packed = self.count(word)
+        if len(word) < 50:
+            if len(self) >= MEMORY_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = packed
+        return packed
+
+    def count(self, word: str) -> int:
         packed = 0
         for part in "".join(c if c.isalpha() else " " for c in word.lower()).split():
             packed += len(part)
             for k, step in enumerate(self.automata, 1):
                 packed += phrases(step, f" {part} ") << 40 * k
-        if len(word) < 50:
-            if len(self) >= MEMORY_WORDS:
-                self.clear()
-            self[word] = packed
         return packed
 
 
