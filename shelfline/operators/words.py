@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from shelfline.session import cut_lineage
 
-ROUNDS = 5
+ROUNDS = 3
 
 
 def _log_add(a: float, b: float) -> float:
