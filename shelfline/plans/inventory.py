@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,9 @@ from shelfline.session import fresh_location
 from shelfline.sources import sinks
 from shelfline.sources.tables import Sources, unique_rows
 
+#: The day up to which the stock in the catalogue is known.
+STOCK_DAY = dt.date(2024, 7, 1)
+
 MONTH = dt.date(2024, 6, 1)
 DEPT = "1"
 DEC = "decimal(38,3)"
@@ -304,6 +307,28 @@ def unit_cost_current(products: DataFrame) -> DataFrame:
         "sku", F.when(F.col("stock_qty") != 0, from_stock).otherwise(fallback).alias("unit_cost"))
 
 
+def stock_aging(products: DataFrame, moves: DataFrame, today: dt.date = STOCK_DAY) -> DataFrame:
+    """How long each product's stock has been lying there, and its value.
+
+    The units that came in last are taken to be those still there. Purchase receipts
+    are added up from the newest day back until they account for the stock; the last
+    day needed counts in part. Stock beyond all receipts has no date and no age.
+    """
+    stock = products.where("stock_qty > 0").select("sku", F.col("stock_qty").cast("decimal(38,3)").alias("stock")).join(
+        unit_cost_current(products), "sku")
+    days = (moves.where((F.col("doc_type") == "PO") & (F.col("direction") == 1) & (F.col("qty") > 0) & (F.col("move_date") < F.lit(today)))
+            .groupBy("sku", F.col("move_date").alias("received_on")).agg(F.sum("qty").cast("decimal(38,3)").alias("came")))
+    newer = Window.partitionBy("sku").orderBy(F.desc("received_on")).rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0).cast("decimal(38,3)")
+    known = stock.join(days.withColumn("newer", F.coalesce(F.sum("came").over(newer), none)), "sku").select(
+        "sku", "received_on", F.least("came", F.col("stock") - F.col("newer")).alias("units"), "unit_cost")
+    rest = stock.join(days.groupBy("sku").agg(F.sum("came").alias("came")), "sku", "left").select(
+        "sku", F.lit(None).cast("date").alias("received_on"), (F.col("stock") - F.coalesce("came", none)).alias("units"), "unit_cost")
+    return known.unionByName(rest).where("units > 0").select(
+        "sku", "received_on", F.datediff(F.lit(today), "received_on").alias("age_days"), F.col("units").cast("decimal(38,3)").alias("units"),
+        (F.col("units").cast("double") * F.col("unit_cost")).alias("value"))
+
+
 def purchase_price(products: DataFrame, currency: str = "USD") -> DataFrame:
     """Last purchase price of items bought in one currency."""
     return (products.where(F.trim("purchase_currency") == currency)
@@ -362,5 +387,10 @@ def run_unit_cost_current(spark: SparkSession, root: str) -> DataFrame:
     return unit_cost_current(Sources(spark, root).products)
 
 
+def run_stock_aging(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return stock_aging(src.products, src.stock_moves)
+
+
 def run_purchase_price_usd(spark: SparkSession, root: str) -> DataFrame:
     return purchase_price(Sources(spark, root).products)

@@ -43,6 +43,7 @@ CASES = {
     "net_shipments": inventory.run_net_shipments,
     "unit_cost_history": inventory.run_unit_cost_history,
     "unit_cost_current": inventory.run_unit_cost_current,
+    "stock_aging": inventory.run_stock_aging,
     "purchase_price_usd": inventory.run_purchase_price_usd,
     "first_combo_sku": planning.run_first_combo_sku,
     "bom_where_used": planning.run_bom_where_used,
