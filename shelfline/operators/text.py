@@ -30,8 +30,8 @@ HAN = r"\p{IsHan}+"
 OTHER = r"[^\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}\p{IsHan}A-Za-z\d]"
 TOKEN = "|".join([MASKED_PHONE, SKU_CODE, LATIN, NUMBER, HAN, OTHER])
 
-# Part-of-speech tags use the Academia Sinica tag names common to Chinese
-# taggers; punctuation gets the CATEGORY tags those taggers emit.
+# Words get the tags of the hand-kept word list (``shelfline.operators.tags``). Numbers
+# and punctuation get the names that Chinese taggers commonly use.
 PUNCTUATION_TAGS = {
     "，": "COMMACATEGORY", ",": "COMMACATEGORY",
     "。": "PERIODCATEGORY", ".": "PERIODCATEGORY",
@@ -46,17 +46,9 @@ PUNCTUATION_TAGS = {
     "（": "PARENTHESISCATEGORY", "）": "PARENTHESISCATEGORY",
 }
 
-# Tags of common words in store feedback; other Han words default to Na
-# (common noun). D adverb, VH stative verb, VK stative transitive verb,
-# VC action transitive verb, VD ditransitive verb, Nc place noun.
-WORD_TAGS = {
-    "很": "Dfa", "太": "Dfa", "不": "D", "會": "D",
-    "好": "VH", "快": "VH", "慢": "VH", "貴": "VH", "方便": "VH", "便宜": "VH",
-    "簡單": "VH", "滿意": "VK", "喜歡": "VK", "希望": "VK",
-    "推薦": "VC", "改善": "VC", "使用": "VC", "操作": "VC", "換": "VC", "用": "VC",
-    "洗": "VC", "送": "VD", "購": "VC", "購買": "VC",
-    "店": "Nc", "家": "Nc",
-}
+#: Tag of words that the tag table lacks.
+DEFAULT_TAG = "NOUN"
+
 
 def clean_text(c: str | Column) -> Column:
     """Remove So symbols, then trim white space of any script at both ends."""
@@ -84,19 +76,8 @@ def chunks(docs: DataFrame, key: list[str], text: str = "text") -> DataFrame:
             .withColumn("kind", token_kind(F.col("chunk"))))
 
 
-def tag(word: Column, kind: Column) -> Column:
-    """Part-of-speech tag from the token kind and the word list above."""
-    punct = F.create_map(*[F.lit(x) for kv in PUNCTUATION_TAGS.items() for x in kv])
-    words = F.create_map(*[F.lit(x) for kv in WORD_TAGS.items() for x in kv])
-    return (F.when(kind == "latin", F.lit("FW"))
-            .when(kind.isin("number", "phone"), F.lit("Neu"))
-            .when(kind == "sku", F.lit("FW"))
-            .when(kind == "han", F.coalesce(words[word], F.lit("Na")))
-            .otherwise(F.coalesce(punct[word], F.lit("WHITESPACE"))))
-
-
-def tokens(docs: DataFrame, key: list[str], lexicon: DataFrame, text: str = "text") -> DataFrame:
-    """One row per word: key, position, word, pos.
+def words(docs: DataFrame, key: list[str], lexicon: DataFrame, text: str = "text") -> DataFrame:
+    """One row per word: key, position, word, kind.
 
     Non-Han chunks are words as they are; Han runs are segmented. Positions
     number the words of each text from 0 in reading order.
@@ -108,8 +89,20 @@ def tokens(docs: DataFrame, key: list[str], lexicon: DataFrame, text: str = "tex
                                                       F.col("chunk").alias("word"), "kind")
     allw = split.select(*key, "chunk_no", "offset", "word", "kind").unionByName(rest)
     order = Window.partitionBy(*key).orderBy("chunk_no", "offset")
-    return allw.select(*key, (F.row_number().over(order) - 1).alias("position"), "word",
-                       tag(F.col("word"), F.col("kind")).alias("pos"))
+    return allw.select(*key, (F.row_number().over(order) - 1).alias("position"), "word", "kind")
+
+
+def tagged(found: DataFrame, key: list[str], tags: DataFrame) -> DataFrame:
+    """key, position, word, pos: Han and Latin words with their tag in ``tags`` (word,
+    tag), all other tokens with the tag of their kind."""
+    punct = F.create_map(*[F.lit(x) for kv in PUNCTUATION_TAGS.items() for x in kv])
+    kind = F.col("kind")
+    pos = (F.when(kind.isin("han", "latin"), F.coalesce("tag", F.lit(DEFAULT_TAG)))
+           .when(kind.isin("number", "phone"), F.lit("Neu"))
+           .when(kind == "sku", F.lit("FW"))
+           .otherwise(F.coalesce(punct[F.col("word")], F.lit("WHITESPACE"))))
+    by_word = tags.select(F.col("word").alias("_word"), "tag")
+    return found.join(by_word, F.lower("word") == F.col("_word"), "left").select(*key, "position", "word", pos.alias("pos"))
 
 
 #: Stands for a name that was cut out of a text; a private-use character.

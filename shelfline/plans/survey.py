@@ -1,10 +1,10 @@
 """Survey text jobs: cleaned answers, word tokens with tags, named entities,
 and the daily job that annotates unseen answers into two dated tables.
 
-The word list used for segmentation is learned from every cleaned answer of
-the chosen questions on each run, so it grows with the corpus and needs no
-external model. Annotation is a set of Spark joins and aggregations; see
-``shelfline.operators.text``.
+Words and their tags are learned from the cleaned answers of the chosen questions and
+a short list of tagged words, so they need no external model. The daily job keeps what
+it learned and learns again once the answers have grown by a quarter. Annotation is a
+set of Spark joins and aggregations; see ``shelfline.operators.text``.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from shelfline.operators import text
 from shelfline.operators.names import name_list, with_mentions
+from shelfline.operators.tags import learn_tags, listed_tags
 from shelfline.operators.words import learn_words
 from shelfline.session import cut_lineage, fresh_location
 from shelfline.sources import sinks
@@ -85,11 +86,18 @@ def term_trends(answers: DataFrame, lists: DataFrame) -> DataFrame:
                        (F.col("share") - F.coalesce(before, F.lit(0.0))).alias("change"))
 
 
-def answer_tokens(clean: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
-    """answer_id, position, word, pos for each cleaned answer."""
-    if lexicon is None:
-        lexicon = corpus_lexicon(clean)
-    return text.tokens(clean.select("answer_id", "text"), KEY, lexicon)
+def answer_tokens(clean: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """answer_id, position, word, pos for each cleaned answer, with words and tags
+    learned from these answers and the tags of the ``listed`` words."""
+    found = cut_lineage(text.words(clean.select("answer_id", "text"), KEY, corpus_lexicon(clean)))
+    return text.tagged(found, KEY, word_tags(found, listed))
+
+
+def word_tags(found: DataFrame, listed: DataFrame | None) -> DataFrame:
+    """(word, tag) for the words of split answers; none without listed words."""
+    if listed is None:
+        return found.sparkSession.createDataFrame([], "word string, tag string")
+    return learn_tags(found.where(F.col("kind").isin("han", "latin")), KEY, listed)
 
 
 def corpus_lexicon(clean: DataFrame) -> DataFrame:
@@ -164,18 +172,67 @@ def annotate_into(clean: DataFrame, rows_path: str, schema: T.StructType, annota
                              ["run_date"], [(run_date,)], not_null=["answer_id"])
 
 
+#: The word model is learned again when there are this many times its answers.
+GROWTH = 1.25
+
+MODEL_SCHEMA = T.StructType([
+    T.StructField("word", T.StringType(), False),
+    T.StructField("log_p", T.DoubleType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("answers", T.LongType(), False),
+    T.StructField("run_date", T.DateType(), False),
+])
+
+
+def learn_model(clean: DataFrame, listed: DataFrame) -> DataFrame:
+    """(word, log_p, tag): all words to split Han text by, and all words with a tag."""
+    lexicon = corpus_lexicon(clean)
+    found = cut_lineage(text.words(clean.select("answer_id", "text"), KEY, lexicon))
+    return lexicon.join(word_tags(found, listed), "word", "full")
+
+
+def current_model(src: Sources, path: str, run_date: dt.date) -> DataFrame:
+    """The newest word model kept at ``path`` up to ``run_date``.
+
+    A new one is learned first where there is none, or where the answers have
+    outgrown it. As that takes ever longer steps, an answer is read for learning a
+    bounded number of times on average, however many days the job runs.
+    """
+    def newest() -> tuple[DataFrame, dt.date | None, int]:
+        kept = sinks.read_partitioned(src.spark, path, MODEL_SCHEMA, ["run_date"]).where(F.col("run_date") <= F.lit(run_date))
+        last = kept.agg(F.max(F.struct("run_date", "answers")).alias("at")).first()["at"]
+        return (kept, last["run_date"], last["answers"]) if last else (kept, None, 0)
+
+    answers = src.survey_answers.count()
+    day = None
+    if sinks.path_exists(src.spark, path):
+        kept, day, learned_from = newest()
+    if day is None or answers >= GROWTH * learned_from:
+        model = learn_model(clean_answers(src.survey_answers), listed_tags(src.code_lists))
+        stamped = model.select("*", F.lit(answers).cast("long").alias("answers"), F.lit(run_date).alias("run_date"))
+        sinks.replace_partitions(stamped, path, MODEL_SCHEMA, ["run_date"], [(run_date,)], not_null=["word"])
+        kept, day, _ = newest()
+    return kept.where(F.col("run_date") == F.lit(day)).select("word", "log_p", "tag")
+
+
 def survey_text_daily(src: Sources, token_path: str, entity_path: str,
                       run_date: dt.date) -> DataFrame:
     """Annotate unseen answers into the run date's partition of both tables.
 
     Each table tracks its own annotated answers, so a failure between the
     two writes loses nothing: the next run fills the table that missed out.
-    No-op when nothing is new. Returns the run date's token rows.
+    No-op when nothing is new. The words come from the model kept beside the tokens.
+    Returns the run date's token rows.
     """
     spark = src.spark
     clean = clean_answers(src.survey_answers)
-    lexicon = corpus_lexicon(clean)
-    annotate_into(clean, token_path, TOKEN_SCHEMA, lambda todo: answer_tokens(todo, lexicon), run_date)
+
+    def tokens(todo: DataFrame) -> DataFrame:
+        model = current_model(src, token_path.rstrip("/") + "_model", run_date)
+        found = text.words(todo.select("answer_id", "text"), KEY, model.where("log_p is not null"))
+        return text.tagged(found, KEY, model.where("tag is not null"))
+
+    annotate_into(clean, token_path, TOKEN_SCHEMA, tokens, run_date)
     annotate_into(clean, entity_path, ENTITY_SCHEMA,
                   lambda todo: answer_entities(todo, src.products), run_date)
     if not sinks.path_exists(spark, token_path):
@@ -204,7 +261,8 @@ def run_survey_product_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_survey_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return answer_tokens(clean_answers(Sources(spark, root).survey_answers))
+    src = Sources(spark, root)
+    return answer_tokens(clean_answers(src.survey_answers), listed_tags(src.code_lists))
 
 
 def run_survey_entities(spark: SparkSession, root: str) -> DataFrame:
