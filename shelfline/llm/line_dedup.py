@@ -24,14 +24,15 @@ SALTS = 8
 MIN_CHARS = 40
 
 
-def _marked(docs: DataFrame) -> DataFrame:
-    """(doc, mark): the row and its identity. Joins move texts in this form and
-    split them afterwards, so that no text is moved twice."""
-    return docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("mark"))
+def _mark() -> Column:
+    """Identity of a document."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("mark")
 
 
-def _lines() -> Column:
-    return F.split("doc.text", "\n")
+def _texts(docs: DataFrame) -> DataFrame:
+    """(mark, text): each document once. All joins with texts take them in just this
+    form within one plan, so that Spark shuffles them once and reads that shuffle again."""
+    return docs.select(_mark(), "text").repartition("mark").dropDuplicates(["mark"])
 
 
 def _chunks(mean_lines: int) -> Column:
@@ -52,9 +53,9 @@ def _pairs() -> Column:
 
 
 def _spans(hashed: DataFrame, spans: Column) -> DataFrame:
-    """(doc_id, mark, start, end, hash) of the spans of two or more lines."""
+    """(mark, start, end, hash) of the spans of two or more lines."""
     return (hashed.withColumn("span", F.explode(spans)).where(F.col("span.end") - F.col("span.start") > 1)
-            .select("doc_id", "mark", "span.*", F.xxhash64(
+            .select("mark", "span.*", F.xxhash64(
                 F.slice("hashes", F.col("span.start") + 1, F.col("span.end") - F.col("span.start"))).alias("hash")))
 
 
@@ -62,13 +63,13 @@ def _repeated(spans: DataFrame) -> DataFrame:
     """The spans whose hash occurs more than once."""
     again = (spans.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
              .select("hash", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    salted = spans.withColumn("salt", F.pmod("mark", F.lit(SALTS)).cast("int"))
+    salted = spans.withColumn("salt", F.pmod(F.xxhash64("mark"), F.lit(SALTS)).cast("int"))
     return salted.join(again, ["hash", "salt"], "left_semi").drop("salt")
 
 
 def _later(spans: DataFrame, same: str) -> DataFrame:
     """The spans without the first of those that are equal in column ``same``."""
-    first = spans.groupBy(same).agg(F.min(F.struct("doc_id", "mark", "start", "end")).alias("at"))
+    first = spans.groupBy(same).agg(F.min(F.struct("mark", "start", "end")).alias("at"))
     return spans.join(first.select("at.mark", "at.start", "at.end"), ["mark", "start", "end"], "left_anti")
 
 
@@ -83,8 +84,7 @@ def drop_repeated_passages(docs: DataFrame, mean_lines: int = MEAN_LINES, min_ch
     lines all go becomes empty. Rows that repeat a doc_id and its text count as
     one document. Null ids come first.
     """
-    hashed = cut_lineage(_marked(docs).select(
-        "doc.doc_id", "mark", F.transform(_lines(), lambda x: F.xxhash64(x)).alias("hashes")))
+    hashed = cut_lineage(docs.select(_mark(), F.transform(F.split("text", "\n"), lambda x: F.xxhash64(x)).alias("hashes")))
     chunks = cut_lineage(_repeated(_spans(hashed, _chunks(mean_lines))))
     inside = _later(chunks, "hash").select("mark", F.explode(F.sequence("start", F.col("end") - 2)).alias("start"))
     pairs = _repeated(_spans(hashed, _pairs()).join(inside, ["mark", "start"], "left_anti"))
@@ -95,27 +95,30 @@ def drop_repeated_passages(docs: DataFrame, mean_lines: int = MEAN_LINES, min_ch
     # among three equal lines, the second pair shares a line with the first
     shared = F.coalesce((F.get("lines", start - 1) == F.get("lines", start))
                         & (F.get("lines", start) == F.get("lines", start + 1)), F.lit(False))
-    compared = cut_lineage(
-        _marked(docs).join(found, "mark").withColumn("lines", _lines()).withColumn("span", F.explode("spans"))
-        .select("doc.doc_id", "mark", "span.*", (start + shared.cast("int")).alias("from"),
-                F.array_join(F.slice("lines", start + 1, end - start), "\n").alias("text")))
+    texts = _texts(docs).withColumn("lines", F.split("text", "\n"))
+    compared = (texts.join(found, "mark").withColumn("span", F.explode("spans"))
+                .select("mark", "span.*", (start + shared.cast("int")).alias("from"),
+                        F.array_join(F.slice("lines", start + 1, end - start), "\n").alias("text")))
     gone = _later(compared, "text").groupBy("mark").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("from", F.col("end") - 1))))).alias("gone"))
     first = F.array_except("gone", F.transform("gone", lambda i: i + 1))
     last = F.array_except("gone", F.transform("gone", lambda i: i - 1))
-    gone = cut_lineage(gone.select("mark", F.arrays_zip(first.alias("first"), last.alias("last")).alias("passages")))
+    gone = gone.select("mark", F.arrays_zip(first.alias("first"), last.alias("last")).alias("passages"))
 
     passages = F.filter("passages", lambda p: F.length(F.array_join(
         F.slice("lines", p["first"] + 1, p["last"] - p["first"] + 1), "")) >= min_chars)
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1),
                           F.flatten(F.transform(passages, lambda p: F.sequence(p["first"], p["last"]))))
-    kept = (_marked(docs).join(gone, "mark", "left").withColumn("lines", _lines())
-            .withColumn("left", F.when(F.col("passages").isNotNull(), left))
-            .withColumn("n_lines", F.greatest(F.coalesce(F.size("lines"), F.lit(0)), F.lit(0)).cast("long")))
-    text = F.when(F.col("passages").isNull(), F.col("doc.text")).otherwise(
+    text = F.when(F.col("passages").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n"))
-    return kept.select(F.col("doc").withField("text", text).alias("doc"), "n_lines",
-                       F.when(F.col("passages").isNull(), 0).otherwise(F.col("n_lines") - F.size("left")).cast("long").alias("n_removed"))
+    kept = (texts.join(gone, "mark", "left").withColumn("left", F.when(F.col("passages").isNotNull(), left))
+            .withColumn("n_lines", F.greatest(F.coalesce(F.size("lines"), F.lit(0)), F.lit(0)).cast("long"))
+            .select("mark", text.alias("text"), "n_lines", F.when(F.col("passages").isNull(), 0)
+                    .otherwise(F.col("n_lines") - F.size("left")).cast("long").alias("n_removed")))
+    # the other columns, and rows that repeat a document, come back without moving the texts again
+    rows = docs.select(_mark(), F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    doc = F.struct(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    return rows.join(kept, "mark").select(doc.alias("doc"), "n_lines", "n_removed")
 
 
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
