@@ -1,6 +1,6 @@
 """Table sinks over plain Parquet folders.
 
-* ``overwrite`` and ``append`` are Spark's own save modes.
+* ``overwrite`` is Spark's own save mode.
 * ``replace_partitions`` replaces named partitions with static
   ``INSERT OVERWRITE ... PARTITION (...)`` statements, so a partition whose
   new content is empty really is emptied (a dynamic overwrite of an empty
@@ -30,13 +30,6 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     w.parquet(path)
 
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def check_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fail the write when a key column holds NULL; returns ``df`` unchanged.
 
