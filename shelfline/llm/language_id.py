@@ -8,7 +8,9 @@ word ends, so the phrases of a word are counted once and reused.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,8 +30,24 @@ LEXICON_LETTERS = 60_000
 MEMORY_WORDS = 80_000
 
 
-def suffix_automaton(text: str) -> list[dict[str, int]]:
-    """Transitions of the automaton that accepts exactly the text's substrings."""
+class Automaton(NamedTuple):
+    """Ways from state to state by letters, starting from state 0.
+
+    Four of five states have a single way. It is kept in ``letters`` and ``targets``,
+    which take far less memory than a mapping for every state; ``forks`` holds all ways
+    of the other states and of the first one, and None for the rest.
+    """
+
+    letters: str
+    targets: array
+    forks: list[dict[str, int] | None]
+
+
+NO_LETTER = "\ud800"  # half a surrogate pair, which no text holds
+
+
+def suffix_automaton(text: str) -> Automaton:
+    """The automaton that accepts exactly the text's substrings."""
     step, link, length, last = [{}], [-1], [0], 0
     for c in text:
         new = len(step)
@@ -54,18 +72,25 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    return step
+    one = [next(iter(ways.items()), (NO_LETTER, 0)) for ways in step]
+    return Automaton("".join(c for c, _ in one), array("i", [to for _, to in one]),
+                     [ways if len(ways) > 1 or not k else None for k, ways in enumerate(step)])
 
 
-def phrases(step: list[dict[str, int]], text: str) -> int:
+def phrases(automaton: Automaton, text: str) -> int:
     """Number of longest matches that the text is made of; a character that the
     automaton lacks is a phrase of its own."""
+    letters, targets, forks = automaton
     count = state = 0
     for c in text:
-        after = step[state].get(c)
+        ways = forks[state]
+        if ways is not None:
+            after = ways.get(c)
+        else:
+            after = targets[state] if letters[state] == c else None
         if after is None:
             count += state > 0
-            after = step[0].get(c, 0)
+            after = forks[0].get(c, 0)
             count += not after
         state = after
     return count + (state > 0)
@@ -94,8 +119,8 @@ class PhraseCounts(dict):
         packed = 0
         for part in "".join(c if c.isalpha() else " " for c in word.lower()).split():
             packed += len(part)
-            for k, step in enumerate(self.automata, 1):
-                packed += phrases(step, f" {part} ") << 40 * k
+            for k, automaton in enumerate(self.automata, 1):
+                packed += phrases(automaton, f" {part} ") << 40 * k
         return packed
 
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import held, tidy
+from shelfline.llm.tables import held, release, tidy
 from shelfline.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
@@ -117,6 +117,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, en
 
     @tidy
     def lay(frames):
+        release()
         part, total = TaskContext.get().partitionId(), 0
         for f in frames:
             ends = total + f["n"].cumsum()
@@ -132,6 +133,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, en
 
     @tidy
     def cut(frames):
+        release()
         for f in frames:
             out = []
             for doc, place, n, width, ids in zip(f["doc_id"], f["place"], f["n"], f["width"], f["ids"]):
