@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import starts_with_any, valid_phone
@@ -192,6 +192,44 @@ def voided_sales_audit(pos: DataFrame, headers: DataFrame, lines: DataFrame,
                  F.sum("amount").cast("decimal(38,3)").alias("amount")))
 
 
+def sales_restatement(pos: DataFrame, headers: DataFrame, lines: DataFrame, voids: DataFrame,
+                      months: int = 3) -> DataFrame:
+    """How each month's sales looked at the end of that month and of the next ``months``
+    ones, beside the final figure.
+
+    A line counts from the time it was loaded, for web lines together with their order,
+    until its first void. ``change`` is what was still to come.
+    """
+    def first_void(channel: str, key: list[str]) -> DataFrame:
+        return voids.where(F.col("channel") == channel).groupBy(*key).agg(F.min("voided_at").alias("removed_at"))
+
+    store = (unique_rows(pos, "pos_lines", ["amount", "loaded_at"])
+             .join(first_void("pos", POS_TXN_KEY), POS_TXN_KEY, "left")
+             .select(F.lit("store").alias("channel"), F.trunc("sale_date", "month").alias("month"),
+                     F.col("loaded_at").alias("known_at"), "removed_at", "amount"))
+    confirmed = (unique_rows(headers, "web_orders", ["order_date", "confirmed", "loaded_at"])
+                 .where(F.trim("confirmed") == "Y").select(*WEB_ORDER_KEY, "order_date", F.col("loaded_at").alias("order_loaded_at")))
+    web = (unique_rows(lines, "web_order_lines", ["external_order_no", "sku", "amount", "loaded_at"])
+           .join(confirmed, WEB_ORDER_KEY)
+           .join(first_void("web", ["external_order_no", "sku"]), ["external_order_no", "sku"], "left")
+           .select(F.lit("web").alias("channel"), F.trunc("order_date", "month").alias("month"),
+                   F.greatest("loaded_at", "order_loaded_at").alias("known_at"), "removed_at", "amount"))
+
+    def total(counts: Column) -> Column:
+        return F.coalesce(F.sum(F.when(counts, F.col("amount"))), F.lit(0)).cast("decimal(38,3)")
+
+    def as_of_closing(later: int) -> Column:
+        closing = F.add_months("month", later + 1).cast("timestamp_ntz")
+        return total((F.col("known_at") < closing) & (F.col("removed_at").isNull() | (F.col("removed_at") >= closing)))
+
+    sums = (store.unionByName(web).groupBy("channel", "month")
+            .agg(total(F.col("removed_at").isNull()).alias("final_amount"),
+                 F.array(*[as_of_closing(k) for k in range(months + 1)]).alias("amounts")))
+    return (sums.select("channel", "month", "final_amount", F.posexplode("amounts").alias("months_after", "amount"))
+            .select("channel", "month", "months_after", "amount", "final_amount",
+                    (F.col("final_amount") - F.col("amount")).cast("decimal(38,3)").alias("change")))
+
+
 AS_OF = dt.date(2024, 7, 1)
 
 
@@ -239,3 +277,8 @@ def run_bundle_explode(spark: SparkSession, root: str) -> DataFrame:
 def run_voided_sales_audit(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
     return voided_sales_audit(s.pos_lines, s.web_orders, s.web_order_lines, s.void_records)
+
+
+def run_sales_restatement(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return sales_restatement(s.pos_lines, s.web_orders, s.web_order_lines, s.void_records)

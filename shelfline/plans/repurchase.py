@@ -19,7 +19,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,6 +176,42 @@ def bgnbd_scores(rfm: DataFrame, params: dict[str, float] = BGNBD_PARAMS,
     return scored.select("phone", "expected", F.least(F.col("expected"), F.lit(1.0)).alias("score"))
 
 
+#: Starts of the quarters whose scores can be held against what customers did next.
+BACKTEST_DATES = tuple(dt.date(2022 + q // 4, q % 4 * 3 + 1, 1) for q in range(9))
+
+
+def repurchase_backtest(lines: DataFrame, dates: tuple[dt.date, ...] = BACKTEST_DATES,
+                        start: dt.date = customers.WINDOW_START, days: int = N_DAYS,
+                        params: dict[str, float] = BGNBD_PARAMS) -> DataFrame:
+    """Expected and actual share of buyers within ``days`` of each date, by score band.
+
+    A date's scores rest on earlier orders only. All dates are read from one aggregate
+    over each customer's purchase days.
+    """
+    day = F.col("order_date")
+
+    def state(date: dt.date) -> Column:
+        before, after = day < F.lit(date), day.between(F.lit(date), F.lit(date + dt.timedelta(days=days - 1)))
+        return F.struct(F.lit(date).alias("assess_date"), (F.count(F.when(before, 1)) - 1).cast("int").alias("x"),
+                        F.max(F.when(before, day)).alias("last"), F.max(after.cast("int")).alias("bought"))
+
+    visits = lines.where(day >= F.lit(start)).select("phone", "order_date").distinct()
+    past = (visits.groupBy("phone").agg(F.min("order_date").alias("first"), F.array(*map(state, dates)).alias("states"))
+            .select("first", F.explode("states").alias("s")).select("first", "s.*").where("x >= 0")
+            .select("assess_date", "bought", "x", F.datediff("last", "first").cast("double").alias("t_x"),
+                    F.datediff("assess_date", "first").cast("double").alias("T")))
+    # customers with equal histories share a score
+    alike = cut_lineage(past.groupBy("assess_date", "x", "t_x", "T")
+                        .agg(F.count("*").alias("n"), F.sum("bought").alias("buyers")))
+    scored = bgnbd.expected_purchases(alike, params["r"], params["alpha"], params["a"], params["b"], float(days))
+    score = F.least("expected", F.lit(1.0))
+    return (scored.withColumn("score", score).withColumn("band", F.least(F.floor(F.col("score") * 10), F.lit(9)).cast("int"))
+            .groupBy("assess_date", "band")
+            .agg(F.sum("n").alias("customers"), F.sum("buyers").alias("buyers"), F.sum(F.col("score") * F.col("n")).alias("total"))
+            .select("assess_date", "band", "customers", "buyers", (F.col("total") / F.col("customers")).alias("expected"),
+                    (F.col("buyers") / F.col("customers")).alias("actual")))
+
+
 def score_blend(overall: DataFrame, seasonal: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Overall score raised to the season's score where that is higher."""
     s = F.greatest(F.col("overall_score"), F.coalesce(F.col("seasonal_score"), F.col("overall_score")))
@@ -428,6 +464,10 @@ def run_bgnbd_scores(spark: SparkSession, root: str) -> DataFrame:
     return bgnbd_scores(customers.run_rfm_features(spark, root))
 
 
+def run_repurchase_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return repurchase_backtest(customers.order_rows(spark, root))
+
+
 def run_score_blend(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).blend
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from shelfline.operators import text
 from shelfline.operators.names import name_list, with_mentions
 from shelfline.operators.tags import learn_tags, listed_tags
 from shelfline.operators.words import learn_words
+from shelfline.plans import customers
 from shelfline.session import cut_lineage, fresh_location
 from shelfline.sources import sinks
 from shelfline.sources.tables import Sources
@@ -58,8 +59,8 @@ def clean_answers(answers: DataFrame, questions: tuple[str, ...] | None = QUESTI
     return cleaned.where(F.col("text") != "").distinct()
 
 
-def term_trends(answers: DataFrame, lists: DataFrame) -> DataFrame:
-    """Use of listed words per question and quarter, with the change in share.
+def listed_words(lists: DataFrame) -> tuple[DataFrame, Column]:
+    """The listed words (word, pos, found), and those that a lower-case ``text`` uses.
 
     A text is read from left to right, ignoring case: the longest listed word
     that begins at a place counts, and reading goes on behind it. One pattern
@@ -70,12 +71,17 @@ def term_trends(answers: DataFrame, lists: DataFrame) -> DataFrame:
               .agg(F.min("value").alias("pos")).withColumn("found", F.lower("word")))
     words = sorted({r["found"] for r in listed.select("found").collect()}, key=lambda w: (-len(w), w))
     pattern = "|".join(map(re.escape, words)) or "(?!)"
+    return listed, F.array_distinct(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
+
+
+def term_trends(answers: DataFrame, lists: DataFrame) -> DataFrame:
+    """Use of listed words per question and quarter, with the change in share."""
+    listed, used = listed_words(lists)
     texts = (answers.where(~text.blank("answer_text"))
              .select("answer_id", "question_id", F.trunc(F.col("answered_at").cast("date"), "quarter").alias("quarter"),
                      F.lower(text.clean_text("answer_text")).alias("text"))
              .where("text != ''").distinct())
     per_quarter = texts.groupBy("question_id", "quarter").agg(F.count("*").alias("total"))
-    used = F.array_distinct(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
     counts = (texts.select("question_id", "quarter", F.explode(used).alias("found"))
               .groupBy("question_id", "quarter", "found").agg(F.count("*").alias("answers")))
     rows = (counts.join(listed, "found").join(per_quarter, ["question_id", "quarter"])
@@ -86,6 +92,33 @@ def term_trends(answers: DataFrame, lists: DataFrame) -> DataFrame:
                        (F.col("share") - F.coalesce(before, F.lit(0.0))).alias("change"))
 
 
+def word_repurchase(answers: DataFrame, lists: DataFrame, members: DataFrame, lines: DataFrame,
+                    until: dt.date = dt.date(2024, 3, 3), days: int = 120) -> DataFrame:
+    """Listed words in customers' answers with the share of answers after which the
+    customer bought again within ``days``.
+
+    Only answers before ``until`` by members who had bought by then count. ``lift``
+    compares a word's share with that of all such answers to the question.
+    """
+    listed, used = listed_words(lists)
+    day = F.col("answered_at").cast("date")
+    texts = (answers.where(~text.blank("answer_text") & (F.col("answered_at") < F.lit(until).cast("timestamp_ntz")))
+             .select("answer_id", "question_id", "member_id", day.alias("day"), F.lower(text.clean_text("answer_text")).alias("text"))
+             .where("text != ''").distinct())
+    # a customer's purchase days are bounded by the calendar
+    visits = lines.groupBy("phone").agg(F.collect_set("order_date").alias("visits"))
+    bought = members.select("member_id", "phone").distinct().join(visits, "phone").select("member_id", "visits")
+    since = F.exists("visits", lambda v: (v > F.col("day")) & (v <= F.date_add("day", days)))
+    counted = (texts.join(bought, "member_id").where(F.array_min("visits") <= F.col("day"))
+               .select("question_id", used.alias("used"), since.cast("int").alias("again")))
+    base = counted.groupBy("question_id").agg(F.avg("again").alias("base"))
+    found = (counted.select("question_id", "again", F.explode("used").alias("found")).groupBy("question_id", "found")
+             .agg(F.count("*").alias("answers"), F.sum("again").alias("rebought"), F.avg("again").alias("share")))
+    return found.join(listed, "found").join(base, "question_id").select(
+        "question_id", "word", "answers", "rebought", "share", "base",
+        F.when(F.col("base") > 0, F.col("share") / F.col("base")).alias("lift"))
+
+
 def answer_tokens(clean: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """answer_id, position, word, pos for each cleaned answer, with words and tags
     learned from these answers and the tags of the ``listed`` words."""
@@ -255,6 +288,11 @@ def run_survey_term_trends(spark: SparkSession, root: str) -> DataFrame:
     return term_trends(src.survey_answers, src.code_lists)
 
 
+def run_survey_word_repurchase(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return word_repurchase(src.survey_answers, src.code_lists, src.members, customers.order_rows(spark, root))
+
+
 def run_survey_product_mentions(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     return product_mentions(src.survey_answers, src.products)

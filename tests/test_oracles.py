@@ -17,6 +17,7 @@ CASES = {
     "web_member_lines": orders.run_web_member_lines,
     "bundle_explode": orders.run_bundle_explode,
     "voided_sales_audit": orders.run_voided_sales_audit,
+    "sales_restatement": orders.run_sales_restatement,
     "rfm_features": customers.run_rfm_features,
     "rfm_seasonal": customers.run_rfm_seasonal,
     "overdue_repeat_buyers": customers.run_overdue_repeat_buyers,

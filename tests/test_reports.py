@@ -162,3 +162,33 @@ def test_longest_listed_word_counts_once_per_answer(spark):
     assert {(r.question_id, r.quarter.month, r.word): (r.pos, r.answers, r.share, r.change) for r in got} == {
         ("q", 4, "A"): ("x", 1, 0.5, 0.5), ("q", 4, "aB"): ("y", 1, 0.5, 0.5), ("q", 4, "c+"): ("z", 1, 0.5, 0.5),
         ("q", 7, "A"): ("x", 1, 1, 0.5), ("q", 7, "aB"): ("y", 1, 1, 0.5), ("q", 10, "A"): ("x", 1, 1, 0)}
+
+
+def test_backtest_agrees_with_scores_of_each_date(spark):
+    first = dt.date(2022, 1, 1)
+    rows = [(f"c{k % 40}", first + dt.timedelta(days=(k * k * 7 + k) % 500), D(1), D(1), "web") for k in range(160)]
+    lines = spark.createDataFrame(rows, "phone string, order_date date, amount decimal(18,3), quantity decimal(18,3), channel string")
+    dates = (dt.date(2022, 4, 1), dt.date(2023, 1, 1))
+    want = {}
+    for date in dates:
+        buyers = {p for p, day, *_ in rows if date <= day < date + dt.timedelta(days=120)}
+        for r in repurchase.bgnbd_scores(customers.rfm(lines, assess=date)).collect():
+            want.setdefault((date, min(int(r.score * 10), 9)), []).append((r.score, r.phone in buyers))
+    got = repurchase.repurchase_backtest(lines, dates).collect()
+    assert {(r.assess_date, r.band): (r.customers, r.buyers) for r in got} == {k: (len(v), sum(b for _, b in v)) for k, v in want.items()}
+    for r in got:
+        scores = [s for s, _ in want[r.assess_date, r.band]]
+        assert r.expected == pytest.approx(sum(scores) / len(scores)) and r.actual == r.buyers / r.customers
+
+
+def test_words_of_customers_who_buy_again(spark):
+    lists = listed(spark, ("word", "Good", "", "x"), ("word", "bad", "", "y"))
+    day = dt.datetime(2024, 1, 10, 23)
+    said = [(1, 1, "good, good", day), (1, 1, "good, good", day), (2, 2, "bad", day), (3, 2, "GOOD", day), (4, 3, "good", day),
+            (5, None, "good", day), (6, 1, "bad", dt.datetime(2024, 3, 3)), (7, 1, "neither", day), (8, 4, "bad", day)]
+    answers = spark.createDataFrame([(k, "q", m, t, at, at) for k, m, t, at in said], tables.SCHEMAS["survey_answers"])
+    members = spark.createDataFrame([(1, "p1"), (2, "p2"), (3, "p3"), (4, None)], "member_id long, phone string")
+    lines = spark.createDataFrame([("p1", dt.date(2024, 1, 10)), ("p1", dt.date(2024, 5, 9)), ("p2", dt.date(2023, 1, 1)),
+                                   ("p2", dt.date(2024, 5, 10)), ("p3", dt.date(2024, 1, 11))], "phone string, order_date date")
+    got = survey.word_repurchase(answers, lists, members, lines).collect()
+    assert {r.word: tuple(r)[2:] for r in got} == {"Good": (2, 1, 0.5, 0.5, 1.0), "bad": (1, 0, 0.0, 0.5, 0.0)}
