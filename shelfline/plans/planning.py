@@ -9,12 +9,14 @@ computed for all skus, or all combos, at once by the frontier joins in
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators import bom as bomops
-from shelfline.plans import inventory
+from shelfline.plans import inventory, series
+from shelfline.sources.grids import import_sheets
 from shelfline.sources.tables import Sources
 
 QTY = "decimal(38,9)"
@@ -170,8 +172,65 @@ def supply_shortfall(bom: DataFrame, products: DataFrame, loads: DataFrame) -> D
         F.round(left, 3).alias("remaining"), F.round(F.greatest(-left, F.lit(0.0)), 3).alias("shortfall"))
 
 
+#: Rows of planners' sheets that can be held against what happened.
+COMPARED = ("Factory order", "Store sales", "Web sales", "Sent to others")
+
+
+def sent_to_others(transfers: DataFrame, products: DataFrame, depts: tuple[str, ...] = ("1", "2", "3")) -> DataFrame:
+    """sku, month and quantity sent from each product's own department to the others,
+    net of what came back. The shared hub sends for every department; a month with
+    nothing but goods sent back is left out."""
+    own = F.col("dept_code")
+
+    def sender(c: str) -> Column:
+        return (F.col(c) == inventory.HUB_WAREHOUSE) | (inventory.warehouse_dept(c) == own)
+
+    def receiver(c: str) -> Column:
+        return ~sender(c) & inventory.warehouse_dept(c).isin(*depts)
+
+    sent = F.sum(F.when((F.col("doc_type") == "TF") & sender("from_wh") & receiver("to_wh"), F.col("qty")))
+    back = F.sum(F.when((F.col("doc_type") == "TB") & receiver("from_wh") & sender("to_wh"), F.col("qty")))
+    return (transfers.where(inventory.confirmed()).join(products.select("sku", "dept_code"), "sku")
+            .groupBy("sku", F.trunc("doc_date", "month").alias("month"))
+            .agg((sent - F.coalesce(back, F.lit(0))).alias("qty")).where("qty is not null"))
+
+
+def monthly_actuals(src: Sources) -> DataFrame:
+    """(measure, sku, month, qty) under the names that planners give these rows."""
+    ordered = src.stock_moves.where(F.col("doc_type").isin("PO", "PR")).select(
+        "sku", F.trunc("move_date", "month").alias("month"), (F.col("qty") * F.col("direction")).alias("qty"))
+    found = {"Factory order": ordered, "Store sales": series.store_quantities(src), "Web sales": series.web_quantities(src),
+             "Sent to others": sent_to_others(src.transfer_lines, src.products)}
+    parts = [rows.groupBy("sku", "month").agg(F.sum("qty").cast("decimal(38,3)").alias("qty")).withColumn("measure", F.lit(measure))
+             for measure, rows in found.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def plan_vs_actual(planned: DataFrame, actuals: DataFrame, end: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Planned cells of months before ``end`` beside what happened.
+
+    A cell can plan several skus joined by slashes, whose figures add up. Nothing found
+    is 0; a cell without a product has no actual figure. Only measures that ``actuals``
+    can hold belong in ``planned``.
+    """
+    key = ["sheet_id", "row_no", "product", "measure", "month", "value"]
+    skus = F.array_distinct(F.transform(F.split("product", "/"), lambda s: F.trim(s)))
+    total = F.coalesce(F.sum("qty"), F.lit(0)).cast("decimal(38,3)")
+    return (planned.where(F.col("month") < F.lit(end)).select(*key, F.explode_outer(skus).alias("sku"))
+            .join(actuals, ["sku", "measure", "month"], "left").groupBy(*key).agg(total.alias("total"))
+            .withColumn("actual", F.when(F.col("product").isNotNull(), F.col("total")))
+            .select("sheet_id", "row_no", "product", "measure", "month", F.col("value").alias("planned"), "actual",
+                    F.round(F.col("value") - F.col("actual").cast("double"), 3).alias("difference")))
+
+
 # Entry points over a folder of source tables.
 
+def run_plan_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    values, _ = import_sheets(src.planning_sheets)
+    return plan_vs_actual(values.where(F.col("measure").isin(*COMPARED)), monthly_actuals(src))
+
+
 def run_first_combo_sku(spark: SparkSession, root: str) -> DataFrame:
     return first_combo_sku(Sources(spark, root).planner_loads)
 

@@ -32,21 +32,29 @@ def last_complete_month(as_of: dt.date) -> dt.date:
     return (first - dt.timedelta(days=1)).replace(day=1)
 
 
+def store_quantities(src: Sources) -> DataFrame:
+    """sku, month and quantity of every unvoided store line, returns being negative."""
+    return (unique_rows(src.pos_lines, "pos_lines", ["sku", "qty"])
+            .join(pos_voids(src.void_records), POS_TXN_KEY, "left_anti")
+            .select("sku", F.trunc("sale_date", "month").alias("month"), "qty"))
+
+
+def web_quantities(src: Sources) -> DataFrame:
+    """sku, month and quantity of every unvoided line of a confirmed web order."""
+    headers = (unique_rows(src.web_orders, "web_orders", ["order_date", "confirmed"]).where(F.trim("confirmed") == "Y")
+               .select(*WEB_ORDER_KEY, "order_date"))
+    return (unique_rows(src.web_order_lines, "web_order_lines",
+                        ["sku", "qty", "qty_extra", "external_order_no"]).join(headers, WEB_ORDER_KEY, "inner")
+            .join(web_voids(src.void_records), ["external_order_no", "sku"], "left_anti")
+            .select("sku", F.trunc("order_date", "month").alias("month"),
+                    web_quantity().alias("qty")))
+
+
 def monthly_sales_panel(src: Sources, as_of: dt.date = AS_OF, dept: str = "3") -> DataFrame:
     """Net monthly quantity per department sku, gap-free to the last complete month."""
     last = last_complete_month(as_of)
-    store = (unique_rows(src.pos_lines, "pos_lines", ["sku", "qty"])
-             .join(pos_voids(src.void_records), POS_TXN_KEY, "left_anti")
-             .select("sku", F.trunc("sale_date", "month").alias("month"), "qty"))
-    headers = (unique_rows(src.web_orders, "web_orders", ["order_date", "confirmed"]).where(F.trim("confirmed") == "Y")
-               .select(*WEB_ORDER_KEY, "order_date"))
-    web = (unique_rows(src.web_order_lines, "web_order_lines",
-                       ["sku", "qty", "qty_extra", "external_order_no"]).join(headers, WEB_ORDER_KEY, "inner")
-           .join(web_voids(src.void_records), ["external_order_no", "sku"], "left_anti")
-           .select("sku", F.trunc("order_date", "month").alias("month"),
-                   web_quantity().alias("qty")))
     skus = src.products.where(F.col("dept_code") == dept).select("sku")
-    monthly = (store.unionByName(web).where(F.col("month") <= F.lit(last))
+    monthly = (store_quantities(src).unionByName(web_quantities(src)).where(F.col("month") <= F.lit(last))
                .join(skus, "sku", "left_semi")
                .groupBy("sku", "month").agg(F.sum("qty").alias("qty")))
     spine = (monthly.groupBy("sku").agg(F.min("month").alias("_first"))

@@ -192,3 +192,27 @@ def test_words_of_customers_who_buy_again(spark):
                                    ("p2", dt.date(2024, 5, 10)), ("p3", dt.date(2024, 1, 11))], "phone string, order_date date")
     got = survey.word_repurchase(answers, lists, members, lines).collect()
     assert {r.word: tuple(r)[2:] for r in got} == {"Good": (2, 1, 0.5, 0.5, 1.0), "bad": (1, 0, 0.0, 0.5, 0.0)}
+
+
+def test_plans_beside_what_happened(spark, tmp_path):
+    may, web = dt.date(2024, 5, 7), dt.datetime(2024, 5, 7)
+    rows = {
+        "products": [{"sku": "p", "dept_code": "1"}, {"sku": "q", "dept_code": "2"}],
+        "stock_moves": [{"sku": "p", "move_date": may, "doc_type": t, "direction": s, "qty": D(q)} for t, s, q in (("PO", 1, 9), ("PR", -1, 2), ("SO", -1, 5))],
+        "pos_lines": [{"sale_date": may, "store_code": "s", "till_no": "t", "txn_no": n, "line_no": 1, "sku": k, "qty": D(q)}
+                      for n, k, q in (("1", "p", 3), ("1", "p", 3), ("2", "q", -1), ("3", "q", 50))],
+        "void_records": [{"channel": "pos", "sale_date": may, "store_code": "s", "till_no": "t", "txn_no": "3", "voided_at": web}],
+        "web_orders": [{"order_no": "o", "order_type": "SO", "order_date": may, "confirmed": "Y "}],
+        "web_order_lines": [{"order_no": "o", "order_type": "SO", "line_no": 1, "sku": "q", "qty": D(4), "qty_extra": D(1)}],
+        "transfer_lines": [{"doc_type": t, "doc_date": may, "confirmed": "y", "sku": k, "from_wh": a, "to_wh": b, "qty": D(q)} for t, k, a, b, q in (
+            ("TF", "p", "AAA1", "AAA2", 8), ("TB", "p", "AAA2", "HQ90", 3), ("TF", "p", "AAA2", "AAA1", 70), ("TF", "q", "HQ90", "AAA1", 6), ("TB", "q", "AAA2", "AAA1", 9))],
+    }
+    for name, found in rows.items():
+        schema = tables.SCHEMAS[name]
+        spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in found], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    start = may.replace(day=1)
+    cells = [("p", "Factory order", 10.0), ("p / q/p", "Store sales", 2.5), ("q", "Web sales", 5.0), ("p", "Web sales", 1.0), ("p/q", "Sent to others", 0.0), (None, "Web sales", 1.0)]
+    planned = spark.createDataFrame([(1, k, p, m, start, v) for k, (p, m, v) in enumerate(cells)] + [(1, 9, "p", "Web sales", dt.date(2024, 7, 1), 1.0)],
+                                    "sheet_id long, row_no int, product string, measure string, month date, value double")
+    got = planning.plan_vs_actual(planned, planning.monthly_actuals(tables.Sources(spark, str(tmp_path)))).orderBy("row_no").collect()
+    assert [(r.actual, r.difference) for r in got] == [(7, 3), (2, 0.5), (5, 0), (0, 1), (11, -11), (None, None)]
