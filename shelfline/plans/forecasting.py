@@ -4,8 +4,8 @@ post-processing (clamp, smoothing, bands), backtests against planners and the
 versioned forecast table.
 
 One model serves every series: the six horizons are stacked into rows with
-the horizon as a feature, so a single MLlib fit replaces six. Forecasting a
-block is one ``transform`` over all series at once. Per-series state is a
+the horizon as a feature, so a single fit replaces six. Forecasting a
+block is one pass over all series at once. Per-series state is a
 bounded array (the latest 12 values), never a loop on the driver.
 """
 
@@ -13,13 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfline.operators import boosting
 from shelfline.operators.models import fit_once
 from shelfline.functions.columns import month_gap
 from shelfline.plans import series
@@ -191,39 +189,24 @@ def stack_horizons(rows: DataFrame, horizons: int = H) -> DataFrame:
                     F.col("_t.label").alias("label")))
 
 
-def _fit_trees(rows: DataFrame, trees: int, seed: int, depth: int, step: float) -> PipelineModel:
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=depth, stepSize=step, seed=seed)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), gbt]).fit(rows)
-
-
-def fit_past_best(rows: DataFrame, check: DataFrame, max_trees: int = 400, seed: int = 12, depth: int = 5,
-                  step: float = 0.1, patience: int = 20) -> tuple[PipelineModel, int]:
-    """A model trained on ``rows`` until the error on ``check`` hasn't improved for
+def fit_past_best(train: DataFrame, max_trees: int = 400, depth: int = 5, step: float = 0.1,
+                  patience: int = 20) -> tuple[boosting.Trees, int]:
+    """A model trained until the error on the holdout rows hasn't improved for
     ``patience`` rounds or ``max_trees`` is reached, and its best round.
 
-    Trees are added in runs of doubling length.
+    Without holdout rows all trees are kept.
     """
-    trees = min(max_trees, 2 * patience)
-    while True:
-        model = _fit_trees(rows, trees, seed, depth, step)
-        assembler, gbt = model.stages
-        best = stopping_round(gbt.evaluateEachIteration(assembler.transform(check), "squared"), patience)
-        if best + patience <= trees or trees == max_trees:
-            return model, best
-        trees = min(max_trees, 2 * trees)
-
-
-def fit_forecast_model(train: DataFrame, max_trees: int = 400, seed: int = 12,
-                       depth: int = 5, step: float = 0.1,
-                       validation_col: str | None = "holdout", patience: int = 20) -> PipelineModel:
+    rows = train.withColumn("_held", F.col("holdout").cast("int"))
+    model, = boosting.fit(rows, FEATURES, [boosting.Growth(step, 1)], max_trees, depth, fold="_held", patience=patience)
+    return model, stopping_round(model.errors, patience) if model.errors else max_trees
+
+
+def fit_forecast_model(train: DataFrame, max_trees: int = 400, depth: int = 5, step: float = 0.1,
+                       patience: int = 20) -> boosting.Trees:
     """Fit the pooled regressor, with as many trees as suit the holdout rows: those
     up to the round with the least error there."""
-    held = train.where(F.col(validation_col)) if validation_col else None
-    if held is None or held.isEmpty():
-        return _fit_trees(train, max_trees, seed, depth, step)
-    rows = train.where(~F.col(validation_col))
-    model, best = fit_past_best(rows, cut_lineage(held), max_trees, seed, depth, step, patience)
-    return model if best == model.stages[-1].getNumTrees else _fit_trees(rows, best, seed, depth, step)
+    model, best = fit_past_best(train, max_trees, depth, step, patience)
+    return model.first(best)
 
 
 def learning_curve(train: DataFrame, max_trees: int = 400, patience: int = 20) -> DataFrame:
@@ -233,19 +216,16 @@ def learning_curve(train: DataFrame, max_trees: int = 400, patience: int = 20) -
     at the end ask for more trees; a wide gap between best and last round shows how
     fast the model overfits. Without holdout rows there is no curve.
     """
-    spark, held = train.sparkSession, cut_lineage(train.where("holdout"))
-    out = []
-    if not held.isEmpty():
-        model, best = fit_past_best(train.where("not holdout"), held, max_trees, patience=patience)
-        assembler, gbt = model.stages
-        for (horizon,) in sorted(held.select(F.col("horizon").cast("int")).distinct().collect()):
-            own = assembler.transform(held.where(F.col("horizon") == horizon))
-            absolute, squared = (gbt.evaluateEachIteration(own, loss) for loss in ("absolute", "squared"))
-            out += [(k, horizon, mae, mse ** 0.5, k == best) for k, (mae, mse) in enumerate(zip(absolute, squared), 1)]
-    return spark.createDataFrame(out, "round int, horizon int, mae double, rmse double, kept boolean")
-
-
-def fit_pooled(train: DataFrame, max_trees: int = 400) -> PipelineModel:
+    held = train.where("holdout")
+    if held.isEmpty():
+        return train.sparkSession.createDataFrame([], "round int, horizon int, mae double, rmse double, kept boolean")
+    model, best = fit_past_best(train, max_trees, patience=patience)
+    return model.errors_by_round(held, "horizon").select(
+        F.col("round").cast("int").alias("round"), F.col("horizon").cast("int").alias("horizon"), "mae", "rmse",
+        (F.col("round") == best).alias("kept"))
+
+
+def fit_pooled(train: DataFrame, max_trees: int = 400) -> boosting.Trees:
     """The regressor for these rows, fitted once in a session."""
     return fit_once(f"forecast {max_trees}", train, lambda rows: fit_forecast_model(rows, max_trees=max_trees))
 
@@ -267,19 +247,17 @@ def model_training_rows(panel: DataFrame) -> DataFrame:
     return stack_horizons(sup.join(split, ["sku", "origin"]))
 
 
-def holdout_errors(model: PipelineModel, stacked: DataFrame) -> DataFrame:
+def holdout_errors(model: boosting.Trees, stacked: DataFrame) -> DataFrame:
     """Holdout MAE and RMSE per horizon of a fitted model."""
-    pred = model.transform(stacked.where(F.col("holdout")))
+    pred = stacked.where(F.col("holdout")).withColumn("prediction", model.predict())
     r = F.col("label") - F.col("prediction")
     return (pred.groupBy(F.col("horizon").cast("int").alias("horizon"))
             .agg(F.avg(F.abs(r)).alias("mae"), F.sqrt(F.avg(r * r)).alias("rmse"),
                  F.count(F.lit(1)).alias("n_rows")))
 
 
-def save_model(model: PipelineModel, root: str, version: dt.date) -> str:
-    path = f"{root}/version={version.isoformat()}"
-    model.write().overwrite().save(path)
-    return path
+def model_path(root: str, version: dt.date) -> str:
+    return f"{root}/version={version.isoformat()}"
 
 
 def latest_lags(panel: DataFrame, lags: int = L) -> DataFrame:
@@ -291,16 +269,15 @@ def latest_lags(panel: DataFrame, lags: int = L) -> DataFrame:
     return g.select("sku", F.transform("_t", lambda x: x["v"]).alias("lags"), "last_month")
 
 
-def predict_block(model: PipelineModel, state: DataFrame, horizons: int = H) -> DataFrame:
+def predict_block(model: boosting.Trees, state: DataFrame, horizons: int = H) -> DataFrame:
     """Predict ``horizons`` values per sku from its ``lags`` array (newest first)."""
     rows = state.select("sku", "lags", *[F.col("lags")[i - 1].alias(f"lag_{i}") for i in range(1, L + 1)],
                         F.explode(F.sequence(F.lit(1), F.lit(horizons))).alias("h"))
     rows = rows.withColumn("horizon", F.col("h").cast("double"))
-    pred = model.transform(rows)
-    return pred.select("sku", "h", F.col("prediction").alias("value"))
+    return rows.select("sku", "h", model.predict().alias("value"))
 
 
-def forecast_recursive(panel: DataFrame, model: PipelineModel, skus: DataFrame,
+def forecast_recursive(panel: DataFrame, model: boosting.Trees, skus: DataFrame,
                        start: dt.date = FORECAST_START, blocks: int = BLOCKS,
                        horizons: int = H, smooth_weight: float = 0.8) -> DataFrame:
     """Block-recursive forecast: each block's clamped predictions become lags.
@@ -371,7 +348,7 @@ def routing(panel: DataFrame, products: DataFrame, min_months: int = L + H) -> D
     return j.select("sku", method.alias("method"), "mean_qty")
 
 
-def forecast_route(panel: DataFrame, products: DataFrame, model: PipelineModel,
+def forecast_route(panel: DataFrame, products: DataFrame, model: boosting.Trees,
                    start: dt.date = FORECAST_START, steps: int = BLOCKS * H) -> DataFrame:
     """One 12-month table: each sku forecast by the method its route selects."""
     route = cut_lineage(routing(panel, products))
@@ -393,7 +370,7 @@ def forecast_route(panel: DataFrame, products: DataFrame, model: PipelineModel,
 # Sequence regressor -------------------------------------------------------
 
 def forecast_sequence(panel: DataFrame, window: int = L, steps: int = 12,
-                      start: dt.date = FORECAST_START, trees: int = 30, seed: int = 12) -> DataFrame:
+                      start: dt.date = FORECAST_START, trees: int = 30) -> DataFrame:
     """Weighted one-step regressor on scaled windows, applied recursively.
 
     Each series is min-max scaled; every month with ``window`` earlier months
@@ -408,9 +385,7 @@ def forecast_sequence(panel: DataFrame, window: int = L, steps: int = 12,
              .select("sku", *[F.col("inputs")[window - i].alias(f"lag_{i}") for i in range(1, window + 1)],
                      F.col("targets")[0].alias("label"), "year_weight"))
     cols = [f"lag_{i}" for i in range(1, window + 1)]
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="year_weight",
-                       maxIter=trees, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"), gbt]).fit(train)
+    model, = boosting.fit(cut_lineage(train), cols, [boosting.Growth(0.1)], trees, depth=4, weight="year_weight")
     bounds = scaled.groupBy("sku").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
     tail = series.series_tail(scaled.select("sku", "month", "qty"), window)
     state = (tail.groupBy("sku").agg(F.sort_array(F.collect_list(F.struct("rank", "qty"))).alias("_t"))
@@ -418,7 +393,7 @@ def forecast_sequence(panel: DataFrame, window: int = L, steps: int = 12,
     out = None
     for k in range(1, steps + 1):
         rows = state.select("sku", "lags", *[F.col("lags")[i - 1].alias(f"lag_{i}") for i in range(1, window + 1)])
-        pred = cut_lineage(model.transform(rows).select("sku", "lags", F.col("prediction").alias("p")))
+        pred = cut_lineage(rows.select("sku", "lags", model.predict().alias("p")))
         step = pred.select("sku", F.lit(k).alias("gap"), "p")
         out = step if out is None else out.unionByName(step)
         state = pred.select("sku", F.slice(F.concat(F.array("p"), "lags"), 1, window).alias("lags"))
@@ -430,7 +405,7 @@ def forecast_sequence(panel: DataFrame, window: int = L, steps: int = 12,
 
 # Monthly run --------------------------------------------------------------
 
-def backtest_model_values(panel: DataFrame, model: PipelineModel, origin: dt.date) -> DataFrame:
+def backtest_model_values(panel: DataFrame, model: boosting.Trees, origin: dt.date) -> DataFrame:
     """Model forecasts of the months from ``origin`` made from the 12 months before it."""
     hist = panel.where(F.col("month") < F.lit(origin))
     state = latest_lags(hist).where(F.size("lags") == L).select("sku", "lags")
@@ -453,7 +428,7 @@ def demand_forecast_run(src: Sources, out_root: str, version: dt.date = FORECAST
         raise ValueError("no series is long enough for the forecast model")
     stacked = cut_lineage(model_training_rows(panel))
     model = fit_pooled(stacked, max_trees)
-    save_model(model, f"{out_root}/models", version)
+    model.save(src.spark, model_path(f"{out_root}/models", version))
     drift = series.feature_drift(series.supervised_panel(panel))
     routed = forecast_route(panel, src.products, model, version)
     bands = forecast_bands(routed)
@@ -482,7 +457,7 @@ def fitted(spark: SparkSession, root: str, max_trees: int = 400):
 
 def run_forecast_model_fit(spark: SparkSession, root: str) -> DataFrame:
     _, stacked, model = fitted(spark, root)
-    save_model(model, fresh_location(spark, "forecast_models"), FORECAST_START)
+    model.save(spark, model_path(fresh_location(spark, "forecast_models"), FORECAST_START))
     return holdout_errors(model, stacked)
 
 
