@@ -164,6 +164,20 @@ def seat_all(words: DataFrame, passes: int = 2) -> Restaurants:
     return model
 
 
+def by_context(known: DataFrame, back: np.ndarray) -> DataFrame:
+    """(word, seen, chances): each word's log10 probability in every context, as 256
+    packed floats. That is a fixed size for a word, however many contexts it has."""
+    def run(batches):
+        for b in batches:
+            shared, contexts, chances = (b.column(c) for c in ("shared", "contexts", "chances"))
+            chance = shared.flatten().to_numpy().reshape(-1, SAMPLES).astype(np.float32) @ (back / SAMPLES).astype(np.float32)
+            row = np.repeat(np.arange(len(chance)), np.diff(contexts.offsets.to_numpy()))
+            chance[row, contexts.flatten().to_numpy()] = chances.flatten().to_numpy()
+            packed = pa.array([x.tobytes() for x in np.log10(chance)], pa.binary())
+            yield pa.RecordBatch.from_arrays([b.column("word"), b.column("seen"), packed], ["word", "seen", "chances"])
+    return known.mapInArrow(run, "word binary, seen long, chances binary")
+
+
 def score(docs: DataFrame, learned: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row
     of ``docs``, with a model of the texts in ``learned``.
@@ -192,15 +206,11 @@ def score(docs: DataFrame, learned: DataFrame) -> DataFrame:
                 ["word", "seen", "shared", "contexts", "chances"])
 
     known = words.mapInArrow(table, "word binary, seen long, shared array<double>, contexts array<long>, chances array<double>")
-    top = known.orderBy(F.desc("seen"), "word").limit(SHARED_WORDS).toPandas()
-    chance = (np.stack(top["shared"].to_numpy()).astype(np.float32) @ (back / SAMPLES).astype(np.float32)
-              if len(top) else np.ones((0, CONTEXTS), np.float32))
-    if len(top):
-        row = np.repeat(np.arange(len(top)), top["contexts"].map(len))
-        chance[row, np.concatenate(top["contexts"].to_numpy())] = np.concatenate(top["chances"].to_numpy())
-    shared = spark.sparkContext.broadcast((list(top["word"]), np.log10(chance, out=chance),
-                                           np.log10((top["seen"].to_numpy(float) + 0.5) / floor)))
-    del top, chance
+    top = by_context(known.orderBy(F.desc("seen"), "word").limit(SHARED_WORDS), back).toArrow()
+    shared = spark.sparkContext.broadcast((
+        top.column("word").to_pylist(), np.frombuffer(b"".join(top.column("chances").to_pylist()), np.float32).reshape(-1, CONTEXTS),
+        np.log10((top.column("seen").to_numpy().astype(float) + 0.5) / floor)))
+    del top
 
     def run(frames):
         frequent, log_chance, log_base = shared.value

@@ -103,3 +103,13 @@ def test_a_context_s_probabilities_sum_to_one():
     everywhere = shared @ model.back_off() / lm_scoring.SAMPLES
     everywhere[np.repeat(np.arange(200), sizes), context] = direct
     assert np.allclose(everywhere[:, :6].sum(axis=0) + model.unseen()[:6], 1)
+
+
+def test_a_frequent_word_has_a_fixed_size(spark):
+    every = list(range(lm_scoring.CONTEXTS))
+    known = spark.createDataFrame([(b"a", 9, [0.5, 0.5], every, [0.1] * len(every)), (b"b", 1, [0.5, 0.5], [7], [0.1])],
+                                  "word binary, seen long, shared array<double>, contexts array<long>, chances array<double>")
+    back = np.full((lm_scoring.SAMPLES, lm_scoring.CONTEXTS), 0.02)
+    rows = {bytes(r.word): np.frombuffer(r.chances, np.float32) for r in lm_scoring.by_context(known, back).collect()}
+    assert [len(x) for x in rows.values()] == [lm_scoring.CONTEXTS] * 2
+    assert np.allclose(rows[b"a"], -1) and np.allclose(rows[b"b"], np.where(np.arange(lm_scoring.CONTEXTS) == 7, -1, -2))
