@@ -26,6 +26,19 @@ def test_classifier_recovers_planted_signal(spark):
     assert max(r.auc_mean for r in report) > 0.9
 
 
+def test_folds_leave_rows_spread_over_all_tasks(spark):
+    rows = spark.range(0, 6000, 1, 6).select("id", (F.col("id") % 10 == 0).cast("int").alias("label"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for rows too many to be sent to every task
+    try:
+        folds = repurchase.with_folds(rows, ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len({r.task for r in folds}) == 6 and len(folds) == 6000
+    for label, n in ((0, 5400), (1, 600)):
+        assert sum(r.fold for r in folds if r.label == label) == pytest.approx(n / 2, abs=1)
+
+
 @pytest.fixture(scope="module")
 def run(spark):
     return repurchase._run(spark, root_of("sf0.01"))
