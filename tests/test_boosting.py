@@ -36,3 +36,29 @@ def test_growth_ends_without_improvement(rows):
     noisy = rows.withColumn("label", F.when(F.col("fold") == 0, F.col("label")).otherwise(F.lit(3.0)))
     model, = boosting.fit(noisy, ["x", "gaps"], [boosting.Growth(0.1, 1)], 50, 2, fold="fold", patience=4)
     assert len(model.value) == len(model.errors) == int(np.argmin(model.errors)) + 1 + 4
+
+
+def test_sums_equal_those_of_single_rows(spark):
+    """Three features and weights: the first tree splits where a search over all rows does."""
+    data = [(float(k % 5), float(k % 7), float(k % 11), float(k * k % 13), float(k % 3 + 1)) for k in range(700)]
+    names = ["a", "b", "c"]
+    rows = spark.createDataFrame(data, "a double, b double, c double, label double, w double").repartition(3)
+    x = np.array(data)
+    for weight in (None, "w"):
+        w = x[:, 4] if weight else np.ones(len(x))
+
+        def left_over(f, cut):
+            sides = [(x[:, 3][s], w[s]) for s in (x[:, f] <= cut, x[:, f] > cut)]
+            return sum((v * (y - np.average(y, weights=v)) ** 2).sum() for y, v in sides)
+        best = min((left_over(f, cut), f, cut) for f in range(3) for cut in np.unique(x[:, f])[:-1])
+        model, = boosting.fit(rows, names, [boosting.Growth(0.1)], 1, 1, weight=weight)
+        assert (model.feature[0, 0], model.cut[0, 0]) == best[1:]
+        right = x[:, best[1]] > best[2]
+        assert np.allclose(model.value[0], [np.average(x[:, 3][s], weights=w[s]) for s in (~right, right)])
+
+
+def test_rows_are_worked_on_in_large_blocks(spark):
+    rows = spark.range(0, 60_000, 1, 1).select(
+        F.col("id").cast("double").alias("x"), F.lit(1.0).alias("_label"), F.lit(0).alias("_fold"))
+    sizes = boosting._blocks(rows, ["x"], [np.arange(5.0)], 1, 1).map(lambda b: len(b.label)).collect()
+    assert sum(sizes) == 60_000 and max(sizes) >= boosting.BLOCK_ROWS
