@@ -1,181 +1,199 @@
 """Text probabilities from a hierarchical Pitman-Yor language model.
 
-Each context, the last byte of the word before, is a restaurant whose customers
-are the words seen there. Customers sit at tables by the Chinese restaurant
-process, and each table sends one customer to the restaurant that all contexts
-share, whose own new tables are words never seen. Seatings are Gibbs samples,
-and probabilities are averaged over them.
-
-A word's counts in all contexts are one row, so a sweep is a pass over words
-without a shuffle; only the contexts' totals are summed up. For scoring, the
-most frequent words go to every task as a table of bounded size, and the other
-tokens are joined with the rest of the words.
+Each word is a restaurant whose customers are the words that follow it. Customers sit
+at tables by the Chinese restaurant process, and each table sends one customer to the
+restaurant that all words share, whose own new tables are words never seen. Seatings
+are Gibbs samples, and tables are averaged over them.
+
+Pairs of words, their counts and tables are Spark tables. A text is first scored as if
+all its pairs were new, which takes one figure for each word. A join then adds what each
+pair gains by having been seen. Tasks hold the figures of frequent words; those of other
+words are joined.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.language_id import held_out
-from shelfline.session import cut_lineage
+from shelfline.llm.tables import release, stored, tidy
 
 STRENGTH = 1.0
-BURN_IN, SAMPLES = 3, 2
-CONTEXTS = 256
+SWEEPS, SAMPLES = 2, 2
 #: Frequent words that every task holds. The others are joined.
-SHARED_WORDS = 50_000
+SHARED_WORDS = 1 << 19
+#: Words outside that table have numbers from here on.
+OTHERS = 1 << 62
+#: Characters of text that are split into words at once.
+PART_CHARS = 1 << 22
 END = b""
+#: In place of the word before, marks rows about a text and about a single word.
+TEXT, SINGLE = -1, -2
 
 
 def tokens(texts) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """(distinct words, word number and context of every token in order, tokens
+    """(distinct words, number of every token's word and of the word before it, tokens
     of each text). The end after each text is the empty word, as is the start."""
     number: dict[bytes, int] = defaultdict(count().__next__)
+    start = number[END]
     ids = [np.fromiter(map(number.__getitem__, [*(t or "").encode().lower().split(), END]), np.int64) for t in texts]
-    words = list(number)
-    last = np.fromiter((w[-1] if w else 0 for w in words), np.int64, len(words))
     flat = np.concatenate(ids) if ids else np.zeros(0, np.int64)
-    return words, flat, np.r_[0, last[flat[:-1]]][:len(flat)], np.array([len(x) for x in ids])
+    return list(number), flat, np.r_[start, flat[:-1]][:len(flat)], np.array([len(x) for x in ids], np.int64)
+
+
+def _parts(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of some megabytes of text."""
+    for f in frames:
+        part = f["text"].str.len().fillna(0).cumsum() // PART_CHARS
+        yield from (rows for _, rows in f.groupby(part.to_numpy()))
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes, of which 62 bits are kept, as numbers from OTHERS on."""
+    return (pd.util.hash_array(np.array(words, object), categorize=False) >> np.uint64(2)).astype(np.int64) | OTHERS
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(word, seen): each word's counts by context, as context << 48 | count."""
+    """(word, seen): how often each word and the end occur, by the word's hash."""
+    @tidy
+    def run(frames):
+        release()
+        for f in _parts(frames):
+            words, ids, *_ = tokens(f["text"])
+            yield pd.DataFrame({"word": _hashes(words), "n": np.bincount(ids, minlength=len(words))})
+    return docs.select("text").mapInPandas(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("seen"))
+
+
+class Vocabulary:
+    """Numbers of the frequent words, by falling frequency."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.number = np.argsort(hashes).astype(np.int32)
+        self.hashes = hashes[self.number]
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        """The number of each word; of others, the hash."""
+        own = _hashes(words)
+        if not len(self.hashes):
+            return own
+        at = np.searchsorted(self.hashes, own).clip(max=len(self.hashes) - 1)
+        return np.where(self.hashes[at] == own, self.number[at], own)
+
+
+def frequent_words(words: DataFrame) -> Vocabulary:
+    """At most SHARED_WORDS words: all that are seen more often than some number of times."""
+    step = F.floor(F.log2("seen") * 8)
+    steps = sorted(words.groupBy(step.alias("step")).count().collect(), reverse=True)
+    room = np.cumsum([r["count"] for r in steps]) <= SHARED_WORDS
+    if not room.any():
+        return Vocabulary(np.zeros(0, np.int64))
+    top = words.where(step >= steps[int(room.sum()) - 1].step).toArrow()
+    return Vocabulary(top.column("word").to_numpy()[np.lexsort((top.column("word"), -top.column("seen").to_numpy()))])
+
+
+def count_pairs(docs: DataFrame, vocabulary: Broadcast[Vocabulary]) -> DataFrame:
+    """(before, word, n): how often each word follows each other word."""
+    @tidy
     def run(frames):
-        for f in frames:
-            words, ids, context, _ = tokens(f["text"])
-            pairs, n = np.unique(ids * CONTEXTS + context, return_counts=True)
-            yield pd.DataFrame({"word": np.array(words, object)[pairs // CONTEXTS], "context": pairs % CONTEXTS, "n": n})
-    return (docs.select("text").mapInPandas(run, "word binary, context long, n long")
-            .repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n"))
-            .groupBy("word").agg(F.collect_list(F.shiftleft("context", 48).bitwiseOR(F.col("n"))).alias("seen")))
+        for f in _parts(frames):
+            words, ids, before, _ = tokens(f["text"])
+            number = vocabulary.value(words)
+            pairs, n = np.unique(before * len(words) + ids, return_counts=True)
+            yield pd.DataFrame({"before": number[pairs // len(words)], "word": number[pairs % len(words)], "n": n})
+    return docs.select("text").mapInPandas(run, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
+
+
+def seat(n: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Tables of each pair with n customers, averaged over samples.
+
+    ``opening`` is the weight of a new table. The first 16 customers are seated one by
+    one, later ones in blocks that double, each with the chances at its start.
+    """
+    total = np.zeros(len(n))
+    for _ in range(SAMPLES):
+        tables, seated, block, left = np.ones(len(n)), 1, 1, np.flatnonzero(n > 1)
+        while len(left):
+            new = opening[left]
+            chance = new / (seated - discount * tables[left] + new)
+            tables[left] += rng.binomial(np.minimum(block, n[left] - seated), chance.clip(0, 1))
+            seated += block
+            block = 1 if seated < 16 else seated
+            left = left[n[left] > seated]
+        total += tables
+    return total / SAMPLES
+
+
+def _discount(once: int | None, twice: int | None) -> float:
+    return float(np.clip((once or 0) / max(1, (once or 0) + 2 * (twice or 0)), 0.1, 0.95))
 
 
 class Restaurants:
-    """Totals that all words share: each context's customers and tables, and
-    the words seated in the shared restaurant."""
-
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, words: int, discounts: tuple[float, float]):
-        self.customers, self.words = customers, words
-        self.discount, self.shared_discount = discounts
-        self.before = tables  # the totals that seats are drawn with
-        self.tables = [tables] * SAMPLES  # the totals of the seats drawn
-
-    def seat(self, n: np.ndarray, context: np.ndarray, first: np.ndarray, seed: list[int]) -> list[np.ndarray]:
-        """Tables of each (word, context) with n customers, for every sample.
-
-        ``first`` has each word's first pair. The first 16 customers are seated
-        one by one, later ones in blocks that double, each with the chances at
-        its start.
-        """
-        rng, d = np.random.default_rng(seed), self.discount
-        tables, out = np.ones(len(n)), []
-        opening = (STRENGTH + d * self.before)[context]
-        for sweep in range(BURN_IN + SAMPLES):
-            shared = self._spread((np.add.reduceat(tables, first) - self.shared_discount)
-                                  / (self.before.sum() + STRENGTH), first, len(n))
-            tables, seated, block, left = np.ones(len(n)), 1, 1, np.flatnonzero(n > 1)
-            while len(left):
-                new = (opening * shared)[left]
-                chance = new / (seated - d * tables[left] + new)
-                tables[left] += rng.binomial(np.minimum(block, n[left] - seated), chance.clip(0, 1))
-                seated += block
-                block = 1 if seated < 16 else seated
-                left = left[n[left] > seated]
-            if sweep >= BURN_IN:
-                out.append(tables)
-        return out
-
-    @staticmethod
-    def _spread(by_word: np.ndarray, first: np.ndarray, pairs: int) -> np.ndarray:
-        return np.repeat(by_word, np.diff(np.r_[first, pairs]))
-
-    def back_off(self) -> np.ndarray:
-        """(samples x contexts): the weight of the shared restaurant."""
-        return np.array([(STRENGTH + self.discount * t) / (self.customers + STRENGTH) for t in self.tables])
-
-    def unseen(self) -> np.ndarray:
-        """By context, the probability that some word never seen follows."""
-        new = [(STRENGTH + self.shared_discount * self.words) / (t.sum() + STRENGTH) for t in self.tables]
-        return np.array(new) @ self.back_off() / SAMPLES
-
-    def chances(self, n, context, first, seed) -> tuple[np.ndarray, np.ndarray]:
-        """(words x samples) shared probability of each word, and the averaged
-        probability of each word in each context where it was seen."""
-        shared, direct, back = [], np.zeros(len(n)), self.back_off()
-        for k, tables in enumerate(self.seat(n, context, first, seed)):
-            shared.append((np.add.reduceat(tables, first) - self.shared_discount) / (self.tables[k].sum() + STRENGTH))
-            direct += ((n - self.discount * tables) / (self.customers[context] + STRENGTH)
-                       + back[k][context] * self._spread(shared[k], first, len(n))) / SAMPLES
-        return np.array(shared).T, direct
-
-
-def _rows(batches):
-    """(words, counts, contexts, first pair of each word, seed) of Arrow batches."""
-    for k, batch in enumerate(batches):
-        if batch.num_rows:
-            lists = batch.column("seen")
-            seen, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy()
-            yield (batch.column("word"), seen & (1 << 48) - 1, seen >> 48, (offsets - offsets[0])[:-1],
-                   [TaskContext.get().partitionId(), k])
-
-
-def _totals(words: DataFrame, measure, names: list[str]) -> pd.DataFrame:
-    """Sums by context of what ``measure`` gives for each batch, 256 rows."""
-    def run(batches):
-        for row in _rows(batches):
-            sums = {x: np.bincount(row[2], v, CONTEXTS) for x, v in zip(names, measure(*row))}
-            yield pa.RecordBatch.from_pydict({"context": np.arange(CONTEXTS)} | sums)
-    return (words.mapInArrow(run, "context long, " + ", ".join(f"{x} double" for x in names))
-            .groupBy("context").agg(*(F.sum(x).alias(x) for x in names)).toPandas()
-            .set_index("context").reindex(range(CONTEXTS), fill_value=0.0))
-
-
-def seat_all(words: DataFrame, passes: int = 2) -> Restaurants:
-    """Seats all words; each pass draws with the totals of the one before."""
-    def counts(word, n, context, first, seed):
-        start, places = np.zeros(len(n)), np.diff(np.r_[first, len(n)])
-        start[first] = 1
-        alone, both = start.copy(), start.copy()
-        alone[first], both[first] = places == 1, places == 2
-        return n, np.ones(len(n)), start, n == 1, n == 2, alone, both
-
-    names = ["n", "pairs", "words", "once", "twice", "alone", "both"]
-    seen = _totals(words, counts, names)
-    total = seen.sum()
-
-    def discount(one, two):
-        return float(np.clip(one / max(1.0, one + 2 * two), 0.1, 0.95))
-
-    model = Restaurants(seen["n"].to_numpy(), seen["pairs"].to_numpy(), int(total["words"]),
-                        (discount(total["once"], total["twice"]), discount(total["alone"], total["both"])))
-    for k in range(passes):
-        if k:
-            model.before = np.mean(model.tables, axis=0)
-        found = _totals(words, lambda _, *row: model.seat(*row), [f"s{k}" for k in range(SAMPLES)])
-        model.tables = list(found.to_numpy().T)
-    return model
-
-
-def by_context(known: DataFrame, back: np.ndarray) -> DataFrame:
-    """(word, seen, chances): each word's log10 probability in every context, as 256
-    packed floats. That is a fixed size for a word, however many contexts it has."""
-    def run(batches):
-        for b in batches:
-            shared, contexts, chances = (b.column(c) for c in ("shared", "contexts", "chances"))
-            chance = shared.flatten().to_numpy().reshape(-1, SAMPLES).astype(np.float32) @ (back / SAMPLES).astype(np.float32)
-            row = np.repeat(np.arange(len(chance)), np.diff(contexts.offsets.to_numpy()))
-            chance[row, contexts.flatten().to_numpy()] = chances.flatten().to_numpy()
-            packed = pa.array([x.tobytes() for x in np.log10(chance)], pa.binary())
-            yield pa.RecordBatch.from_arrays([b.column("word"), b.column("seen"), packed], ["word", "seen", "chances"])
-    return known.mapInArrow(run, "word binary, seen long, chances binary")
+    """Each word's figures: how often it was ``seen``, the tables where it is served
+    (``dishes``) and those in its own restaurant (``room``)."""
+
+    def __init__(self, seated: DataFrame, discount: float):
+        dish = seated.select(F.col("word").alias("id"), F.col("n").alias("seen"), F.col("tables").alias("dishes"), F.lit(0.0).alias("room"))
+        room = seated.select(F.col("before").alias("id"), F.lit(0).alias("seen"), F.lit(0.0).alias("dishes"), F.col("tables").alias("room"))
+        self.words = stored(dish.union(room).groupBy("id").agg(*(F.sum(c).alias(c) for c in ("seen", "dishes", "room"))))
+        self.discount = discount
+        sums = self.words.agg(F.count("*").alias("words"), F.sum("seen").alias("seen"), F.sum("dishes").alias("dishes"),
+                              F.count_if(F.col("dishes") < 1.5).alias("once"), F.count_if(F.col("dishes").between(1.5, 2.5)).alias("twice")).first()
+        self.size, self.tokens, self.tables = sums.words, sums.seen or 0, sums.dishes or 0.0
+        self.shared_discount = _discount(sums.once, sums.twice)
+
+    def unseen(self) -> float:
+        """Probability of all words never seen, in the shared restaurant."""
+        return (STRENGTH + self.shared_discount * self.size) / (self.tables + STRENGTH)
+
+    def shared(self) -> Column:
+        """Probability of a word in the shared restaurant."""
+        return (F.col("dishes") - self.shared_discount) / (self.tables + STRENGTH)
+
+    def new_table(self) -> Column:
+        """Weight of a new table in a word's own restaurant."""
+        return STRENGTH + self.discount * F.col("room")
+
+    def alone(self) -> Column:
+        """log10 of a word's share in a text's probability if all its pairs were new: its
+        own in the shared restaurant, and the next word's way there."""
+        return F.log10(self.shared()) + F.log10(self.new_table() / (F.col("seen") + STRENGTH))
+
+    def opening(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with the weight of a new table for the word after the one before."""
+        for key, figure in (("before", self.new_table()), ("word", self.shared())):
+            own = self.words.select(F.col("id").alias(key), figure.alias(f"_{key}"))
+            frequent = F.col(key) < OTHERS
+            pairs = (pairs.where(frequent).join(F.broadcast(own.where(frequent)), key)  # at most SHARED_WORDS rows
+                     .unionByName(pairs.where(~frequent).join(own.where(~frequent), key)))
+        return pairs.withColumn("opening", F.col("_before") * F.col("_word")).drop("_before", "_word")
+
+
+def seat_all(pairs: DataFrame) -> tuple[DataFrame, Restaurants]:
+    """(before, word, n, tables) and the totals. Each sweep draws with the totals of the
+    one before, the first with one table for each pair."""
+    once = pairs.where("n = 1").withColumn("tables", F.lit(1.0))
+    more = pairs.where("n > 1")
+    sums = pairs.agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
+    discount = _discount(sums.once, sums.twice)
+    model = Restaurants(pairs.withColumn("tables", F.lit(1.0)), discount)
+    for sweep in range(SWEEPS):
+        @tidy
+        def run(frames, sweep=sweep):
+            for f in frames:
+                rng = np.random.default_rng([sweep, int(f["before"].sum() % OTHERS), int(f["word"].sum() % OTHERS)])
+                f["tables"] = seat(f["n"].to_numpy(), f["opening"].to_numpy(), discount, rng)
+                yield f[["before", "word", "n", "tables"]]
+        seated = once.unionByName(stored(model.opening(more).mapInPandas(run, "before long, word long, n long, tables double")))
+        model = Restaurants(seated, discount)
+    return seated, model
 
 
 def score(docs: DataFrame, learned: DataFrame) -> DataFrame:
@@ -189,62 +207,57 @@ def score(docs: DataFrame, learned: DataFrame) -> DataFrame:
     from, every word is new.
     """
     spark = docs.sparkSession
-    words = cut_lineage(count_words(learned))
-    model = seat_all(words)
-    back, unseen = model.back_off(), np.log10(model.unseen())
-    total = int(model.customers.sum())
-    floor = total + 0.5 * (model.words + 1)
-
-    def table(batches):
-        for word, n, context, first, seed in _rows(batches):
-            shared, direct = model.chances(n, context, first, seed)
-            offsets = pa.array(np.r_[first, len(n)].astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [word, pa.array(np.add.reduceat(n, first)), pa.ListArray.from_arrays(
-                    pa.array((np.arange(len(first) + 1) * SAMPLES).astype(np.int32)), pa.array(shared.ravel())),
-                 pa.ListArray.from_arrays(offsets, pa.array(context)), pa.ListArray.from_arrays(offsets, pa.array(direct))],
-                ["word", "seen", "shared", "contexts", "chances"])
-
-    known = words.mapInArrow(table, "word binary, seen long, shared array<double>, contexts array<long>, chances array<double>")
-    top = by_context(known.orderBy(F.desc("seen"), "word").limit(SHARED_WORDS), back).toArrow()
-    shared = spark.sparkContext.broadcast((
-        top.column("word").to_pylist(), np.frombuffer(b"".join(top.column("chances").to_pylist()), np.float32).reshape(-1, CONTEXTS),
-        np.log10((top.column("seen").to_numpy().astype(float) + 0.5) / floor)))
-    del top
-
+    vocabulary = spark.sparkContext.broadcast(frequent_words(stored(count_words(learned))))
+    seated, model = seat_all(stored(count_pairs(learned, vocabulary)))
+    floor = model.tokens + 0.5 * (model.size + 1)
+    new_word, new_base = float(np.log10(model.unseen())), float(np.log10(0.5 / floor))
+    base = F.log10((F.col("seen") + 0.5) / F.lit(floor))
+    top = model.words.where(F.col("id") < OTHERS).select("id", model.alone().alias("alone"), base.alias("base")).toArrow()
+    order = np.argsort(top.column("id").to_numpy())
+    figures = spark.sparkContext.broadcast(tuple(top.column(c).to_numpy()[order] for c in ("alone", "base")))
+
+    @tidy
     def run(frames):
-        frequent, log_chance, log_base = shared.value
-        number = {bytes(w): k for k, w in enumerate(frequent)}
+        alone, log_base = figures.value
         place, before = TaskContext.get().partitionId() << 33, 0
-        for f in frames:
-            distinct, ids, context, sizes = tokens(f["text"])
-            to = np.fromiter((number.get(w, -1) for w in distinct), np.int64, len(distinct))[ids]
-            doc, here = np.repeat(np.arange(len(f)), sizes), to >= 0
+        for f in _parts(frames):
+            words, ids, previous, sizes = tokens(f["text"])
+            number, doc = vocabulary.value(words), np.repeat(np.arange(len(f)), sizes)
             row = place + before + np.arange(len(f))
             before += len(f)
-            sums = [np.bincount(doc[here], v, len(f)) for v in (log_chance[to[here], context[here]], log_base[to[here]])]
-            yield pd.DataFrame({"row": row, "doc_id": f["doc_id"], "word": [b" %d" % r for r in row], "context": 0, "n": 0,
-                                "n_tokens": sizes, "n_known": np.bincount(doc[here], minlength=len(f)),
-                                "score": sums[0], "base_score": sums[1]})
-            rare = np.flatnonzero(~here)
-            pairs, n = np.unique((doc[rare] * len(distinct) + ids[rare]) * CONTEXTS + context[rare], return_counts=True)
-            owner, word = np.divmod(pairs // CONTEXTS, len(distinct))
-            yield pd.DataFrame({"row": row[owner], "doc_id": None, "word": np.array(distinct, object)[word],
-                                "context": pairs % CONTEXTS, "n": n, "n_tokens": 0, "n_known": 0, "score": 0.0, "base_score": 0.0})
-
-    # a document's sums over frequent words carry a word that no text can hold
+            held = number < OTHERS
+            at = np.where(held, number, 0)
+            own = [np.where(held, x[at] if len(x) else 0.0, new)[ids] for x, new in ((alone, new_word), (log_base, new_base))]
+            yield pd.DataFrame({"row": row, "before": TEXT, "word": row, "n": 1, "doc_id": f["doc_id"].to_numpy(), "n_tokens": sizes,
+                                "n_known": np.bincount(doc, held[ids], len(f)).astype(np.int64),
+                                "score": np.bincount(doc, own[0], len(f)), "base_score": np.bincount(doc, own[1], len(f))})
+            pairs, n = np.unique((previous * len(words) + ids) * len(f) + doc, return_counts=True)
+            pairs, owner = np.divmod(pairs, len(f))
+            yield pd.DataFrame({"row": row[owner], "before": number[pairs // len(words)], "word": number[pairs % len(words)], "n": n})
+            rare = np.flatnonzero(~held[ids])
+            singles, n = np.unique(ids[rare] * len(f) + doc[rare], return_counts=True)
+            yield pd.DataFrame({"row": row[singles % len(f)], "before": SINGLE, "word": number[singles // len(f)], "n": n})
+
+    def whole(frames):
+        for f in run(frames):  # rows about pairs and single words lack a text's columns
+            yield f.reindex(columns=[*names, "score", "base_score"]).astype({c: "Int64" for c in names})
+
+    names = ["row", "before", "word", "n", "doc_id", "n_tokens", "n_known"]
     parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        run, "row long, doc_id long, word binary, context int, n long, n_tokens long, n_known long, score double, base_score double")
-    at = F.array_position("contexts", F.col("context").cast("long"))
-    backed = sum(F.get("shared", F.lit(k)) * F.get(F.lit(back[k].tolist()), F.col("context")) for k in range(SAMPLES)) / SAMPLES
-    log = F.when(F.col("seen").isNull(), F.get(F.lit(unseen.tolist()), F.col("context"))).otherwise(
-        F.log10(F.when(at > 0, F.get("chances", (at - 1).cast("int"))).otherwise(backed)))
-    base = F.log10((F.coalesce("seen", F.lit(0)) + 0.5) / F.lit(floor))
-    found = F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0)
-    return (parts.join(known, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + found).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.sum(F.col("base_score") + F.col("n") * base).alias("base_score"),
-        F.sum(F.col("score") + F.col("n") * log).alias("score")).drop("row"))
+        whole, ", ".join(f"{c} long" for c in names) + ", score double, base_score double")
+    gain = F.log10(1 + (F.col("n") - model.discount * F.col("tables")) / F.col("opening"))
+    pairs = model.opening(seated).select("before", "word", gain.cast("float").alias("more"), F.lit(0.0).alias("more_base"))
+    rare = model.words.where(F.col("id") >= OTHERS).select(
+        F.lit(SINGLE).cast("long").alias("before"), F.col("id").alias("word"), (model.alone() - new_word).cast("float").alias("more"), (base - new_base).alias("more_base"))
+    found = F.when((F.col("before") == SINGLE) & F.col("more").isNotNull(), F.col("n")).otherwise(0)
+
+    def total(own: str, more: str) -> Column:
+        return F.sum(F.coalesce(own, F.lit(0.0)) + F.col("n") * F.coalesce(more, F.lit(0.0)))
+
+    return (parts.join(pairs.union(rare), ["before", "word"], "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum(F.coalesce("n_known", F.lit(0)) + found).alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"), total("base_score", "more_base").alias("base_score"),
+        total("score", "more").alias("score")).drop("row"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

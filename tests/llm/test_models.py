@@ -63,12 +63,15 @@ def test_model_probabilities_sum_to_one_and_beat_single_words(spark, monkeypatch
         rows.append((k, " ".join(f"w{min(99, int(rng.zipf(1.5)))}{end}" for _ in range(40))))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     learned = docs.where("doc_id % 5 > 0")
-    words = [r.word for r in lm_scoring.count_words(learned).collect()]
+    words = sorted({w.encode() for k, t in rows if k % 5 for w in [*t.split(), ""]})
+    counted = lm_scoring.count_words(learned)
+    assert counted.count() == len(words)
     # texts of one word: P(word, end) / P(end | word) over all words and a new one is the first token's distribution
     ask = spark.createDataFrame([(k, bytes(w).decode()) for k, w in enumerate(words) if w] + [(-1, "zz"), (-2, None), (-3, "zz zz")],
                                 "doc_id long, text string")
     got = {r.doc_id: r for r in lm_scoring.score(ask, learned).collect()}
-    model = lm_scoring.seat_all(lm_scoring.count_words(learned))
+    vocabulary = spark.sparkContext.broadcast(lm_scoring.frequent_words(counted))
+    _, model = lm_scoring.seat_all(lm_scoring.count_pairs(learned, vocabulary))
     assert got[-2].n_tokens == 1 and got[-2].n_known == 1 and got[-1].n_known == 1 and got[-3].n_tokens == 3
     assert got[-2].train_tokens == 160 * 41
     count = {}
@@ -82,34 +85,54 @@ def test_model_probabilities_sum_to_one_and_beat_single_words(spark, monkeypatch
             assert got[k].base_score == pytest.approx(base, abs=1e-6)
     held = lm_scoring.score(docs.where("doc_id % 5 = 0"), learned).collect()
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
-    assert model.unseen().max() < 1
+    assert model.unseen() < 1
     assert lm_scoring.score(docs.limit(0), learned).count() == 0
     assert lm_scoring.score(docs, learned.limit(0)).count() == 200
 
 
-def test_a_context_s_probabilities_sum_to_one():
+def test_a_context_s_probabilities_sum_to_one(spark, monkeypatch):
+    made, seat_all = [], lm_scoring.seat_all
+    monkeypatch.setattr(lm_scoring, "SHARED_WORDS", 0)  # words are then known by their hashes
+    monkeypatch.setattr(lm_scoring, "seat_all", lambda pairs: made.append(seat_all(pairs)) or made[-1])
     rng = np.random.default_rng(4)
-    sizes = rng.integers(1, 5, 200)
-    first = np.r_[0, sizes.cumsum()[:-1]]
-    context = np.concatenate([rng.choice(6, s, replace=False) for s in sizes])
-    n = rng.zipf(1.4, len(context)).clip(max=5000)
-    customers = np.bincount(context, n, lm_scoring.CONTEXTS)
-    model = lm_scoring.Restaurants(customers, np.bincount(context, minlength=256).astype(float), 200, (0.6, 0.5))
-    seats = model.seat(n, context, first, [1])
-    assert all((t >= 1).all() and (t <= n).all() for t in seats)
-    model.tables = [np.bincount(context, t, 256) for t in seats]
-    # the same seats again, now with their own totals
-    shared, direct = model.chances(n, context, first, [1])
-    everywhere = shared @ model.back_off() / lm_scoring.SAMPLES
-    everywhere[np.repeat(np.arange(200), sizes), context] = direct
-    assert np.allclose(everywhere[:, :6].sum(axis=0) + model.unseen()[:6], 1)
-
-
-def test_a_frequent_word_has_a_fixed_size(spark):
-    every = list(range(lm_scoring.CONTEXTS))
-    known = spark.createDataFrame([(b"a", 9, [0.5, 0.5], every, [0.1] * len(every)), (b"b", 1, [0.5, 0.5], [7], [0.1])],
-                                  "word binary, seen long, shared array<double>, contexts array<long>, chances array<double>")
-    back = np.full((lm_scoring.SAMPLES, lm_scoring.CONTEXTS), 0.02)
-    rows = {bytes(r.word): np.frombuffer(r.chances, np.float32) for r in lm_scoring.by_context(known, back).collect()}
-    assert [len(x) for x in rows.values()] == [lm_scoring.CONTEXTS] * 2
-    assert np.allclose(rows[b"a"], -1) and np.allclose(rows[b"b"], np.where(np.arange(lm_scoring.CONTEXTS) == 7, -1, -2))
+    texts = [" ".join(f"w{min(60, int(rng.zipf(1.4)))}" for _ in range(60)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "w1 new w1", ""])), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm_scoring.score(docs, docs.where("doc_id < 60")).collect()}
+    seated, model = made[0]
+    seats = {(r.before, r.word): r for r in seated.collect()}
+    assert all(1 <= r.tables <= r.n for r in seats.values()) and any(1 < r.tables for r in seats.values())
+    words = {r.id: r for r in model.words.collect()}
+
+    def chance(before, word):
+        """Straight from the definition: sitting down at a table of the word, or by way of the shared restaurant."""
+        own, pair = words.get(before), seats.get((before, word))
+        customers, room = (own.seen, own.room) if own else (0, 0)
+        shared = (words[word].dishes - model.shared_discount) / (model.tables + 1) if word in words else model.unseen()
+        return ((pair.n - model.discount * pair.tables if pair else 0) + (1 + model.discount * room) * shared) / (customers + 1)
+
+    for before in [*words, 0]:
+        assert sum(chance(before, word) for word in [*words, 0]) == pytest.approx(1)
+    for k, text in enumerate([*texts, "w1 new w1", ""]):
+        ids = lm_scoring._hashes([b"", *text.encode().split(), b""]).tolist()
+        assert got[k] == pytest.approx(sum(np.log10(chance(*pair)) for pair in zip(ids, ids[1:])), abs=1e-3)
+
+
+def test_a_frequent_word_has_a_fixed_size(spark, monkeypatch):
+    pairs = spark.createDataFrame([(k, 0, 1 + k % 3) for k in range(300)] + [(0, k, 1) for k in range(1, 300)], "before long, word long, n long")
+    _, model = lm_scoring.seat_all(pairs)
+    rows = {r.id: r for r in model.words.collect()}
+    assert model.words.count() == len(rows) == 300 and model.words.columns == ["id", "seen", "dishes", "room"]
+    assert rows[0].seen == 600 and rows[0].dishes >= 300 and rows[0].room >= 300
+    words = spark.createDataFrame([(k, 1 + k % 7) for k in range(100)], "word long, seen long")
+    for room in (0, 10, 50, 100):
+        monkeypatch.setattr(lm_scoring, "SHARED_WORDS", room)
+        assert room - 15 <= len(lm_scoring.frequent_words(words).hashes) <= room
+
+
+def test_the_whole_word_before_counts(spark):
+    # made up for the test: the words before end in the same letter, only the whole word tells what follows
+    rows = [(k, " ".join(["mora left", "tira right"][(k + j) % 2] for j in range(9))) for k in range(40)]
+    learned = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "mora left"), (2, "mora right"), (3, "tira right"), (4, "tira left")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm_scoring.score(asked, learned).collect()}
+    assert got[1] > got[2] + 1 and got[3] > got[4] + 1
