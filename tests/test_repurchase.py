@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,14 @@ def test_bgnbd_scores_are_capped(spark):
     scores = repurchase.bgnbd_scores(customers.rfm(customers.order_rows(spark, root_of("sf0.01"))))
     assert scores.where((F.col("score") > 1) | (F.col("score") < 0)
                         | (F.col("score") > F.col("expected"))).count() == 0
+
+
+def test_models_of_one_day_are_fitted_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)  # only opens when two fits have begun
+
+    def fit(name, rows, make):
+        both.wait()
+        raise LookupError(name)
+    monkeypatch.setattr(repurchase, "fit_once", fit)
+    with pytest.raises(LookupError):
+        repurchase._run(spark, root_of("sf0.01")).blend
