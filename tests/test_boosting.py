@@ -1,5 +1,7 @@
 """Boosted trees on made-up rows with known answers."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +64,20 @@ def test_rows_are_worked_on_in_large_blocks(spark):
         F.col("id").cast("double").alias("x"), F.lit(1.0).alias("_label"), F.lit(0).alias("_fold"))
     sizes = boosting._blocks(rows, ["x"], [np.arange(5.0)], 1, 1).map(lambda b: len(b.label)).collect()
     assert sum(sizes) == 60_000 and max(sizes) >= boosting.BLOCK_ROWS
+
+
+def test_rows_are_sent_down_a_tree_in_small_numbers():
+    rng = np.random.default_rng(5)
+    pairs = rng.integers(0, boosting.BINS ** 2, (3, 200_000)).astype(np.uint16)
+    feature, cut = rng.integers(0, 6, 31), rng.integers(0, boosting.BINS + 1, 31)
+    bins = boosting._bins(pairs)
+    assert (bins[::2] * np.uint16(boosting.BINS) + bins[1::2] == pairs).all()
+    node = np.zeros(pairs.shape[1], int)
+    for _ in range(5):
+        node = 2 * node + 1 + (bins[feature[node], np.arange(len(node))] > cut[node])
+    assert (boosting._walk(bins, feature, cut, 5) == node - 31).all()
+    tracemalloc.start()
+    boosting._bins(pairs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * bins.nbytes
