@@ -22,7 +22,7 @@ from shelfline.operators.models import fit_once
 from shelfline.functions.columns import month_gap
 from shelfline.plans import series
 from shelfline.plans.inventory import add_months
-from shelfline.session import cut_lineage, fresh_location
+from shelfline.session import cut_lineage, fresh_location, side_by_side
 from shelfline.sources import sinks
 from shelfline.sources.tables import Sources
 
@@ -427,17 +427,16 @@ def demand_forecast_run(src: Sources, out_root: str, version: dt.date = FORECAST
     if checks.where(F.col("enough")).isEmpty():
         raise ValueError("no series is long enough for the forecast model")
     stacked = cut_lineage(model_training_rows(panel))
-    model = fit_pooled(stacked, max_trees)
+    # graded months must be new to the model that is graded
+    origin = add_months(version, -H)
+    earlier = cut_lineage(model_training_rows(panel.where(F.col("month") < F.lit(origin))))
+    model, past_model = side_by_side(src.spark, lambda: fit_pooled(stacked, max_trees), lambda: fit_pooled(earlier, max_trees))
     model.save(src.spark, model_path(f"{out_root}/models", version))
     drift = series.feature_drift(series.supervised_panel(panel))
     routed = forecast_route(panel, src.products, model, version)
     bands = forecast_bands(routed)
     published = publish_forecast(forecast_publish_rows(bands, src.products, version, dept),
                                  f"{out_root}/forecast", version)
-    origin = add_months(version, -H)
-    # graded months must be new to the model that is graded
-    earlier = cut_lineage(model_training_rows(panel.where(F.col("month") < F.lit(origin))))
-    past_model = fit_pooled(earlier, max_trees)
     bt = backtest(panel, backtest_model_values(panel, past_model, origin),
                   series.planner_forecast(src.planner_loads, add_months(origin, 1), version), origin)
     grades = forecast_reliability(bt)
