@@ -56,3 +56,15 @@ def test_rollforward_adds_up(spark, sf):
     same(report.join(opening.select("sku"), "sku", "left_semi").select("sku", "opening"),
          opening.select("sku", "opening"))
     assert (report.join(opening, "sku", "left_anti").where(F.col("opening") != 0).count() == 0)
+
+
+def test_web_orders_and_their_lines_are_shuffled_once_each(spark, sf001):
+    src = Sources(spark, sf001)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to every task
+    try:
+        documents = orders.web_order_documents(src.web_orders, src.web_order_lines)
+        plan = documents._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2
