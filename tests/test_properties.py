@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.plans import customers, inventory, orders, series
-from shelfline.sources.tables import Sources
+from shelfline.sources.tables import SCHEMAS, Sources
 
 
 def root_of(sf):
@@ -58,12 +58,12 @@ def test_rollforward_adds_up(spark, sf):
     assert (report.join(opening, "sku", "left_anti").where(F.col("opening") != 0).count() == 0)
 
 
-def test_web_orders_and_their_lines_are_shuffled_once_each(spark, sf001):
-    src = Sources(spark, sf001)
+def test_web_orders_and_their_lines_are_shuffled_once_each(spark):
+    headers, lines = (spark.createDataFrame([], SCHEMAS[t]) for t in ("web_orders", "web_order_lines"))
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to every task
     try:
-        documents = orders.web_order_documents(src.web_orders, src.web_order_lines)
+        documents = orders.web_order_documents(headers, lines)
         plan = documents._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import threading
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,7 +96,11 @@ def test_bgnbd_scores_are_capped(spark):
                         | (F.col("score") > F.col("expected"))).count() == 0
 
 
-def test_models_of_one_day_are_fitted_side_by_side(spark, monkeypatch):
+def test_models_of_one_day_are_fitted_side_by_side(spark, monkeypatch, tmp_path):
+    lines = spark.createDataFrame(  # made-up purchases
+        [("store", f"r{k}", 1, "A", f"09{k % 5:08d}", dt.date(2023, 1 + k % 12, 5), Decimal(1), Decimal(10)) for k in range(60)],
+        "channel string, source_ref string, line_no int, sku string, phone string, order_date date, "
+        "quantity decimal(18,3), amount decimal(18,3)")
     both = threading.Barrier(2, timeout=60)  # only opens when two fits have begun
 
     def fit(name, rows, make):
@@ -103,4 +108,4 @@ def test_models_of_one_day_are_fitted_side_by_side(spark, monkeypatch):
         raise LookupError(name)
     monkeypatch.setattr(repurchase, "fit_once", fit)
     with pytest.raises(LookupError):
-        repurchase._run(spark, root_of("sf0.01")).blend
+        repurchase.ScoringRun(spark, None, str(tmp_path), order_table=lines).blend
