survey_product_mentions: split answers once and look up only pieces that can begin a name

Symptom: finding names in survey answers took most of its CPU time on repeated splitting of texts and on building the text behind every single character.
Evidence: an inferred filter worked out each list of mentions twice more, splitting the text again for every mention; each piece of a text was joined with the 95 pieces after it before the name lookup.
Fix: build the text ahead only for pieces whose first character begins a listed name, use outer generators, which need no filter before them, and split only texts with mentions the second time.
Effect: at 1 GB of input CPU 1659 -> 359 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 90 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8682 -> 1022 s, shuffle 1.96 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 490 -> 24 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 1 GB of input CPU 1675 -> 349 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 91 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -47,12 +47,13 @@ def with_mentions(docs: DataFrame, key: list[str], names: DataFrame, text: str =
     """
     listed = (names.withColumn("name", _plain(F.col("name"))).groupBy("name").agg(F.min_by("kind", "rank").alias("kind"))
               .withColumn("first", F.get(_pieces(F.col("name")), F.lit(0))).withColumn("n", F.size(_pieces(F.col("name")))))
-    longest = listed.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
-    starts = F.transform("_p", lambda piece, k: F.struct(
-        k.alias("at"), piece.alias("first"), F.get("_p", k - 1).rlike(WORD).alias("inside"),
-        _joined("_p", k, F.lit(longest + 1)).alias("ahead")))
-    found = (docs.select(*key, _pieces(_plain(F.col(text))).alias("_p")).select(*key, F.explode(starts).alias("_s")).select(*key, "_s.*")
-             .where(~F.coalesce("inside", F.lit(False))).join(listed, "first")
+    # no more initials than there are characters, however long the list; few pieces of a text begin with one
+    longest, initials = listed.agg(F.coalesce(F.max("n"), F.lit(0)), F.collect_set(F.substring("name", 1, 1))).first()
+    # a plain explode would split each text again to leave out empty ones first
+    starts = (docs.select(*key, _pieces(_plain(F.col(text))).alias("_p")).select(*key, "_p", F.posexplode_outer("_p").alias("at", "first"))
+              .where(F.substring("first", 1, 1).isin(initials) & ~F.coalesce(F.get("_p", F.col("at") - 1).rlike(WORD), F.lit(False)))
+              .select(*key, "at", "first", F.coalesce(_joined("_p", F.col("at"), F.lit(longest + 1)), F.lit("")).alias("ahead")))
+    found = (starts.join(listed, "first")
              .where(F.col("ahead").startswith(F.col("name")) & ~F.substring("ahead", F.length("name") + 1, F.lit(1)).rlike(WORD)))
     spans = (found.groupBy(*key, "at").agg(F.max(F.struct("n", "kind")).alias("_m"))
              .groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("at", "_m.n", "_m.kind"))).alias("_spans")))
@@ -63,5 +64,5 @@ def with_mentions(docs: DataFrame, key: list[str], names: DataFrame, text: str =
     mentions = F.transform(apart["kept"], lambda x: F.struct(
         (F.length(_joined("_p", F.lit(0), x["at"])) + 1).alias("start"), _joined("_p", x["at"], x["n"]).alias("mention"),
         x["kind"].alias("kind")))
-    return (docs.join(spans, key, "left").withColumn("_p", _pieces(F.col(text)))
+    return (docs.join(spans, key, "left").withColumn("_p", F.when(F.col("_spans").isNotNull(), _pieces(F.col(text))))
             .withColumn("mentions", F.when(F.col("_spans").isNotNull(), mentions)).drop("_p", "_spans"))

@@ -149,7 +149,8 @@ def product_mentions(answers: DataFrame, products: DataFrame) -> DataFrame:
     brand or category that an answer to any question names."""
     names = name_list(products, ["sku", "product_name", "brand", "category_2", "category_1"])
     found = with_mentions(clean_answers(answers, None), KEY, names)
-    return found.select("answer_id", "question_id", F.explode("mentions").alias("_m")).select("answer_id", "question_id", "_m.*")
+    # a plain inline would work out every list of mentions twice more, to leave out empty ones first
+    return found.select("answer_id", "question_id", F.inline_outer("mentions")).where("start is not null")
 
 
 DONE_SCHEMA = T.StructType([

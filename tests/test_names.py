@@ -73,3 +73,17 @@ def test_names_of_several_words_are_one_entity(spark):
     got = sorted((r.id, r.position, r.text, r.type) for r in text.entities(docs, ["id"], products).collect())
     assert got == [(1, 1, "acme soda 60L 2入", "PRODUCT"), (1, 3, "ACME home", "ORG"), (1, 6, "Acme", "ORG"), (1, 8, "3", "CARDINAL"),
                    (2, 0, "60", "CARDINAL"), (3, 0, "Acme", "ORG")]
+
+
+def test_rows_without_an_id_or_text_have_no_mentions_and_repeated_rows_have_the_same(spark):
+    # Made-up rows for the test.
+    docs = spark.createDataFrame([(None, "Acme"), (1, None), (2, ""), (3, "an Acme"), (3, "an Acme"), (4, "Acme Home a")], "id long, text string")
+    names = name_list(spark.createDataFrame([("Acme",), ("Acme Home a b",), (None,), (" ",)], "brand string"), ["brand"])
+    got = sorted((r.id or 0, [tuple(m) for m in r.mentions or []]) for r in with_mentions(docs, ["id"], names).collect())
+    assert got == [(0, []), (1, []), (2, []), (3, [(4, "Acme", "brand")]), (3, [(4, "Acme", "brand")]), (4, [(1, "Acme", "brand")])]
+
+
+def test_no_filter_works_out_the_mentions_of_an_answer(spark):
+    src = Sources(spark, f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.01")
+    plan = survey.product_mentions(src.survey_answers, src.products)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "aggregate(" in line]
