bgnbd_scores: work out customer features once

Symptom: scoring shuffled the order lines of both channels twice.
Evidence: the purchase model reads its input once for the distinct purchase histories and once for the scores; each time the features were built again from all till and web lines.
Fix: keep one short row per customer (phone, repeat days, two ages) in the checkpoint folder and read both from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1040 -> 548 s, shuffle 2.80 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.44 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 873 -> 873 MB; at 6 GB of input CPU 4059 -> 2621 s, shuffle 20.94 -> 10.86 GB, spill 0.33 -> 0.16 GB, read 5.34 -> 2.67 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 917 -> 652 s, shuffle 2.87 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.44 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 1007 -> 1007 MB.

@@ -168,7 +168,12 @@ def bgnbd_inputs(rfm: DataFrame) -> DataFrame:
 
 def bgnbd_scores(rfm: DataFrame, params: dict[str, float] = BGNBD_PARAMS,
                  days: int = N_DAYS) -> DataFrame:
-    scored = bgnbd.expected_purchases(bgnbd_inputs(rfm), params["r"], params["alpha"],
+    """Purchases expected per phone within ``days``, and the same capped at 1 as score.
+
+    The model reads its input twice, so the one short row per customer is kept: the
+    features would be worked out again from all order lines.
+    """
+    scored = bgnbd.expected_purchases(cut_lineage(bgnbd_inputs(rfm)), params["r"], params["alpha"],
                                       params["a"], params["b"], float(days))
     return scored.select("phone", "expected", F.least(F.col("expected"), F.lit(1.0)).alias("score"))
 

@@ -109,3 +109,15 @@ def test_models_of_one_day_are_fitted_side_by_side(spark, monkeypatch, tmp_path)
     monkeypatch.setattr(repurchase, "fit_once", fit)
     with pytest.raises(LookupError):
         repurchase.ScoringRun(spark, None, str(tmp_path), order_table=lines).blend
+
+
+def test_expected_purchases_are_read_from_kept_features(spark):
+    # Made-up customers; a missing phone and a repeated one keep their rows.
+    rows = [(None, 3, 200, 900), ("0912345678", 3, 200, 900), ("0912345678", 3, 200, 900), ("0987654321", 1, 0, 10)]
+    features = spark.createDataFrame(rows, "phone string, frequency long, span int, T int").groupBy("phone", "frequency", "span", "T").count()
+    features = features.withColumn("_", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))))
+    scores = repurchase.bgnbd_scores(features)
+    assert "Aggregate" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    got = scores.collect()
+    assert sorted(r.phone or "" for r in got) == ["", "0912345678", "0912345678", "0987654321"]
+    assert len({r.expected for r in got if r.phone != "0987654321"}) == 1
